@@ -1,0 +1,27 @@
+"""Joins against small dimension tables (site rules, source lists)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table (rows) that is broadcast to every executor.  Rule and source rows are a
+# few hundred bytes, so this bounds a broadcast to roughly 20 MB.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows.  Reads at most ``max_rows + 1`` rows."""
+    return small.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a dimension table, broadcasting it only when its size is proven small.
+
+    Beyond the bound the join is left to Spark's shuffle join (and adaptive execution, which can
+    still switch to a broadcast once it has measured the real size).
+    """
+    if fits_broadcast(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on=on, how=how)
