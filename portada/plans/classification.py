@@ -286,3 +286,76 @@ def fill_uncategorised_headlines(spark: SparkSession, folder: str) -> DataFrame:
                .where(F.col("clean_text") != ""))
     return classify.score_text(model, missing).select(
         "periodico", "year", "month", "day", "titular", "enlace", "predicted_label")
+
+
+# -- reference SQL (DuckDB) over views named after the tables ------------------------------------
+
+_CLEAN = "lower(regexp_replace(titular, '[^a-zA-ZáéíóúñÁÉÍÓÚÑ ]', '', 'g'))"
+_TRAINING = f"""
+projected AS (
+  SELECT categoria AS label, {_CLEAN} AS clean_text, periodico,
+         CAST(strptime(year || '-' || month || '-' || day, '%Y-%m-%d') AS DATE) AS date
+  FROM headlines
+),
+training AS (
+  SELECT * FROM projected
+  WHERE label IS NOT NULL AND clean_text IS NOT NULL AND clean_text <> ''
+)"""
+_DATED = """
+dated AS (
+  SELECT *, CAST(strptime(year || '-' || month || '-' || day, '%Y-%m-%d') AS DATE) AS date
+  FROM headlines
+)"""
+
+CLEAN_TEXT_SQL = f"SELECT titular, {_CLEAN} AS clean_text FROM headlines"
+
+PROJECT_TRAINING_ROWS_SQL = f"SELECT categoria AS label, {_CLEAN} AS clean_text FROM headlines"
+
+DROP_NULL_ROWS_SQL = f"""SELECT label, clean_text FROM ({PROJECT_TRAINING_ROWS_SQL})
+WHERE label IS NOT NULL AND clean_text IS NOT NULL"""
+
+DROP_EMPTY_TEXT_SQL = f"WITH {_TRAINING} SELECT label, clean_text FROM training"
+
+CATEGORY_DISTRIBUTION_SQL = f"WITH {_TRAINING} SELECT label, count(*) AS n FROM training GROUP BY label"
+
+TOP_CATEGORIES_SQL = f"""WITH {_TRAINING},
+counts AS (SELECT label, count(*) AS n FROM training GROUP BY label)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, label) AS INTEGER) AS rank, label, n
+FROM counts ORDER BY n DESC, label LIMIT 20"""
+
+CATEGORY_DISTRIBUTION_BY_SOURCE_SQL = f"""WITH {_TRAINING},
+counts AS (SELECT periodico, label, count(*) AS n FROM training GROUP BY periodico, label)
+SELECT periodico, label, n, n / sum(n) OVER (PARTITION BY periodico) AS share FROM counts"""
+
+CATEGORY_TREND_DAILY_SQL = f"""WITH {_TRAINING},
+counts AS (SELECT date, label, count(*) AS n FROM training GROUP BY date, label)
+SELECT date, label, n, n / sum(n) OVER (PARTITION BY date) AS share FROM counts"""
+
+INDEX_LABELS_SQL = f"""WITH {_TRAINING},
+counts AS (SELECT label, count(*) AS n FROM training GROUP BY label)
+SELECT label, n, CAST(row_number() OVER (ORDER BY n DESC, label) - 1 AS DOUBLE) AS label_index
+FROM counts"""
+
+TOKENIZE_SQL = f"""WITH {_TRAINING}
+SELECT label, clean_text,
+       CASE WHEN rtrim(clean_text, ' ') = '' THEN []::VARCHAR[]
+            ELSE string_split(rtrim(clean_text, ' '), ' ') END AS words
+FROM training"""
+
+DAILY_HEADLINE_VOLUME_SQL = f"""WITH {_DATED}
+SELECT periodico, date, count(*) AS n_rows, count(DISTINCT enlace) AS n_links,
+       count(*) FILTER (WHERE titular IS NULL) AS n_null_titular
+FROM dated GROUP BY periodico, date"""
+
+HEADLINE_FIRST_SEEN_SQL = f"""WITH {_DATED}
+SELECT enlace, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS n_days,
+       count(*) AS n_rows, count(DISTINCT periodico) AS n_sources
+FROM dated GROUP BY enlace"""
+
+SHARED_HEADLINES_ACROSS_SOURCES_SQL = f"""WITH {_DATED},
+carried AS (
+  SELECT DISTINCT date, titular, periodico FROM dated
+  WHERE titular IS NOT NULL AND titular <> ''
+)
+SELECT date, titular, count(*) AS n_sources, list_sort(list(periodico)) AS sources
+FROM carried GROUP BY date, titular HAVING count(*) >= 2"""

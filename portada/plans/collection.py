@@ -60,3 +60,60 @@ def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     sources = tables.load(spark, folder, "news_sources")
     return fetch.fetch_pages(sources, timeout=10.0, partitions=8).withColumn(
         "html_chars", F.char_length("html"))
+
+
+# -- reference SQL (DuckDB) over views named after the tables ------------------------------------
+
+_ATTEMPTS = """
+attempts AS (
+  SELECT DISTINCT fetch_id, periodico, url, fetched_at, status, html, error
+  FROM fetch_responses
+),
+outcomes AS (
+  SELECT *,
+         CASE WHEN error IS NOT NULL AND status IS NULL THEN 'exception'
+              WHEN status BETWEEN 400 AND 599 THEN 'http_error' ELSE 'ok' END AS outcome,
+         CAST(timezone('UTC', fetched_at) AS DATE) AS day
+  FROM attempts
+)"""
+
+SPLIT_FETCH_RESULTS_SQL = f"""WITH {_ATTEMPTS}
+SELECT fetch_id, periodico, fetched_at, status, outcome,
+       CASE WHEN outcome = 'ok' THEN CAST(length(html) AS INTEGER) END AS html_chars
+FROM outcomes"""
+
+SNAPSHOT_DATE_SQL = f"""WITH {_ATTEMPTS}
+SELECT fetch_id, strftime(day, '%Y-%m-%d') AS snapshot_date FROM outcomes"""
+
+RAW_KEY_SQL = f"""WITH {_ATTEMPTS}
+SELECT fetch_id, 'headlines/raw/' || periodico || '-' || strftime(day, '%Y-%m-%d') || '.html'
+         AS raw_key
+FROM outcomes"""
+
+COLLECT_FRONT_PAGES_SQL = f"""WITH {_ATTEMPTS}
+SELECT periodico, day AS fecha,
+       'headlines/raw/' || periodico || '-' || strftime(day, '%Y-%m-%d') || '.html' AS raw_key,
+       html, fetch_id, fetched_at
+FROM outcomes WHERE outcome = 'ok'
+QUALIFY row_number() OVER (PARTITION BY periodico, day ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
+
+FETCH_FAILURE_SUMMARY_SQL = f"""WITH {_ATTEMPTS}
+SELECT periodico, count(*) AS n_attempts,
+       count(*) FILTER (WHERE outcome = 'ok') AS n_ok,
+       count(*) FILTER (WHERE outcome = 'http_error') AS n_http_error,
+       count(*) FILTER (WHERE outcome = 'exception') AS n_exception,
+       (count(*) FILTER (WHERE outcome <> 'ok')) / count(*) AS failure_rate
+FROM outcomes GROUP BY periodico"""
+
+SNAPSHOT_COVERAGE_SQL = f"""WITH {_ATTEMPTS},
+days AS (
+  SELECT periodico, day, bool_or(outcome = 'ok') AS stored FROM outcomes GROUP BY periodico, day
+),
+per_source AS (
+  SELECT periodico, count(*) AS days_attempted, count(*) FILTER (WHERE stored) AS days_stored,
+         min(day) FILTER (WHERE stored) AS first_day, max(day) FILTER (WHERE stored) AS last_day
+  FROM days GROUP BY periodico
+)
+SELECT s.periodico, coalesce(p.days_attempted, 0) AS days_attempted,
+       coalesce(p.days_stored, 0) AS days_stored, p.first_day, p.last_day
+FROM (SELECT DISTINCT periodico FROM news_sources) s LEFT JOIN per_source p USING (periodico)"""

@@ -194,3 +194,82 @@ def source_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.bool_or("listed").alias("listed"), F.bool_or("has_rule").alias("has_rule"),
                  F.sum("n_pages").alias("n_pages")))
 
+
+
+# -- reference SQL (DuckDB), one statement per query, over views named after the tables ----------
+
+# Shared pieces: the current version of every key, and the source/date parsed from a key.
+_CURRENT = """
+cur AS (
+  SELECT raw_key, modification_time, length, content FROM raw_pages
+  QUALIFY row_number() OVER (PARTITION BY raw_key ORDER BY modification_time DESC) = 1
+)"""
+_PARSED = """
+named AS (
+  SELECT raw_key, replace(regexp_extract(raw_key, '[^/]*$'), '.html', '') AS name
+  FROM (SELECT DISTINCT raw_key FROM raw_pages)
+),
+split AS (
+  SELECT raw_key, split_part(name, '-', 1) AS periodico,
+         CASE WHEN strpos(name, '-') > 0 THEN substr(name, strpos(name, '-') + 1) END AS rest
+  FROM named
+),
+parsed AS (
+  SELECT raw_key, periodico,
+         CASE WHEN regexp_full_match(rest, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                   AND substr(rest, 1, 4) <> '0000'
+              THEN CAST(try_strptime(rest, '%Y-%m-%d') AS DATE) END AS fecha
+  FROM split
+)"""
+_STATUS = f"""
+WITH {_CURRENT}, {_PARSED},
+status AS (
+  SELECT c.raw_key, p.periodico,
+         CASE WHEN try(decode(c.content)) IS NULL THEN 'bad_utf8'
+              WHEN p.fecha IS NULL THEN 'bad_date' ELSE 'ok' END AS status,
+         p.fecha, try(decode(c.content)) AS html
+  FROM cur c JOIN parsed p USING (raw_key)
+  WHERE suffix(c.raw_key, '.html')
+)"""
+
+CURRENT_RAW_PAGES_SQL = f"WITH {_CURRENT} SELECT * FROM cur"
+
+FILTER_HTML_KEYS_SQL = "SELECT DISTINCT raw_key FROM raw_pages WHERE suffix(raw_key, '.html')"
+
+PARSE_RAW_KEY_SQL = f"WITH {_PARSED} SELECT raw_key, periodico, fecha FROM parsed"
+
+PARTITION_COLUMNS_SQL = f"""WITH {_PARSED}
+SELECT raw_key, strftime(fecha, '%Y') AS year, strftime(fecha, '%m') AS month,
+       strftime(fecha, '%d') AS day
+FROM parsed WHERE fecha IS NOT NULL"""
+
+DECODE_PAGE_SQL = f"WITH {_CURRENT} SELECT raw_key, try(decode(content)) AS html FROM cur"
+
+SPLIT_BAD_PAGES_SQL = f"""{_STATUS}
+SELECT raw_key, periodico, CASE WHEN status = 'ok' THEN fecha END AS fecha, status FROM status"""
+
+LATE_SNAPSHOT_REPORT_SQL = f"""WITH {_PARSED},
+uploads AS (
+  SELECT DISTINCT raw_key, modification_time FROM raw_pages WHERE suffix(raw_key, '.html')
+)
+SELECT u.raw_key, u.modification_time, p.periodico, p.fecha,
+       CAST(date_diff('day', p.fecha, CAST(timezone('UTC', u.modification_time) AS DATE)) AS INTEGER)
+         AS days_late
+FROM uploads u JOIN parsed p USING (raw_key)
+WHERE p.fecha IS NOT NULL
+  AND date_diff('day', p.fecha, CAST(timezone('UTC', u.modification_time) AS DATE)) >= 2"""
+
+DISPATCH_SITE_RULE_SQL = f"""{_STATUS}
+SELECT s.raw_key, s.periodico, r.category_rule, r.base_url
+FROM status s JOIN site_rules r ON s.periodico = r.periodico
+WHERE s.status = 'ok'"""
+
+SOURCE_RULE_COVERAGE_SQL = f"""{_STATUS},
+marks AS (
+  SELECT periodico, true AS listed, false AS has_rule, 0 AS n FROM news_sources
+  UNION ALL SELECT periodico, false, true, 0 FROM site_rules
+  UNION ALL SELECT periodico, false, false, 1 FROM status WHERE status = 'ok'
+)
+SELECT periodico, bool_or(listed) AS listed, bool_or(has_rule) AS has_rule,
+       CAST(sum(n) AS BIGINT) AS n_pages
+FROM marks GROUP BY periodico"""
