@@ -1,0 +1,41 @@
+"""Replacing partitions of a folder table, including partitions that become empty.
+
+Spark's dynamic partition overwrite replaces only partitions that receive rows.  A partition
+that must become empty is overwritten on its own path with a header-only (or schema-only) file.
+Those writes are tiny, independent jobs, so they are submitted concurrently from a bounded pool.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame
+
+# Concurrent single-task jobs used to empty partitions.
+EMPTY_WRITE_PARALLELISM = 16
+
+
+def untouched_by(touched: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partitions in ``touched`` that receive no row of ``rows``."""
+    return (touched.select(*keys).distinct()
+            .join(rows.select(*keys).distinct(), on=list(keys), how="left_anti"))
+
+
+def partition_dir(root: str, keys: Sequence[str], values: Sequence[str]) -> str:
+    return root.rstrip("/") + "".join(f"/{k}={v}" for k, v in zip(keys, values))
+
+
+def empty_partitions(root: str, keys: Sequence[str], partitions: DataFrame,
+                     write_nothing: Callable[[str], None],
+                     parallelism: int = EMPTY_WRITE_PARALLELISM) -> int:
+    """Overwrite every partition listed in ``partitions`` with ``write_nothing(path)``.
+
+    Only the partition keys come to the driver (one small row per emptied partition).
+    """
+    targets = [partition_dir(root, keys, [row[k] for k in keys])
+               for row in partitions.select(*keys).collect()]
+    if targets:
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(targets))) as pool:
+            list(pool.map(write_nothing, targets))
+    return len(targets)
