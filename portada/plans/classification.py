@@ -140,9 +140,23 @@ class Fitted:
     predictions: DataFrame  # the training rows scored by the model
 
 
+def spread_for_training(rows: DataFrame) -> DataFrame:
+    """Spread training rows over at least the cluster's default parallelism.
+
+    The optimiser passes over the rows ten times or more; a small input file would otherwise
+    keep every pass in one task.  Round-robin repartitioning of the two string columns is one
+    cheap shuffle.
+    """
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= parallelism:
+        return rows
+    return rows.repartition(parallelism)
+
+
 def fit_and_score(rows: DataFrame) -> Fitted:
     """Fit the classifier on ``rows`` and score the same rows."""
-    rows = rows.select("label", "clean_text").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread_for_training(rows.select("label", "clean_text")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     model = classify.train_classifier(rows)
     return Fitted(rows=rows, model=model, predictions=classify.predict(model, rows))
 

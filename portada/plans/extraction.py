@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from portada import tables
 from portada.functions.keys import partition_columns as partition_columns_of
 from portada.functions.keys import utc_date
+from portada.functions.text import UNCATEGORISED
 from portada.functions.text import absolute_link as absolute_link_of
 from portada.functions.text import default_category as default_category_of
 from portada.operators import extract, pages
@@ -167,7 +168,8 @@ def extraction_quality_by_source(spark: SparkSession, folder: str) -> DataFrame:
     article_counts = extract.articles_with_rules(ruled).groupBy("periodico").agg(
         F.count(F.lit(1)).alias("n_articles"),
         F.count_if(kept).alias("n_rows"),
-        F.count_if(kept & F.col("category").isNull()).alias("n_uncategorised"),
+        F.count_if(kept & (default_category_of(F.col("category")) == UNCATEGORISED))
+        .alias("n_uncategorised"),
         F.count_if(kept & (F.col("titular") == "")).alias("n_empty_titular"),
         F.count_if(F.col("href").startswith("http")).alias("n_absolute"),
     )

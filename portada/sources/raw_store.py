@@ -26,6 +26,7 @@ def write_raw_pages(snapshots: DataFrame, path: str) -> None:
     keep their snapshot, and writing the same snapshots again changes nothing.
     """
     (snapshots.select(*[f.name for f in RAW_SNAPSHOTS.fields])
+     .hint("rebalance", "periodico", "fecha")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("periodico", "fecha").parquet(path))
 
