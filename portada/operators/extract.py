@@ -64,7 +64,7 @@ def extract_headlines(raw_pages: DataFrame, site_rules: DataFrame) -> DataFrame:
 
     Duplicate articles are kept; ``(raw_key, article_pos)`` identifies a row.
     """
-    return extract_from_pages(accepted_pages(raw_pages), site_rules)
+    return extract_from_pages(accepted_pages(raw_pages, site_rules), site_rules)
 
 
 def backfill_pages(raw_pages: DataFrame, site_rules: DataFrame | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def backfill_pages(raw_pages: DataFrame, site_rules: DataFrame | None = None) ->
 
     With ``site_rules``, only winners whose source has a rule, carrying that rule.
     """
-    pages = accepted_pages(raw_pages)
+    pages = accepted_pages(raw_pages, site_rules)
     return latest_page_per_partition(pages, site_rules)
 
 

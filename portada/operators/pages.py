@@ -94,15 +94,16 @@ def split_bad_pages(raw_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
             pages.where(F.col("status") != STATUS_OK).drop("html"))
 
 
-def accepted_pages(raw_pages: DataFrame) -> DataFrame:
+def accepted_pages(raw_pages: DataFrame, site_rules: DataFrame | None = None) -> DataFrame:
     """``raw_key, periodico, fecha, html`` of the pages extraction may read.
 
     A page is accepted when its key ends in ``.html``, names a real date, and its current
-    version is valid UTF-8.  The key tests run before the current version is chosen.
+    version is valid UTF-8.  The key tests (and, with ``site_rules``, the rule test) run before
+    the current version is chosen.
     """
     # ``periodico`` is never null for a parsed key; stating it keeps every use of these pages the
     # same plan, so a job that reads them twice shares one scan and one shuffle.
-    return (current_accepted_pages(raw_pages)
+    return (current_accepted_pages(raw_pages, site_rules)
             .where(F.col("html").isNotNull() & F.col("periodico").isNotNull()))
 
 
@@ -116,13 +117,18 @@ def dispatch_site_rule(pages: DataFrame, site_rules: DataFrame) -> DataFrame:
     return join_small(pages, rules, on="periodico", how="inner")
 
 
-def current_accepted_pages(raw_pages: DataFrame) -> DataFrame:
+def current_accepted_pages(raw_pages: DataFrame, site_rules: DataFrame | None = None) -> DataFrame:
     """``raw_key, periodico, fecha, html`` with ``html`` null for invalid UTF-8.
 
     Current versions of ``.html`` keys naming a real date, hash-partitioned by ``raw_key``.
+    With ``site_rules``, keys of sources without a rule are dropped before the shuffle.
     """
     periodico, fecha = parse_raw_key(F.col("raw_key"))
     keys = raw_pages.where(is_html_key(F.col("raw_key")) & fecha.isNotNull())
+    if site_rules is not None:
+        ruled = site_rules.select(F.col("periodico").alias("_ruled"))
+        keys = join_small(keys.withColumn("_ruled", periodico), ruled, on="_ruled",
+                          how="left_semi").drop("_ruled")
     return with_parsed_key(decoded_pages(keys)).select("raw_key", "periodico", "fecha", "html")
 
 
