@@ -98,5 +98,59 @@ __all__ = [
     "approx_distinct_links_per_source", "approx_headline_length_quantiles",
     "category_distribution", "category_distribution_by_source", "category_trend_daily",
     "daily_headline_volume", "headline_first_seen", "shared_headlines_across_sources",
-    "top_categories", "training_rows",
+    "top_categories", "training_rows", "category_label_variants", "repeated_stories",
+    "duplicate_headline_rows", "canonical_label",
 ]
+
+
+# Spanish accented letters and their plain forms, for grouping label variants.
+ACCENTED = "áéíóúüñÁÉÍÓÚÜÑ"
+PLAIN = "aeiouunAEIOUUN"
+
+
+def canonical_label(label: F.Column) -> F.Column:
+    """Label folded for comparison: accents removed, lower case, outer spaces trimmed."""
+    return F.lower(F.trim(F.translate(label, ACCENTED, PLAIN)))
+
+
+def category_label_variants(headlines: DataFrame) -> DataFrame:
+    """Category labels that differ only in case, accents or outer spaces, grouped.
+
+    One row per folded label with more than one spelling: the spellings (sorted), how many
+    there are, and the rows carrying them.  Spellings are first reduced to distinct values, so
+    a group's list holds one entry per spelling.
+    """
+    spellings = (headlines.where(F.col("categoria").isNotNull())
+                 .groupBy("categoria").agg(_count().alias("n")))
+    groups = spellings.groupBy(canonical_label(F.col("categoria")).alias("canonical")).agg(
+        _count().alias("n_variants"),
+        F.array_sort(F.collect_list("categoria")).alias("variants"),
+        F.sum("n").alias("n_rows"))
+    return groups.where(F.col("n_variants") > 1)
+
+
+def repeated_stories(headlines: DataFrame) -> DataFrame:
+    """Per newspaper: rows, and rows repeating a story it already ran on an earlier day.
+
+    A story is (category, headline, link) of one newspaper; a row repeats when the same story
+    appears in an earlier partition date.  The first date is found per story by aggregation and
+    joined back, so no story is sorted in one task.
+    """
+    dated = partition_date(headlines)
+    story = ["periodico", "categoria", "titular", "enlace"]
+    first = (dated.groupBy(*story).agg(F.min("date").alias("first_date"))
+             .select(*[F.col(c).alias(f"s_{c}") for c in story], "first_date"))
+    joined = dated.join(first, on=[F.col(c).eqNullSafe(F.col(f"s_{c}")) for c in story],
+                        how="inner")
+    return joined.groupBy("periodico").agg(
+        _count().alias("n_rows"),
+        F.count_if(F.col("date") > F.col("first_date")).alias("n_repeats"),
+    ).withColumn("repeat_share", F.col("n_repeats") / F.col("n_rows"))
+
+
+def duplicate_headline_rows(headlines: DataFrame) -> DataFrame:
+    """Per partition holding exact duplicate rows: rows and extra copies."""
+    counts = headlines.groupBy(*headlines.columns).agg(_count().alias("k"))
+    return (counts.where(F.col("k") > 1)
+            .groupBy("periodico", "year", "month", "day")
+            .agg(F.sum("k").alias("n_duplicated_rows"), F.sum(F.col("k") - 1).alias("n_extra_copies")))

@@ -131,6 +131,21 @@ def approx_headline_length_quantiles(spark: SparkSession, folder: str) -> DataFr
     return reports.approx_headline_length_quantiles(_headlines(spark, folder))
 
 
+def category_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Category spellings that differ only in case, accents or outer spaces."""
+    return reports.category_label_variants(_headlines(spark, folder))
+
+
+def repeated_stories(spark: SparkSession, folder: str) -> DataFrame:
+    """Per newspaper, rows repeating a story it ran on an earlier day."""
+    return reports.repeated_stories(_headlines(spark, folder))
+
+
+def duplicate_headline_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Partitions holding exact duplicate rows, with the number of extra copies."""
+    return reports.duplicate_headline_rows(_headlines(spark, folder))
+
+
 # -- classifier ----------------------------------------------------------------------------------
 
 @dataclass
@@ -373,3 +388,28 @@ carried AS (
 )
 SELECT date, titular, count(*) AS n_sources, list_sort(list(periodico)) AS sources
 FROM carried GROUP BY date, titular HAVING count(*) >= 2"""
+
+CATEGORY_LABEL_VARIANTS_SQL = """
+WITH spellings AS (
+  SELECT categoria, count(*) AS n FROM headlines WHERE categoria IS NOT NULL GROUP BY categoria
+)
+SELECT lower(trim(translate(categoria, 'áéíóúüñÁÉÍÓÚÜÑ', 'aeiouunAEIOUUN'))) AS canonical,
+       count(*) AS n_variants, list_sort(list(categoria)) AS variants, sum(n) AS n_rows
+FROM spellings GROUP BY canonical HAVING count(*) > 1"""
+
+REPEATED_STORIES_SQL = f"""WITH {_DATED},
+firsts AS (
+  SELECT *, min(date) OVER (PARTITION BY periodico, categoria, titular, enlace) AS first_date
+  FROM dated
+)
+SELECT periodico, count(*) AS n_rows, count(*) FILTER (WHERE date > first_date) AS n_repeats,
+       (count(*) FILTER (WHERE date > first_date)) / count(*) AS repeat_share
+FROM firsts GROUP BY periodico"""
+
+DUPLICATE_HEADLINE_ROWS_SQL = """
+WITH counts AS (
+  SELECT periodico, year, month, day, count(*) AS k
+  FROM headlines GROUP BY categoria, titular, enlace, periodico, year, month, day
+)
+SELECT periodico, year, month, day, sum(k) AS n_duplicated_rows, sum(k - 1) AS n_extra_copies
+FROM counts WHERE k > 1 GROUP BY periodico, year, month, day"""
