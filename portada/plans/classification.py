@@ -394,7 +394,8 @@ WITH spellings AS (
   SELECT categoria, count(*) AS n FROM headlines WHERE categoria IS NOT NULL GROUP BY categoria
 )
 SELECT lower(trim(translate(categoria, 'áéíóúüñÁÉÍÓÚÜÑ', 'aeiouunAEIOUUN'))) AS canonical,
-       count(*) AS n_variants, list_sort(list(categoria)) AS variants, sum(n) AS n_rows
+       count(*) AS n_variants, list_sort(list(categoria)) AS variants,
+       CAST(sum(n) AS BIGINT) AS n_rows
 FROM spellings GROUP BY canonical HAVING count(*) > 1"""
 
 REPEATED_STORIES_SQL = f"""WITH {_DATED},
@@ -411,5 +412,10 @@ WITH counts AS (
   SELECT periodico, year, month, day, count(*) AS k
   FROM headlines GROUP BY categoria, titular, enlace, periodico, year, month, day
 )
-SELECT periodico, year, month, day, sum(k) AS n_duplicated_rows, sum(k - 1) AS n_extra_copies
+SELECT periodico, year, month, day, CAST(sum(k) AS BIGINT) AS n_duplicated_rows,
+       CAST(sum(k - 1) AS BIGINT) AS n_extra_copies
 FROM counts WHERE k > 1 GROUP BY periodico, year, month, day"""
+
+STAGE_COUNTS_SQL = f"""WITH {_TRAINING}
+SELECT (SELECT count(*) FROM headlines) AS n_loaded, (SELECT count(*) FROM training) AS n_clean,
+       (SELECT count(*) FROM training) AS n_predicted"""

@@ -58,3 +58,20 @@ def register_headlines_table(spark: SparkSession, folder: str) -> DataFrame:
     catalog.register_headlines_table(spark, name, out)
     table = catalog.register_headlines_table(spark, name, out)
     return table.groupBy(*PARTITION_FIELDS).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+# -- reference SQL (DuckDB) over views named after the tables ------------------------------------
+
+# A CSV round trip keeps every row; an empty field reads back as null.
+HEADLINES_AS_STORED_SQL = """
+SELECT nullif(categoria, '') AS categoria, nullif(titular, '') AS titular,
+       nullif(enlace, '') AS enlace, periodico, year, month, day
+FROM headlines"""
+
+SCAN_HEADLINES_SQL = HEADLINES_AS_STORED_SQL
+WRITE_HEADLINES_CSV_SQL = HEADLINES_AS_STORED_SQL
+WRITE_HEADLINES_CSV_QUOTED_SQL = HEADLINES_AS_STORED_SQL
+
+REGISTER_HEADLINES_TABLE_SQL = """
+SELECT periodico, year, month, day, count(*) AS n_rows
+FROM headlines GROUP BY periodico, year, month, day"""
