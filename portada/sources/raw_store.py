@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from portada.schemas import RAW_SNAPSHOTS
+from portada.sources.paths import hadoop_fs
 
 RAW_FOLDER = "headlines/raw"
 RAW_OBJECTS = StructType([StructField("raw_key", StringType()), StructField("content", BinaryType())])
@@ -36,13 +37,6 @@ def read_raw_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SNAPSHOTS).parquet(path)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
 def scan_raw_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page object under ``{root}/headlines/raw/``, sub-folders included, read whole.
 
@@ -51,10 +45,10 @@ def scan_raw_pages(spark: SparkSession, root: str) -> DataFrame:
     A missing folder gives no rows.
     """
     folder = f"{root.rstrip('/')}/{RAW_FOLDER}"
-    fs, hpath = _hadoop_fs(spark, folder)
+    fs, hpath = hadoop_fs(spark, folder)
     if not fs.exists(hpath):
         return spark.createDataFrame([], RAW_OBJECTS)
-    prefix = fs.makeQualified(_hadoop_fs(spark, root)[1]).toString().rstrip("/") + "/"
+    prefix = fs.makeQualified(hadoop_fs(spark, root)[1]).toString().rstrip("/") + "/"
     objects = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .load(folder)
                .select(F.substring(F.col("path"), len(prefix) + 1, 1 << 30).alias("raw_key"),
