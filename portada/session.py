@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Pages are large rows: keep Arrow batches to the Python parser small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Streaming deduplication keeps every download id seen; keep that state in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
