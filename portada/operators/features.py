@@ -34,6 +34,7 @@ def _explode(df: DataFrame, column: str, alias: str, *keep: str) -> DataFrame:
 
 
 def tokenizer() -> Tokenizer:
+    """MLlib tokenizer: ``clean_text`` -> ``words``."""
     return Tokenizer(inputCol="clean_text", outputCol="words")
 
 
@@ -43,6 +44,7 @@ def stop_words_remover() -> StopWordsRemover:
 
 
 def hashing_tf(num_features: int = NUM_FEATURES) -> HashingTF:
+    """MLlib hashed term counts: ``filtered_words`` -> ``rawFeatures``."""
     return HashingTF(inputCol="filtered_words", outputCol="rawFeatures", numFeatures=num_features)
 
 
@@ -67,6 +69,7 @@ def vector_parts(vector: Column) -> Column:
 
 
 def sparse_arrays(vector: Column, index_name: str, value_name: str) -> list[Column]:
+    """Index and value arrays of a sparse vector column, named as given."""
     parts = vector_parts(vector)
     return [parts["indices"].alias(index_name), parts["values"].alias(value_name)]
 

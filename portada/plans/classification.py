@@ -48,6 +48,7 @@ def project_training_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_null_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Projected training rows without a null label or null cleaned text."""
     return training.drop_null_rows(training.project_training_rows(_headlines(spark, folder)))
 
 
@@ -59,75 +60,92 @@ def drop_empty_text(spark: SparkSession, folder: str) -> DataFrame:
 # -- features ------------------------------------------------------------------------------------
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows with their words: lower-cased, split at each white-space character."""
     return features.tokenize(_training(spark, folder)).select("label", "clean_text", "words")
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows with their words minus Spark's default English stop words."""
     return features.remove_stop_words(_training(spark, folder)).select(
         "label", "clean_text", "filtered_words")
 
 
 def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows with their filtered words counted in 10,000 hashed buckets (sparse arrays)."""
     return features.hashed_counts(_training(spark, folder))
 
 
 def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Document frequency and inverse document frequency of every hashed bucket."""
     return features.idf_weights(_training(spark, folder))
 
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows with their hashed counts scaled by the buckets' inverse document frequency."""
     rows = _training(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     return classify.tf_idf_arrays(classify.fit_tf_idf(rows), rows)
 
 
 def term_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per filtered word: training rows containing it, total occurrences and its bucket."""
     return features.term_document_frequency(_training(spark, folder))
 
 
 def top_terms_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent non-empty filtered words of each category label."""
     return features.top_terms_per_category(_training(spark, folder))
 
 
 def index_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Class index of every label: 0 for the most frequent, ties by label."""
     return classify.index_labels(_training(spark, folder))
 
 
 # -- reports -------------------------------------------------------------------------------------
 
 def category_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows per category label."""
     return reports.category_distribution(_training(spark, folder))
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most frequent category labels with their rank."""
     return reports.top_categories(_training(spark, folder))
 
 
 def category_distribution_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows per newspaper and label, with the label's share of the newspaper."""
     return reports.category_distribution_by_source(_training(spark, folder, "periodico"))
 
 
 def category_trend_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows per partition date and label, with the label's share of the day."""
     rows = training.training_rows(training.partition_date(_headlines(spark, folder)), "date")
     return reports.category_trend_daily(rows)
 
 
 def daily_headline_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per newspaper and day: rows, distinct links and rows without a headline."""
     return reports.daily_headline_volume(_headlines(spark, folder))
 
 
 def headline_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Per link: first and last day seen, days, rows and newspapers."""
     return reports.headline_first_seen(_headlines(spark, folder))
 
 
 def shared_headlines_across_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Headlines carried by two or more newspapers on the same day."""
     return reports.shared_headlines_across_sources(_headlines(spark, folder))
 
 
 def approx_distinct_links_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per newspaper: rows and an approximate count of distinct links."""
     return reports.approx_distinct_links_per_source(_headlines(spark, folder))
 
 
 def approx_headline_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per newspaper: approximate median, p90 and p99 headline length."""
     return reports.approx_headline_length_quantiles(_headlines(spark, folder))
 
 
@@ -192,16 +210,19 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows scored by the classifier: class index and class probabilities."""
     return classify.flat_predictions(_fitted(spark, folder).predictions)
 
 
 def prediction_label_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored training rows with the predicted class index translated to its label."""
     fitted = _fitted(spark, folder)
     named = classify.with_label_names(fitted.model, fitted.predictions)
     return named.select("clean_text", "label", "predicted_label")
 
 
 def training_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (true label, predicted label) pair on the training rows."""
     named = prediction_label_names(spark, folder)
     return named.groupBy("label", "predicted_label").agg(F.count(F.lit(1)).alias("n"))
 
@@ -221,6 +242,7 @@ def preview_predictions(spark: SparkSession, folder: str, n: int = 10) -> DataFr
 
 
 def probability_string(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored rows with their probabilities rendered as ``[p0,p1,...]`` text."""
     pred = _fitted(spark, folder).predictions
     return pred.select("clean_text", "label",
                        probability_string_of(F.col("probability")).alias("probability_str"))
@@ -270,12 +292,14 @@ def _saved(spark: SparkSession, folder: str) -> tuple[str, Fitted]:
 
 
 def write_predictions_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Save predictions as headered CSV and read the folder back as strings."""
     out, fitted = _saved(spark, folder)
     path = sinks.write_predictions_csv(fitted.predictions, out)
     return sinks.read_csv_strings(spark, path, ["clean_text", "label", "prediction"])
 
 
 def write_probabilities_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Save predictions with rendered probabilities as CSV and read them back."""
     out, fitted = _saved(spark, folder)
     path = sinks.write_probabilities_csv(fitted.predictions, out)
     return sinks.read_csv_strings(spark, path,
@@ -283,6 +307,7 @@ def write_probabilities_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_predictions_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Save every prediction column, vectors included, as Parquet and read it back."""
     out, fitted = _saved(spark, folder)
     path = sinks.write_predictions_parquet(fitted.predictions, out)
     return spark.read.parquet(path).select(
@@ -419,3 +444,44 @@ FROM counts WHERE k > 1 GROUP BY periodico, year, month, day"""
 STAGE_COUNTS_SQL = f"""WITH {_TRAINING}
 SELECT (SELECT count(*) FROM headlines) AS n_loaded, (SELECT count(*) FROM training) AS n_clean,
        (SELECT count(*) FROM training) AS n_predicted"""
+
+# Spark's default English stop-word list (the list the classifier removes), in its own order.
+ENGLISH_STOP_WORDS = (
+    "i me my myself we our ours ourselves you your yours yourself yourselves he him his himself "
+    "she her hers herself it its itself they them their theirs themselves what which who whom "
+    "this that these those am is are was were be been being have has had having do does did "
+    "doing a an the and but if or because as until while of at by for with about against "
+    "between into through during before after above below to from up down in out on off over "
+    "under again further then once here there when where why how all any both each few more "
+    "most other some such no nor not only own same so than too very s t can will just don "
+    "should now i'll you'll he'll she'll we'll they'll i'd you'd he'd she'd we'd they'd i'm "
+    "you're he's she's it's we're they're i've we've you've they've isn't aren't wasn't "
+    "weren't haven't hasn't hadn't don't doesn't didn't won't wouldn't shan't shouldn't "
+    "mustn't can't couldn't cannot could here's how's let's ought that's there's what's "
+    "when's where's who's why's would"
+).split()
+
+_STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+_FILTERED = f"""
+tokens AS (
+  SELECT label, clean_text,
+         CASE WHEN rtrim(clean_text, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(clean_text, ' '), ' ') END AS words
+  FROM training
+),
+filtered AS (
+  SELECT label, clean_text,
+         list_filter(words, lambda w: NOT list_contains({_STOP_LIST}, lower(w))) AS filtered_words
+  FROM tokens
+)"""
+
+REMOVE_STOP_WORDS_SQL = f"""WITH {_TRAINING}, {_FILTERED}
+SELECT label, clean_text, filtered_words FROM filtered"""
+
+TOP_TERMS_PER_CATEGORY_SQL = f"""WITH {_TRAINING}, {_FILTERED},
+terms AS (SELECT label, unnest(filtered_words) AS term FROM filtered),
+counts AS (SELECT label, term, count(*) AS n FROM terms WHERE term <> '' GROUP BY label, term)
+SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY n DESC, term) AS INTEGER) AS rank,
+       term, n
+FROM counts
+QUALIFY row_number() OVER (PARTITION BY label ORDER BY n DESC, term) <= 10"""

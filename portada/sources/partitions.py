@@ -23,6 +23,7 @@ def untouched_by(touched: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Da
 
 
 def partition_dir(root: str, keys: Sequence[str], values: Sequence[str]) -> str:
+    """Folder of the partition with ``values`` for ``keys`` under ``root``."""
     return root.rstrip("/") + "".join(f"/{k}={v}" for k, v in zip(keys, values))
 
 

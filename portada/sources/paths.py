@@ -13,5 +13,6 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
     fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))

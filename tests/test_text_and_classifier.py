@@ -83,3 +83,9 @@ def test_prediction_laws_on_headlines(spark, data_root):
         counts[row.label] = counts.get(row.label, 0) + 1
         correct += row.prediction == row.label_index
     assert correct / len(flat) >= max(counts.values()) / len(flat)
+
+
+def test_stated_stop_words_are_sparks_default():
+    from pyspark.ml.feature import StopWordsRemover
+
+    assert classification.ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
