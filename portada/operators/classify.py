@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portada.operators.features import (
@@ -98,6 +98,19 @@ def tf_idf_arrays(model: PipelineModel, rows: DataFrame) -> DataFrame:
                         *sparse_arrays(F.col("features"), "bucket_index", "feature_value"))
 
 
+def idf_table(model: PipelineModel) -> DataFrame:
+    """``bucket, doc_freq, idf`` read from the fitted IDF stage: the weights the model applies.
+
+    The table has one row per hashed bucket, so its size is set by the feature count, not by
+    the data.
+    """
+    idf_model = model.stages[3]
+    rows = [(i, int(freq), float(weight))
+            for i, (freq, weight) in enumerate(zip(idf_model.docFreq, idf_model.idf.toArray()))]
+    spark = SparkSession.getActiveSession()
+    return spark.createDataFrame(rows, "bucket int, doc_freq bigint, idf double")
+
+
 def fit_tf_idf(rows: DataFrame, num_features: int = NUM_FEATURES) -> PipelineModel:
     """Fit only the feature stages (tokenize through IDF)."""
     return Pipeline(stages=[tokenizer(), stop_words_remover(), hashing_tf(num_features),

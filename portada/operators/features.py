@@ -85,7 +85,8 @@ def idf_weights(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """``bucket, doc_freq, idf`` for every bucket: ``idf = ln((N + 1) / (doc_freq + 1))``.
 
     Document frequencies are a distributed count over exploded bucket lists; every bucket
-    0..num_features-1 appears, unused ones with frequency 0.
+    0..num_features-1 appears, unused ones with frequency 0.  The logarithm is Spark SQL's,
+    which can differ from MLlib's fitted weights in the last bit (see ``classify.idf_table``).
     """
     buckets = hashed_counts(rows, num_features)
     freq = (_explode(buckets, "bucket_index", "bucket")
