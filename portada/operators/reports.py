@@ -153,4 +153,5 @@ def duplicate_headline_rows(headlines: DataFrame) -> DataFrame:
     counts = headlines.groupBy(*headlines.columns).agg(_count().alias("k"))
     return (counts.where(F.col("k") > 1)
             .groupBy("periodico", "year", "month", "day")
-            .agg(F.sum("k").alias("n_duplicated_rows"), F.sum(F.col("k") - 1).alias("n_extra_copies")))
+            .agg(F.sum("k").alias("n_duplicated_rows"),
+                 F.sum(F.col("k") - 1).alias("n_extra_copies")))

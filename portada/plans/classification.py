@@ -370,7 +370,8 @@ WHERE label IS NOT NULL AND clean_text IS NOT NULL"""
 
 DROP_EMPTY_TEXT_SQL = f"WITH {_TRAINING} SELECT label, clean_text FROM training"
 
-CATEGORY_DISTRIBUTION_SQL = f"WITH {_TRAINING} SELECT label, count(*) AS n FROM training GROUP BY label"
+CATEGORY_DISTRIBUTION_SQL = (
+    f"WITH {_TRAINING} SELECT label, count(*) AS n FROM training GROUP BY label")
 
 TOP_CATEGORIES_SQL = f"""WITH {_TRAINING},
 counts AS (SELECT label, count(*) AS n FROM training GROUP BY label)

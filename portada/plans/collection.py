@@ -95,7 +95,8 @@ SELECT periodico, day AS fecha,
        'headlines/raw/' || periodico || '-' || strftime(day, '%Y-%m-%d') || '.html' AS raw_key,
        html, fetch_id, fetched_at
 FROM outcomes WHERE outcome = 'ok'
-QUALIFY row_number() OVER (PARTITION BY periodico, day ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY periodico, day
+                           ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
 
 FETCH_FAILURE_SUMMARY_SQL = f"""WITH {_ATTEMPTS}
 SELECT periodico, count(*) AS n_attempts,

@@ -255,8 +255,8 @@ uploads AS (
   SELECT DISTINCT raw_key, modification_time FROM raw_pages WHERE suffix(raw_key, '.html')
 )
 SELECT u.raw_key, u.modification_time, p.periodico, p.fecha,
-       CAST(date_diff('day', p.fecha, CAST(timezone('UTC', u.modification_time) AS DATE)) AS INTEGER)
-         AS days_late
+       CAST(date_diff('day', p.fecha,
+                      CAST(timezone('UTC', u.modification_time) AS DATE)) AS INTEGER) AS days_late
 FROM uploads u JOIN parsed p USING (raw_key)
 WHERE p.fecha IS NOT NULL
   AND date_diff('day', p.fecha, CAST(timezone('UTC', u.modification_time) AS DATE)) >= 2"""

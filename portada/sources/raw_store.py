@@ -17,7 +17,8 @@ from portada.schemas import RAW_SNAPSHOTS
 from portada.sources.paths import hadoop_fs
 
 RAW_FOLDER = "headlines/raw"
-RAW_OBJECTS = StructType([StructField("raw_key", StringType()), StructField("content", BinaryType())])
+RAW_OBJECTS = StructType([StructField("raw_key", StringType()),
+                          StructField("content", BinaryType())])
 
 
 def write_raw_pages(snapshots: DataFrame, path: str) -> None:
