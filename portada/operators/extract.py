@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from portada.functions.keys import partition_columns
 from portada.functions.text import absolute_link, default_category
 from portada.operators.html_articles import explode_articles
+from portada.operators.joins import BROADCAST_MAX_ROWS
 from portada.operators.pages import (
     accepted_pages, dispatch_site_rule, latest_page_per_partition,
 )
@@ -54,17 +55,22 @@ def headline_rows(articles: DataFrame) -> DataFrame:
     )
 
 
-def extract_from_pages(pages: DataFrame, site_rules: DataFrame) -> DataFrame:
+def extract_from_pages(pages: DataFrame, site_rules: DataFrame,
+                       max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Headline rows of accepted pages (``raw_key, periodico, fecha, html``)."""
-    return headline_rows(articles_with_rules(dispatch_site_rule(pages, site_rules)))
+    ruled = dispatch_site_rule(pages, site_rules, max_broadcast_rows)
+    return headline_rows(articles_with_rules(ruled))
 
 
-def extract_headlines(raw_pages: DataFrame, site_rules: DataFrame) -> DataFrame:
+def extract_headlines(raw_pages: DataFrame, site_rules: DataFrame,
+                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Headline rows from the current version of every accepted raw page.
 
-    Duplicate articles are kept; ``(raw_key, article_pos)`` identifies a row.
+    Duplicate articles are kept; ``(raw_key, article_pos)`` identifies a row.  Rule tables
+    above ``max_broadcast_rows`` rows are joined by key instead of broadcast.
     """
-    return extract_from_pages(accepted_pages(raw_pages, site_rules), site_rules)
+    pages = accepted_pages(raw_pages, site_rules, max_broadcast_rows)
+    return extract_from_pages(pages, site_rules, max_broadcast_rows)
 
 
 def backfill_pages(raw_pages: DataFrame, site_rules: DataFrame | None = None) -> DataFrame:

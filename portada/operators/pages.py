@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from portada.functions.keys import HTML_SUFFIX, parse_raw_key
 from portada.functions.text import decode_page
-from portada.operators.joins import join_small
+from portada.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
 
 STATUS_OK = "ok"
 STATUS_BAD_UTF8 = "bad_utf8"
@@ -94,7 +94,8 @@ def split_bad_pages(raw_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
             pages.where(F.col("status") != STATUS_OK).drop("html"))
 
 
-def accepted_pages(raw_pages: DataFrame, site_rules: DataFrame | None = None) -> DataFrame:
+def accepted_pages(raw_pages: DataFrame, site_rules: DataFrame | None = None,
+                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``raw_key, periodico, fecha, html`` of the pages extraction may read.
 
     A page is accepted when its key ends in ``.html``, names a real date, and its current
@@ -103,21 +104,30 @@ def accepted_pages(raw_pages: DataFrame, site_rules: DataFrame | None = None) ->
     """
     # ``periodico`` is never null for a parsed key; stating it keeps every use of these pages the
     # same plan, so a job that reads them twice shares one scan and one shuffle.
-    return (current_accepted_pages(raw_pages, site_rules)
+    return (current_accepted_pages(raw_pages, site_rules, max_broadcast_rows)
             .where(F.col("html").isNotNull() & F.col("periodico").isNotNull()))
 
 
-def dispatch_site_rule(pages: DataFrame, site_rules: DataFrame) -> DataFrame:
+def dispatch_site_rule(pages: DataFrame, site_rules: DataFrame,
+                       max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Attach each page's ``category_rule`` and ``base_url`` by exact source name.
 
-    Pages of sources without a rule drop out (inner join).  The rule table has one row per
-    source; it is broadcast only when its measured size allows, otherwise joined by shuffle.
+    Pages of sources without a rule drop out (inner join).  A rule table of proven small size
+    is broadcast.  Beyond that bound the rules are joined to the page *keys* (no page text) and
+    brought to the pages on ``raw_key``, the column the pages are already partitioned by, so page
+    text is never shuffled by newspaper (where one busy source would make one huge task).
     """
     rules = site_rules.select("periodico", "category_rule", "base_url")
-    return join_small(pages, rules, on="periodico", how="inner")
+    if fits_broadcast(rules, max_broadcast_rows):
+        return pages.join(F.broadcast(rules), on="periodico", how="inner")
+    key_rules = (pages.select("raw_key", "periodico")
+                 .join(rules, on="periodico", how="inner")
+                 .drop("periodico"))
+    return pages.join(key_rules, on="raw_key", how="inner")
 
 
-def current_accepted_pages(raw_pages: DataFrame, site_rules: DataFrame | None = None) -> DataFrame:
+def current_accepted_pages(raw_pages: DataFrame, site_rules: DataFrame | None = None,
+                           max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``raw_key, periodico, fecha, html`` with ``html`` null for invalid UTF-8.
 
     Current versions of ``.html`` keys naming a real date, hash-partitioned by ``raw_key``.
@@ -127,8 +137,15 @@ def current_accepted_pages(raw_pages: DataFrame, site_rules: DataFrame | None =
     keys = raw_pages.where(is_html_key(F.col("raw_key")) & fecha.isNotNull())
     if site_rules is not None:
         ruled = site_rules.select(F.col("periodico").alias("_ruled"))
-        keys = join_small(keys.withColumn("_ruled", periodico), ruled, on="_ruled",
-                          how="left_semi").drop("_ruled")
+        if fits_broadcast(ruled, max_broadcast_rows):
+            keys = (keys.withColumn("_ruled", periodico)
+                    .join(F.broadcast(ruled), on="_ruled", how="left_semi").drop("_ruled"))
+        else:
+            # Decide on distinct keys, then keep uploads by key: no page text moves by newspaper.
+            ruled_keys = (keys.select("raw_key").distinct()
+                          .withColumn("_ruled", periodico)
+                          .join(ruled, on="_ruled", how="left_semi").select("raw_key"))
+            keys = keys.join(ruled_keys, on="raw_key", how="left_semi")
     return with_parsed_key(decoded_pages(keys)).select("raw_key", "periodico", "fecha", "html")
 
 

@@ -38,3 +38,35 @@ def test_rebuild_reuses_the_page_shuffle(spark, data_root):
                      if "Exchange hashpartitioning(raw_key" in ln and "ReusedExchange" not in ln]
     assert len(page_shuffles) == 1
     assert any("ReusedExchange" in ln for ln in lines)
+
+
+def _exchanges(spark, df) -> list[tuple[str, str]]:
+    """``(input columns, partitioning)`` of every shuffle in the formatted plan."""
+    text = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(),
+                                                                 "formatted")
+    blocks = text.split("\n\n")
+    found = []
+    for block in blocks:
+        lines = block.strip().splitlines()
+        if lines and lines[0].endswith(" Exchange"):
+            inputs = next((ln for ln in lines if ln.startswith("Input")), "")
+            args = next((ln for ln in lines if ln.startswith("Arguments")), "")
+            found.append((inputs, args))
+    return found
+
+
+def test_large_rule_tables_are_joined_by_key(spark, data_root):
+    """Forcing the no-broadcast path gives the same rows, and page text moves only by key."""
+    raw, rules = _inputs(spark, data_root)
+    small = sorted(tuple(r) for r in extract_headlines(raw, rules).collect())
+    large_df = extract_headlines(raw, rules, max_broadcast_rows=0)
+    assert sorted(tuple(r) for r in large_df.collect()) == small
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        exchanges = _exchanges(spark, extract_headlines(raw, rules, max_broadcast_rows=0))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with_text = [args for inputs, args in exchanges if "content" in inputs or "html" in inputs]
+    assert with_text and all("hashpartitioning(raw_key" in args for args in with_text)
