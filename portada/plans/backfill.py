@@ -26,11 +26,13 @@ class BackfillResult:
 
 
 def rebuild_headline_table(spark: SparkSession, raw_pages: DataFrame, site_rules: DataFrame,
-                           table_path: str, dialect: dict | None = None) -> BackfillResult:
+                           table_path: str, dialect: dict | None = None,
+                           report_path: str | None = None) -> BackfillResult:
     """Extract every stored page and replace the partitions of accepted pages at ``table_path``.
 
     The current page versions are computed once (one scan, one shuffle) and kept with
-    ``persist``; validation, the partition winners and extraction all read them.
+    ``persist``; validation, the partition winners and extraction all read them.  Rejected
+    pages (invalid UTF-8 or no valid date) are written to ``report_path`` with their reason.
     """
     status = pages.html_page_status(raw_pages).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = (status.where(F.col("status") == pages.STATUS_OK)
@@ -46,4 +48,6 @@ def rebuild_headline_table(spark: SparkSession, raw_pages: DataFrame, site_rules
     table_rows = rows.select("categoria", "titular", "enlace", "periodico", "year", "month", "day")
     headline_csv.replace_partitions(spark, table_rows, touched, table_path,
                                     dialect or headline_csv.BATCH_DIALECT)
+    if report_path:
+        rejected.write.mode("overwrite").parquet(report_path)
     return BackfillResult(rows=rows, rejected=rejected, touched=touched)

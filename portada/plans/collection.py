@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,33 @@ def collect_front_pages(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("periodico", "fecha", "raw_key", "html", "fetch_id", "fetched_at")
 
 
+def download_front_pages(spark: SparkSession, sources: DataFrame, log_path: str, raw_path: str,
+                         fetched_at=None, transport=fetch.urllib_transport,
+                         timeout: float = 10.0) -> DataFrame:
+    """One download run: fetch every source once, log the replies, store the day's snapshots.
+
+    The replies are appended to the download log at ``log_path`` first, so the downloads happen
+    exactly once (a lazy plan would fetch again on every action); the snapshots are then built
+    from this run's logged replies and replace the same-day snapshot of each source that
+    succeeded.  Failed sources store nothing and keep their earlier snapshot.  Returns this run's
+    log rows.
+    """
+    stamp = fetched_at or dt.datetime.now(dt.timezone.utc)
+    run_id = F.lit(int(stamp.timestamp() * 1_000_000))
+    fetched = fetch.fetch_pages(sources, transport=transport, timeout=timeout,
+                                partitions=spark.sparkContext.defaultParallelism)
+    log = fetched.select(
+        # Download id: a 64-bit hash of run time, source and URL, the same if a run is redone.
+        F.xxhash64(run_id, F.col("periodico"), F.col("url")).alias("fetch_id"),
+        "periodico", "url", F.lit(stamp).cast("timestamp").alias("fetched_at"),
+        "status", "html", "error", run_id.alias("run_id"))
+    log.write.mode("append").partitionBy("run_id").parquet(log_path)
+    logged = (spark.read.parquet(log_path).where(F.col("run_id") == run_id)
+              .select("fetch_id", "periodico", "url", "fetched_at", "status", "html", "error"))
+    raw_store.write_raw_pages(fetch.collect_front_pages(logged), raw_path)
+    return logged
+
+
 def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Download the front page of every listed source once (10 s timeout, no retry)."""
     sources = tables.load(spark, folder, "news_sources")

@@ -24,7 +24,7 @@ def extract_headlines_backfill(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_work_dir(spark, "headlines-backfill")
     result = rebuild_headline_table(
         spark, tables.load(spark, folder, "raw_pages"), tables.load(spark, folder, "site_rules"),
-        f"{out}/headlines/final")
+        f"{out}/headlines/final", report_path=f"{out}/rejected")
     return result.rows.select(*HEADLINE_COLUMNS)
 
 

@@ -58,3 +58,26 @@ def test_fetch_pages_reports_each_url_on_its_own(spark):
     assert got["b"][0] is None and "name resolution" in got["b"][2]
     assert got["c"] == (404, "not found", "HTTP 404")
     assert got["d"] == (None, None, "no url")
+
+
+def test_download_run_logs_once_and_stores_successes(spark, scratch):
+    from portada.plans.collection import download_front_pages
+    from portada.sources import raw_store
+
+    sources = spark.createDataFrame(
+        [("a", "https://a.example/"), ("b", "https://down.example/"),
+         ("c", "https://missing.example/")], "periodico string, url string")
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting(url, headers, timeout):
+        calls.add(1)
+        return _fake_transport(url, headers, timeout)
+
+    run = dt.datetime(2025, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
+    logged = download_front_pages(spark, sources, f"{scratch}/log", f"{scratch}/raw",
+                                  fetched_at=run, transport=counting)
+    assert logged.count() == 3 and logged.select("fetch_id").distinct().count() == 3
+    assert calls.value == 3  # reading the log back does not download again
+    stored = [(r.periodico, str(r.fecha), r.raw_key)
+              for r in raw_store.read_raw_pages(spark, f"{scratch}/raw").collect()]
+    assert stored == [("a", "2025-03-01", "headlines/raw/a-2025-03-01.html")]
