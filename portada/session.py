@@ -15,7 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    # Pages are large rows: keep Arrow batches to the Python parser small.
+    # Pages are large rows: keep Arrow batches to the Python parser small (Spark also caps a
+    # batch at spark.sql.execution.arrow.maxBytesPerBatch, 64 MB by default).
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     # Streaming deduplication keeps every download id seen; keep that state in RocksDB.
     "spark.sql.streaming.stateStore.providerClass":
