@@ -95,8 +95,10 @@ class _Article:
 class ArticleScanner(HTMLParser):
     """Single-pass scanner returning the article rows of one page."""
 
-    def __init__(self, tag: str | None, cls: str | None, attr: str | None) -> None:
+    def __init__(self, tag: str | None, cls: str | None, attr: str | None,
+                 container: str = "article") -> None:
         super().__init__(convert_charrefs=True)
+        self.container = container
         self.cat_tag = tag
         self.cat_cls = cls
         self.cat_attr = attr
@@ -141,7 +143,7 @@ class ArticleScanner(HTMLParser):
         attr_map: dict[str, str] = {}
         for name, value in attrs:
             attr_map[name] = "" if value is None else value
-        if tag == "article":
+        if tag == self.container:
             article = _Article(len(self.articles), bool(self.open_articles))
             if self.cat_attr is not None:
                 article.category = attr_map.get(self.cat_attr)
@@ -196,7 +198,7 @@ class ArticleScanner(HTMLParser):
                 collector.open = False
             if closers:
                 self.active = [c for c in self.active if c.open]
-            if name == "article":
+            if name == self.container:
                 self.open_articles.pop()
             if name in NON_TEXT_ELEMENTS:
                 self.non_text_depth -= 1
@@ -218,17 +220,22 @@ class ArticleScanner(HTMLParser):
         return rows
 
 
-def scan_articles(html: str | None, rule: str | None = None):
-    """Article rows of one page under one category rule (an empty list for a null page)."""
+def scan_articles(html: str | None, rule: str | None = None, container: str = "article"):
+    """Article rows of one page under one category rule (an empty list for a null page).
+
+    ``container`` names the element that makes a row (``article`` for news items; ``li`` reads
+    list items such as navigation links).
+    """
     if html is None:
         return []
-    scanner = ArticleScanner(*parse_rule(rule))
+    scanner = ArticleScanner(*parse_rule(rule), container=container.lower())
     scanner.feed(html)
     return scanner.finish()
 
 
 def _article_batches(batches: Iterator[pa.RecordBatch], html_col: str, rule_col: str | None,
-                     fixed_rule: str | None, keep: list[str]) -> Iterator[pa.RecordBatch]:
+                     fixed_rule: str | None, keep: list[str],
+                     container: str) -> Iterator[pa.RecordBatch]:
     out_names = keep + [f.name for f in ARTICLE_FIELDS.fields]
     for batch in batches:
         pages = batch.column(batch.schema.get_field_index(html_col)).to_pylist()
@@ -243,7 +250,7 @@ def _article_batches(batches: Iterator[pa.RecordBatch], html_col: str, rule_col:
         titular: list[str | None] = []
         href: list[str | None] = []
         for i, (page, rule) in enumerate(zip(pages, rules)):
-            for row in scan_articles(page, rule):
+            for row in scan_articles(page, rule, container):
                 take.append(i)
                 pos.append(row[0])
                 nested.append(row[1])
@@ -263,21 +270,22 @@ def _article_batches(batches: Iterator[pa.RecordBatch], html_col: str, rule_col:
 
 
 def explode_articles(pages: DataFrame, html_col: str = "html", rule_col: str | None = None,
-                     rule: str | None = "span.category") -> DataFrame:
+                     rule: str | None = "span.category", container: str = "article") -> DataFrame:
     """One row per ``<article>`` of each page, in document order.
 
     ``pages`` carries the decoded page text in ``html_col``.  The category rule comes from
     ``rule_col`` per page (site rules joined beforehand) or is the fixed ``rule``.  Every other
     column of ``pages`` is carried to the output; the article fields of
     :data:`portada.schemas.ARTICLE_FIELDS` are appended.  Select only the columns needed before
-    calling: filters and pruning do not cross the Python boundary.
+    calling: filters and pruning do not cross the Python boundary.  ``container`` names the
+    element that makes a row (default ``article``).
     """
     keep = [c for c in pages.columns if c != html_col and c != rule_col]
     by_name = {f.name: f for f in pages.schema.fields}
     schema = StructType([by_name[c] for c in keep] + list(ARTICLE_FIELDS.fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _article_batches(batches, html_col, rule_col, rule, keep)
+        return _article_batches(batches, html_col, rule_col, rule, keep, container)
 
     return pages.mapInArrow(run, schema)
 

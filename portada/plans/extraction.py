@@ -114,6 +114,17 @@ def drop_linkless_articles(spark: SparkSession, folder: str) -> DataFrame:
     return extract.drop_linkless_articles(first_anchor(spark, folder))
 
 
+def list_item_links(spark: SparkSession, folder: str) -> DataFrame:
+    """First link of every list item of the stored web pages (``pages``: page_id, url, html).
+
+    The article scanner run with ``li`` as its container: the navigation menus a page carries,
+    read with the same lenient HTML rules as the news articles.
+    """
+    web = spark.read.parquet(tables.table_path(folder, "pages")).select("page_id", "html")
+    items = explode(web, html_col="html", rule=None, container="li")
+    return items.select("page_id", F.col("article_pos").alias("item_pos"), "titular", "href")
+
+
 # -- rules ---------------------------------------------------------------------------------------
 
 def _ruled_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,3 +286,15 @@ marks AS (
 SELECT periodico, bool_or(listed) AS listed, bool_or(has_rule) AS has_rule,
        CAST(sum(n) AS BIGINT) AS n_pages
 FROM marks GROUP BY periodico"""
+
+# The stored web pages hold list items only of the form <li><a href="...">text</a></li>.
+LIST_ITEM_LINKS_SQL = """
+WITH items AS (
+  SELECT page_id,
+         regexp_extract_all(html, '<li><a href="([^"]*)">([^<]*)</a></li>', 1) AS hrefs,
+         regexp_extract_all(html, '<li><a href="([^"]*)">([^<]*)</a></li>', 2) AS texts
+  FROM pages
+)
+SELECT page_id, CAST(unnest(range(len(hrefs))) AS INTEGER) AS item_pos, trim(unnest(texts)) AS titular,
+       unnest(hrefs) AS href
+FROM items"""

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["news_sources", "site_rules", "fetch_responses", "raw_pages", "headlines"]
+TABLES = ["news_sources", "site_rules", "fetch_responses", "raw_pages", "headlines", "pages"]
 
 
 def _norm(value):
