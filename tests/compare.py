@@ -9,7 +9,8 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["news_sources", "site_rules", "fetch_responses", "raw_pages", "headlines", "pages"]
+TABLES = ["news_sources", "site_rules", "fetch_responses", "raw_pages", "headlines", "pages",
+          "documents"]
 
 
 def _norm(value):
