@@ -21,6 +21,7 @@ from portada.functions.text import probability_string as probability_string_of
 from portada.operators import classify, features, reports, training
 from portada.operators.extract import extract_headlines
 from portada.session import fresh_work_dir
+from portada.sources import headline_csv
 from portada.sources import predictions as sinks
 
 log = logging.getLogger(__name__)
@@ -278,6 +279,11 @@ def run_classification(spark: SparkSession, headlines: DataFrame, output_base: s
     return Fitted(rows=fitted.rows, model=fitted.model, predictions=predictions)
 
 
+def classify_headline_folder(spark: SparkSession, input_path: str, output_base: str) -> Fitted:
+    """The classification job over a stored headline CSV folder (the catalogued table)."""
+    return run_classification(spark, headline_csv.scan_headlines(spark, input_path), output_base)
+
+
 def classify_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole classification job; return ``clean_text, label, prediction``."""
     out = fresh_work_dir(spark, "classification")

@@ -112,3 +112,17 @@ def test_catalog_registration_is_idempotent_and_sees_new_partitions(spark, scrat
     parts = sorted(tuple(r) for r in table.groupBy("periodico", "year", "month", "day").count()
                    .collect())
     assert parts == [("p1", "2025", "06", "01", 2), ("p2", "2025", "01", "05", 2)]
+
+
+def test_classification_job_over_a_stored_csv_table(spark, data_root, scratch):
+    from portada import tables
+    from portada.plans.classification import classify_headline_folder
+
+    table = f"{scratch}/final"
+    headline_csv.write_headlines_csv(tables.load(spark, str(data_root / "sf0.001"), "headlines"),
+                                     table)
+    fitted = classify_headline_folder(spark, table, f"{scratch}/out")
+    n = fitted.rows.count()
+    for folder in ("predicciones.csv", "predicciones_prob.csv", "predicciones_parquet"):
+        assert spark.read.option("header", True).format(
+            "parquet" if folder.endswith("parquet") else "csv").load(f"{scratch}/out/{folder}").count() == n
