@@ -85,3 +85,21 @@ def test_extracted_headlines_get_training_labels(spark, folder):
     keys = [(r.raw_key, r.article_pos) for r in rows]
     assert rows and len(keys) == len(set(keys))
     assert all(r.predicted_label in labels and r.clean_text != "" for r in rows)
+
+
+def test_held_out_accuracy_beats_the_majority_label(spark, folder):
+    from pyspark.sql import functions as F
+
+    from portada import tables
+    from portada.operators import classify, training
+
+    rows = training.training_rows(tables.load(spark, folder, "headlines"))
+    # Deterministic split by text, so equal headlines never straddle the two sides.
+    held = (F.abs(F.xxhash64("clean_text")) % 5) == 0
+    train, test = rows.where(~held), rows.where(held)
+    model = classify.train_classifier(train)
+    scored = classify.score_text(model, test.select("label", "clean_text")).collect()
+    labels = Counter(r.label for r in scored)
+    accuracy = sum(r.predicted_label == r.label for r in scored) / len(scored)
+    assert len(scored) > 100
+    assert accuracy > max(labels.values()) / len(scored)
