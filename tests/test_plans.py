@@ -70,3 +70,18 @@ def test_large_rule_tables_are_joined_by_key(spark, data_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     with_text = [args for inputs, args in exchanges if "content" in inputs or "html" in inputs]
     assert with_text and all("hashpartitioning(raw_key" in args for args in with_text)
+
+
+def test_top_terms_limit_each_label_before_the_shuffle(spark, data_root):
+    from portada.plans import classification
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(classification.top_terms_per_category(spark, str(data_root / "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = [ln for ln in plan.splitlines() if "WindowGroupLimit" in ln or "Exchange" in ln]
+    partial = next(i for i, ln in enumerate(lines) if "WindowGroupLimit" in ln and "Partial" in ln)
+    label_shuffle = next(i for i, ln in enumerate(lines)
+                         if "Exchange hashpartitioning(label" in ln and "term" not in ln)
+    assert label_shuffle < partial  # the tree prints parents first: the limit feeds the shuffle
