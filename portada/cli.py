@@ -57,8 +57,10 @@ def main(argv: list[str] | None = None) -> None:
 
 def _run(spark, args: argparse.Namespace) -> None:
     if args.job == "backfill":
-        rebuild_headline_table(spark, spark.read.parquet(args.raw), spark.read.parquet(args.rules),
-                               args.table, report_path=args.report)
+        result = rebuild_headline_table(spark, spark.read.parquet(args.raw),
+                                        spark.read.parquet(args.rules), args.table,
+                                        report_path=args.report)
+        result.release()
     elif args.job == "classify":
         classify_headline_folder(spark, args.headlines, args.output)
     elif args.job == "collect":

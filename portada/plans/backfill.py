@@ -20,9 +20,15 @@ from portada.sources import headline_csv
 
 @dataclass
 class BackfillResult:
-    rows: DataFrame       # rows of the rebuilt table, with raw_key and article_pos
+    rows: DataFrame       # rows of the rebuilt table, with raw_key and article_pos (cached)
     rejected: DataFrame   # raw_key, periodico, fecha, status of pages that were not accepted
     touched: DataFrame    # periodico, year, month, day of every partition rewritten
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Drop the cached page versions and rows once the caller is done with the result."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def rebuild_headline_table(spark: SparkSession, raw_pages: DataFrame, site_rules: DataFrame,
@@ -50,4 +56,4 @@ def rebuild_headline_table(spark: SparkSession, raw_pages: DataFrame, site_rules
                                     dialect or headline_csv.BATCH_DIALECT)
     if report_path:
         rejected.write.mode("overwrite").parquet(report_path)
-    return BackfillResult(rows=rows, rejected=rejected, touched=touched)
+    return BackfillResult(rows=rows, rejected=rejected, touched=touched, cached=(status, rows))
