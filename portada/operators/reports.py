@@ -103,7 +103,7 @@ __all__ = [
     "category_distribution", "category_distribution_by_source", "category_trend_daily",
     "daily_headline_volume", "headline_first_seen", "shared_headlines_across_sources",
     "top_categories", "training_rows", "category_label_variants", "repeated_stories",
-    "duplicate_headline_rows", "canonical_label",
+    "duplicate_headline_rows", "canonical_label", "offsite_links_by_source", "url_host",
 ]
 
 
@@ -159,3 +159,29 @@ def duplicate_headline_rows(headlines: DataFrame) -> DataFrame:
             .groupBy("periodico", "year", "month", "day")
             .agg(F.sum("k").alias("n_duplicated_rows"),
                  F.sum(F.col("k") - 1).alias("n_extra_copies")))
+
+
+# Host part of an absolute URL: scheme, "://", then everything up to the first / ? or #.
+URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)"
+
+
+def url_host(url: F.Column) -> F.Column:
+    """Lower-cased host of an absolute URL ('' when the text is not one)."""
+    return F.lower(F.regexp_extract(url, URL_HOST, 1))
+
+
+def offsite_links_by_source(headlines: DataFrame, site_rules: DataFrame) -> DataFrame:
+    """Per newspaper with a site rule: rows, and rows whose link points to another host.
+
+    The newspaper's own host is that of its rule's base URL.  The rule table is one row per
+    newspaper and is joined by newspaper name after the per-host counts are reduced.
+    """
+    per_host = (headlines.groupBy("periodico", url_host(F.col("enlace")).alias("host"))
+                .agg(_count().alias("n")))
+    own = site_rules.select("periodico", url_host(F.col("base_url")).alias("own_host"))
+    joined = per_host.join(own, on="periodico", how="inner")
+    offsite = (F.col("host") != "") & (F.col("host") != F.col("own_host"))
+    return (joined.groupBy("periodico")
+            .agg(F.sum("n").alias("n_rows"),
+                 F.sum(F.when(offsite, F.col("n")).otherwise(0)).alias("n_offsite"))
+            .withColumn("offsite_share", F.col("n_offsite") / F.col("n_rows")))

@@ -160,6 +160,12 @@ def repeated_stories(spark: SparkSession, folder: str) -> DataFrame:
     return reports.repeated_stories(_headlines(spark, folder))
 
 
+def offsite_links_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per newspaper, headline links pointing to a host other than its own site."""
+    return reports.offsite_links_by_source(_headlines(spark, folder),
+                                           tables.load(spark, folder, "site_rules"))
+
+
 def duplicate_headline_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Partitions holding exact duplicate rows, with the number of extra copies."""
     return reports.duplicate_headline_rows(_headlines(spark, folder))
@@ -587,3 +593,20 @@ TERM_DOCUMENT_FREQUENCY_SQL = f"""{_ROW_TERMS},
 term_rows AS (SELECT term, count(DISTINCT rid) AS n_rows, count(*) AS n_occurrences
               FROM occurrences GROUP BY term)
 SELECT t.term, t.n_rows, t.n_occurrences, b.bucket FROM term_rows t JOIN buckets b USING (term)"""
+
+OFFSITE_LINKS_BY_SOURCE_SQL = """
+WITH own AS (
+  SELECT periodico,
+         lower(regexp_extract(base_url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1)) AS own_host
+  FROM site_rules
+),
+rows AS (
+  SELECT h.periodico,
+         lower(regexp_extract(h.enlace, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1)) AS host,
+         o.own_host
+  FROM headlines h JOIN own o USING (periodico)
+)
+SELECT periodico, count(*) AS n_rows,
+       count(*) FILTER (WHERE host <> '' AND host <> own_host) AS n_offsite,
+       (count(*) FILTER (WHERE host <> '' AND host <> own_host)) / count(*) AS offsite_share
+FROM rows GROUP BY periodico"""
