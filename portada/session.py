@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     # Pages are large rows: keep Arrow batches to the Python parser small (Spark also caps a
     # batch at spark.sql.execution.arrow.maxBytesPerBatch, 64 MB by default).
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Stream merges checkpoint small tables every micro-batch; remove those files once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming deduplication keeps every download id seen; keep that state in RocksDB.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
