@@ -25,7 +25,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="portada")
     jobs = parser.add_subparsers(dest="job", required=True)
     backfill = jobs.add_parser("backfill", help="rebuild the headline table from raw pages")
-    backfill.add_argument("--raw", required=True, help="raw page uploads (Parquet)")
+    raw_source = backfill.add_mutually_exclusive_group(required=True)
+    raw_source.add_argument("--raw", help="raw page uploads (Parquet)")
+    raw_source.add_argument("--raw-folder",
+                            help="folder holding headlines/raw/ page objects, one file per key")
     backfill.add_argument("--rules", required=True, help="site rules (Parquet)")
     backfill.add_argument("--table", required=True, help="headline CSV table folder")
     backfill.add_argument("--report", help="folder for the rejected-page report")
@@ -57,8 +60,9 @@ def main(argv: list[str] | None = None) -> None:
 
 def _run(spark, args: argparse.Namespace) -> None:
     if args.job == "backfill":
-        result = rebuild_headline_table(spark, spark.read.parquet(args.raw),
-                                        spark.read.parquet(args.rules), args.table,
+        raw = (spark.read.parquet(args.raw) if args.raw
+               else raw_store.scan_raw_pages(spark, args.raw_folder))
+        result = rebuild_headline_table(spark, raw, spark.read.parquet(args.rules), args.table,
                                         report_path=args.report)
         result.release()
     elif args.job == "classify":

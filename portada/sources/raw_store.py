@@ -9,16 +9,15 @@ Two layouts are supported:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from portada.schemas import RAW_SNAPSHOTS
+from portada.schemas import RAW_PAGES, RAW_SNAPSHOTS
 from portada.sources.paths import hadoop_fs
 
 RAW_FOLDER = "headlines/raw"
-RAW_OBJECTS = StructType([StructField("raw_key", StringType()),
-                          StructField("content", BinaryType())])
 
 
 def write_raw_pages(snapshots: DataFrame, path: str) -> None:
@@ -41,25 +40,29 @@ def read_raw_pages(spark: SparkSession, path: str) -> DataFrame:
 def scan_raw_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page object under ``{root}/headlines/raw/``, sub-folders included, read whole.
 
-    ``raw_key`` is the path relative to ``root``.  Files of any suffix are read; zero-length
-    objects, which the binary file source skips, are added from the listing with empty content.
-    A missing folder gives no rows.
+    Returns the raw page table schema (``raw_key, modification_time, length, content``), so a
+    folder of page objects feeds the extraction jobs directly.  ``raw_key`` is the path relative
+    to ``root``.  Files of any suffix are read; zero-length objects, which the binary file
+    source skips, are added from the listing with empty content.  A missing folder gives no
+    rows.
     """
     folder = f"{root.rstrip('/')}/{RAW_FOLDER}"
     fs, hpath = hadoop_fs(spark, folder)
     if not fs.exists(hpath):
-        return spark.createDataFrame([], RAW_OBJECTS)
+        return spark.createDataFrame([], RAW_PAGES)
     prefix = fs.makeQualified(hadoop_fs(spark, root)[1]).toString().rstrip("/") + "/"
     objects = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .load(folder)
                .select(F.substring(F.col("path"), len(prefix) + 1, 1 << 30).alias("raw_key"),
-                       "content"))
-    empty_keys = []
+                       F.col("modificationTime").alias("modification_time"),
+                       "length", "content"))
+    empty_files = []
     files = fs.listFiles(hpath, True)
     while files.hasNext():
         status = files.next()
         if status.getLen() == 0:
-            empty_keys.append((status.getPath().toString()[len(prefix):], bytearray()))
-    if empty_keys:
-        objects = objects.unionByName(spark.createDataFrame(empty_keys, RAW_OBJECTS))
+            stamp = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+            empty_files.append((status.getPath().toString()[len(prefix):], stamp, 0, bytearray()))
+    if empty_files:
+        objects = objects.unionByName(spark.createDataFrame(empty_files, RAW_PAGES))
     return objects

@@ -97,7 +97,11 @@ def test_scan_raw_pages_includes_empty_files(spark, scratch):
     with open(f"{root}/headlines/raw/a-2025-01-01.html", "wb") as f:
         f.write(b"\xef\xbb\xbf<p>x</p>")
     open(f"{root}/headlines/raw/sub/b-2025-01-01.html.bak", "wb").close()
-    got = sorted((r.raw_key, bytes(r.content)) for r in raw_store.scan_raw_pages(spark, root).collect())
+    scanned = raw_store.scan_raw_pages(spark, root)
+    assert scanned.columns == ["raw_key", "modification_time", "length", "content"]
+    got = sorted((r.raw_key, bytes(r.content)) for r in scanned.collect())
+    assert all(r.modification_time is not None and r.length == len(r.content)
+               for r in scanned.collect())
     assert got == [("headlines/raw/a-2025-01-01.html", b"\xef\xbb\xbf<p>x</p>"),
                    ("headlines/raw/sub/b-2025-01-01.html.bak", b"")]
     assert raw_store.scan_raw_pages(spark, f"{scratch}/missing").count() == 0
@@ -126,3 +130,21 @@ def test_classification_job_over_a_stored_csv_table(spark, data_root, scratch):
     for folder in ("predicciones.csv", "predicciones_prob.csv", "predicciones_parquet"):
         assert spark.read.option("header", True).format(
             "parquet" if folder.endswith("parquet") else "csv").load(f"{scratch}/out/{folder}").count() == n
+
+
+def test_page_object_folder_feeds_extraction(spark, scratch):
+    from portada.operators.extract import extract_headlines
+    from portada.schemas import SITE_RULES
+
+    root = f"{scratch}/store"
+    os.makedirs(f"{root}/headlines/raw")
+    pages = {"diario-2025-01-05.html": '<article><span class="category">Deportes</span>'
+                                       '<a href="/gol">Gol</a></article>',
+             "diario-2025-01-06.html.bak": '<article><a href="/x">old</a></article>'}
+    for name, html in pages.items():
+        with open(f"{root}/headlines/raw/{name}", "w", encoding="utf-8") as f:
+            f.write(html)
+    rules = spark.createDataFrame([("diario", "span.category", "https://d.example")], SITE_RULES)
+    rows = extract_headlines(raw_store.scan_raw_pages(spark, root), rules).collect()
+    assert [(r.categoria, r.titular, r.enlace, r.day) for r in rows] == [
+        ("Deportes", "Gol", "https://d.example/gol", "05")]
