@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--rules", required=True, help="site rules (Parquet)")
     stream.add_argument("--out", required=True, help="folder for table, counts and state")
     stream.add_argument("--continuous", action="store_true", help="keep running")
+    stream.add_argument("--max-files", type=int, help="at most this many new files per batch")
     return parser
 
 
@@ -72,7 +73,9 @@ def _run(spark, args: argparse.Namespace) -> None:
         raw_store.write_raw_pages(fetch.collect_front_pages(log), args.raw_store)
     elif args.job == "stream":
         query = headlines_stream.start_headline_stream(
-            headlines_stream.raw_page_stream(spark, args.source), spark.read.parquet(args.rules),
+            headlines_stream.raw_page_stream(spark, args.source,
+                                             max_files_per_trigger=args.max_files),
+            spark.read.parquet(args.rules),
             f"{args.out}/table", f"{args.out}/counts", f"{args.out}/rejects",
             f"{args.out}/checkpoint", available_now=not args.continuous)
         query.awaitTermination()

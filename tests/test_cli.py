@@ -18,4 +18,7 @@ def test_backfill_takes_one_raw_source():
 
 def test_stream_defaults_to_catching_up_once():
     args = _parser().parse_args(["stream", "--source", "in", "--rules", "r", "--out", "o"])
-    assert args.continuous is False
+    assert args.continuous is False and args.max_files is None
+    args = _parser().parse_args(["stream", "--source", "in", "--rules", "r", "--out", "o",
+                                 "--max-files", "50", "--continuous"])
+    assert args.continuous and args.max_files == 50
