@@ -62,8 +62,8 @@ def download_front_pages(spark: SparkSession, sources: DataFrame, log_path: str,
                          timeout: float = 10.0) -> DataFrame:
     """One download run: fetch every source once, log the replies, store the day's snapshots.
 
-    The replies are appended to the download log at ``log_path`` first, so the downloads happen
-    exactly once (a lazy plan would fetch again on every action); the snapshots are then built
+    The replies are written to the download log at ``log_path`` first, so the downloads happen
+    once per run (a lazy plan would fetch again on every action); the snapshots are then built
     from this run's logged replies and replace the same-day snapshot of each source that
     succeeded.  Failed sources store nothing and keep their earlier snapshot.  Returns this run's
     log rows.
@@ -77,7 +77,9 @@ def download_front_pages(spark: SparkSession, sources: DataFrame, log_path: str,
         F.xxhash64(run_id, F.col("periodico"), F.col("url")).alias("fetch_id"),
         "periodico", "url", F.lit(stamp).cast("timestamp").alias("fetched_at"),
         "status", "html", "error", run_id.alias("run_id"))
-    log.write.mode("append").partitionBy("run_id").parquet(log_path)
+    # Each run owns its run_id partition of the log, so redoing a run replaces its own rows.
+    (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(log_path))
     logged = (spark.read.parquet(log_path).where(F.col("run_id") == run_id)
               .select("fetch_id", "periodico", "url", "fetched_at", "status", "html", "error"))
     raw_store.write_raw_pages(fetch.collect_front_pages(logged), raw_path)

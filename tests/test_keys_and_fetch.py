@@ -81,3 +81,7 @@ def test_download_run_logs_once_and_stores_successes(spark, scratch):
     stored = [(r.periodico, str(r.fecha), r.raw_key)
               for r in raw_store.read_raw_pages(spark, f"{scratch}/raw").collect()]
     assert stored == [("a", "2025-03-01", "headlines/raw/a-2025-03-01.html")]
+    # Redoing the same run replaces its log rows instead of adding copies.
+    download_front_pages(spark, sources, f"{scratch}/log", f"{scratch}/raw", fetched_at=run,
+                         transport=counting)
+    assert spark.read.parquet(f"{scratch}/log").count() == 3
