@@ -1,14 +1,19 @@
 """The operations of this subpackage over the stored tables, with production settings.
 
-Each function takes a session and the folder that holds the tables, and returns one row per input
-row of the named table.
+Each function takes a session and the folder that holds the tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from portada.llm import bpe
+from portada.llm import bpe, language_model, quality_rules
+from portada.llm.licences import scan_licences
+from portada.llm.main_text import extract_main_text
+from portada.llm.mixing import mix_sources
+from portada.llm.perspectives import perspectives
+from portada.llm.repeated_spans import remove_repeats
 from portada.llm.similar_texts import similar_texts
 from portada.llm.similar_vectors import similar_vectors
 from portada.tables import load
@@ -30,3 +35,48 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings of one label with a cosine of 0.98 or more: links, component, which one stays."""
     found = similar_vectors(load(spark, folder, "embeddings"))
     return found.select(found["id"].alias("vec_id"), "n_links", "component_id", "kept")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored page, without menus, adverts and other surroundings."""
+    found = extract_main_text(load(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.drop("html")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when strings of 400 bytes that occur more than once are removed."""
+    found = remove_repeats(load(spark, folder, "documents").select("doc_id", "text"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training example for each of its speakers."""
+    return perspectives(load(spark, folder, "conversations"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under a model of four fifths of them.
+
+    ``held_out`` marks the documents that the model has not seen.
+    """
+    docs = load(spark, folder, "documents").select("doc_id", "text")
+    model = language_model.fit(docs.where(~language_model.held_out(F.col("doc_id"))))
+    found = language_model.score_texts(docs, model)
+    return found.withColumn("held_out", language_model.held_out(F.col("doc_id")))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents repeated or dropped so that small sources count for more, in random order."""
+    return mix_sources(load(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document and whether fixed and learned quality rules keep it."""
+    docs = load(spark, folder, "documents").select("doc_id", "text")
+    rules = quality_rules.fit_rules(docs, load(spark, folder, "labels"))
+    return quality_rules.judge(docs, rules).drop("text")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences every document names, where, and how surely."""
+    return scan_licences(load(spark, folder, "documents").select("doc_id", "text")).drop("text")
