@@ -124,6 +124,8 @@ class Model:
     pair_discounts: tuple[float, ...] = (0.0, 0.5, 1.0, 1.5)
     word_discounts: tuple[float, ...] = (0.0, 0.5, 1.0, 1.5)
     word_rest: float = 1.0
+    #: Shards that hold any pair.
+    stored_pairs: frozenset[int] = frozenset()
 
     @property
     def n_words(self) -> int:
@@ -171,7 +173,7 @@ class Reader:
         order = np.lexsort((keys, shards))
         edges = np.searchsorted(shards[order], np.arange(self.model.pair_shards + 1))
         for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-            if b > a:
+            if b > a and shard in self.model.stored_pairs:
                 counts[order[a:b]] = self._find(f"pairs-{shard}", keys[order[a:b]], np.float32)[1]
         return counts
 
@@ -279,7 +281,8 @@ def fit(texts: DataFrame, text_col: str = "text") -> Model:
         rows = [(k, pack(table[:, x:y].ravel())) for k, (x, y) in enumerate(zip(edges, edges[1:]))
                 if y > x]
         return pa.table({"shard": [k for k, _ in rows], "keys": [b for _, b in rows],
-                         "counts": [pack(few * (i == 0)) for i in range(len(rows))]})
+                         "counts": [pack(np.r_[few * (i == 0), number])
+                                    for i in range(len(rows))]})
 
     def store_statistics(part: pa.Table) -> pa.Table:
         number = part.column("shard")[0].as_py()
@@ -288,14 +291,15 @@ def fit(texts: DataFrame, text_col: str = "text") -> Model:
             ids, *values = unpack(blob.as_py(), np.int64).reshape(6, -1)
             table[:, ids - number * RANGE] += values
         put_file(f"{words.path}/statistics-{number}", table.astype(np.float32))
-        few = sum(unpack(c.as_py(), np.int64) for c in part.column("counts"))
+        *few, shards = np.array([unpack(c.as_py(), np.int64) for c in part.column("counts")]).T
         follows = np.bincount(np.minimum(table[4], 5).astype(int), minlength=6)[1:]
-        return pa.table({"pairs": [int(table[4].sum())], "few": [few.tolist()],
-                         "follows": [follows.tolist()]})
+        return pa.table({"pairs": [int(table[4].sum())], "follows": [follows.tolist()],
+                         "few": [[int(f.sum()) for f in few]], "shards": [shards.tolist()]})
 
     parts = (texts.mapInArrow(count_pairs, _BLOB).groupBy("shard").applyInArrow(store_pairs, _BLOB)
              .groupBy("shard").applyInArrow(store_statistics,
-                                            "pairs long, few array<long>, follows array<long>")
+                                            "pairs long, follows array<long>, few array<long>, "
+                                            "shards array<long>")
              .collect())
     if not parts:
         return words
@@ -305,7 +309,8 @@ def fit(texts: DataFrame, text_col: str = "text") -> Model:
     taken = discounts(*follows[:4])
     rest = taken[1] * follows[0] + taken[2] * follows[1] + taken[3] * follows[2:].sum()
     return Model(words.path, words.bits, words.pair_shards, words.word_ends, words.n_tokens,
-                 n_pairs, discounts(*few), taken, float(rest / n_pairs))
+                 n_pairs, discounts(*few), taken, float(rest / n_pairs),
+                 frozenset(k for r in parts for k in r["shards"]))
 
 
 _SCORES = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]

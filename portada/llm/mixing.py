@@ -71,12 +71,12 @@ def mix_sources(docs: DataFrame, targets: dict[str, float] | None = None, seed:
     (repetition_rates(docs, targets, source_col, text_col).where("rate > 0")
      .select("_source", poisson_steps(F.col("rate")).alias("_steps")).write.parquet(path))
     rates = docs.sparkSession.read.parquet(path)
-    point = _uniform(F.col(id_col), F.length(text_col), F.lit(seed))
+    point = _uniform(F.col(id_col), F.octet_length(text_col), F.lit(seed))
     copies = F.size(F.filter("_steps", lambda p: p <= F.col("_point")))
     drawn = (docs.join(rates, docs[source_col].eqNullSafe(rates["_source"]))
              .withColumn("_point", point).withColumn("_copies", copies).where("_copies > 0")
              .drop("_point", "_steps", "_source")
              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
-    order = F.xxhash64(F.col(id_col), F.col("copy"), F.length(text_col), F.lit(seed + 1))
+    order = F.xxhash64(F.col(id_col), F.col("copy"), F.octet_length(text_col), F.lit(seed + 1))
     return (drawn.withColumn("_copies", order).repartition("_copies")
             .sortWithinPartitions("_copies").drop("_copies"))
