@@ -160,6 +160,10 @@ def remove_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     runs = texts.select("row", "text").mapInArrow(_stretches, "row long, first long, n long, core long, whole long")
     cores = runs.groupBy("core").agg(F.count("*").alias("_n"), F.min("whole").alias("_least"),
                                      F.max("whole").alias("_most")).where("_n > 1")
+    # Joined as a stored table, so that Spark can split a core that very many stretches share.
+    path = fresh_work_dir(spark, "cores")
+    cores.write.parquet(path)
+    cores = spark.read.parquet(path)
     path = fresh_work_dir(spark, "stretches")
     (runs.join(cores, "core").withColumn("same", F.col("_least") == F.col("_most"))
      .drop("_n", "_least", "_most").write.parquet(path))
