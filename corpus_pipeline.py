@@ -21,7 +21,10 @@ from portada.tables import load
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fixed or learned quality rules reject."""
     rules = fit_rules(docs, load(spark, sf_dir, "labels"))
-    return judge(docs, rules).where("kept").select(docs.columns)
+    # A filter that reads a row number stays above the statistics; pushed below them, it would
+    # repeat their expressions for every use.
+    judged = judge(docs, rules).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("kept AND _row >= 0").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
