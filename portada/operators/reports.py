@@ -76,15 +76,15 @@ def shared_headlines_across_sources(headlines: DataFrame) -> DataFrame:
     return groups.where(F.col("n_sources") >= 2).select("date", "titular", "n_sources", "sources")
 
 
-def approx_distinct_links_per_source(headlines: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per newspaper: exact rows and a HyperLogLog++ estimate of distinct links.
+def approx_distinct_links_per_source(headlines: DataFrame, log2_size: int = 13) -> DataFrame:
+    """Per newspaper: exact rows and an estimate of distinct links from a sketch of a few KB.
 
-    A relative standard deviation of 2% keeps every estimate within 10% (five standard errors)
-    with a 4 KB sketch per newspaper; small counts are exact in the sketch's sparse form.
+    The sketch lists its first values, so small counts are all but exact; the standard error of
+    large ones is about 1%.
     """
     return headlines.groupBy("periodico").agg(
         _count().alias("n_rows"),
-        F.approx_count_distinct("enlace", rsd).alias("approx_links"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("enlace", log2_size)).alias("approx_links"))
 
 
 def approx_headline_length_quantiles(headlines: DataFrame, accuracy: int = 10_000) -> DataFrame:

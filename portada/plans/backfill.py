@@ -51,7 +51,8 @@ def rebuild_headline_table(spark: SparkSession, raw_pages: DataFrame, site_rules
     touched = (accepted.select("periodico", year.alias("year"), month.alias("month"),
                                day.alias("day"))
                .distinct())
-    table_rows = rows.select("categoria", "titular", "enlace", "periodico", "year", "month", "day")
+    table_rows = rows.select("categoria", "titular", "enlace", "periodico", "year", "month", "day",
+                             "article_pos")
     headline_csv.replace_partitions(spark, table_rows, touched, table_path,
                                     dialect or headline_csv.BATCH_DIALECT)
     if report_path:

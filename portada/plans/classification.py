@@ -279,8 +279,7 @@ def run_classification(spark: SparkSession, headlines: DataFrame, output_base: s
     sinks.write_probabilities_csv(predictions, output_base)
     sinks.write_predictions_parquet(predictions, output_base)
     log.info("scored %d rows", predictions.count())
-    for row in (predictions.groupBy("prediction").count().orderBy("prediction")
-                .limit(1000).toLocalIterator()):
+    for row in predictions.groupBy("prediction").count().orderBy("prediction").toLocalIterator():
         log.info("prediction %s: %d rows", row["prediction"], row["count"])
     return Fitted(rows=fitted.rows, model=fitted.model, predictions=predictions)
 

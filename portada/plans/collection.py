@@ -89,7 +89,9 @@ def download_front_pages(spark: SparkSession, sources: DataFrame, log_path: str,
 def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Download the front page of every listed source once (10 s timeout, no retry)."""
     sources = tables.load(spark, folder, "news_sources")
-    return fetch.fetch_pages(sources, timeout=10.0, partitions=8).withColumn(
+    # At most about 50 downloads, each of up to 10 s, follow one another in a task.
+    tasks = max(spark.sparkContext.defaultParallelism, sources.count() // 50)
+    return fetch.fetch_pages(sources, timeout=10.0, partitions=tasks).withColumn(
         "html_chars", F.char_length("html"))
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portada import tables
+from portada.operators import fetch
 from portada.operators.extract import HEADLINE_COLUMNS
 from portada.plans.backfill import rebuild_headline_table
 from portada.schemas import PARTITION_FIELDS
 from portada.session import fresh_work_dir
-from portada.sources import catalog, headline_csv
+from portada.sources import catalog, headline_csv, raw_store
 
 
 def extract_headlines_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +29,25 @@ def extract_headlines_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return result.rows.select(*HEADLINE_COLUMNS)
 
 
+def headlines_from_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily run, from the download log to the catalogued headline table.
+
+    Stores one snapshot per source and day, failed downloads, and rejected pages; extracts the
+    snapshots' headlines, and registers their table.  Returns the rows that the table holds.
+    """
+    out = fresh_work_dir(spark, "headlines-from-downloads")
+    log = tables.load(spark, folder, "fetch_responses")
+    raw_store.write_raw_pages(fetch.collect_front_pages(log), f"{out}/snapshots")
+    fetch.failed_attempts(log).write.parquet(f"{out}/failed")
+    pages = raw_store.snapshot_pages(raw_store.read_raw_pages(spark, f"{out}/snapshots"))
+    result = rebuild_headline_table(spark, pages, tables.load(spark, folder, "site_rules"),
+                                    f"{out}/headlines/final", report_path=f"{out}/rejected")
+    if not result.rows.isEmpty():
+        catalog.register_headlines_table(spark, f"headlines_{uuid.uuid4().hex[:12]}",
+                                         f"{out}/headlines/final")
+    return result.rows.select(*HEADLINE_COLUMNS)
+
+
 def _round_trip(spark: SparkSession, folder: str, name: str, write) -> DataFrame:
     out = f"{fresh_work_dir(spark, name)}/headlines/final"
     write(tables.load(spark, folder, "headlines"), out)

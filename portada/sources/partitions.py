@@ -2,7 +2,8 @@
 
 Spark's dynamic partition overwrite replaces only partitions that receive rows.  A partition
 that must become empty is overwritten on its own path with a header-only (or schema-only) file.
-Those writes are tiny, independent jobs, so they are submitted concurrently from a bounded pool.
+Those writes are tiny, independent jobs, so they are submitted concurrently from a bounded pool;
+partitions that were never stored need none.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from portada.sources.paths import path_exists
 
 # Concurrent single-task jobs used to empty partitions.
 EMPTY_WRITE_PARALLELISM = 16
@@ -22,20 +25,25 @@ def untouched_by(touched: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Da
             .join(rows.select(*keys).distinct(), on=list(keys), how="left_anti"))
 
 
-def partition_dir(root: str, keys: Sequence[str], values: Sequence[str]) -> str:
-    """Folder of the partition with ``values`` for ``keys`` under ``root``."""
-    return root.rstrip("/") + "".join(f"/{k}={v}" for k, v in zip(keys, values))
+def partition_dir(spark: SparkSession, root: str, keys: Sequence[str],
+                  values: Sequence[str]) -> str:
+    """Folder of the partition with ``values`` for ``keys`` under ``root``, escaped as Spark does."""
+    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return "/".join([root.rstrip("/"), *(utils.getPartitionPathString(k, v)
+                                         for k, v in zip(keys, values))])
 
 
 def empty_partitions(root: str, keys: Sequence[str], partitions: DataFrame,
                      write_nothing: Callable[[str], None],
                      parallelism: int = EMPTY_WRITE_PARALLELISM) -> int:
-    """Overwrite every partition listed in ``partitions`` with ``write_nothing(path)``.
+    """Overwrite every stored partition listed in ``partitions`` with ``write_nothing(path)``.
 
     Only the partition keys come to the driver (one small row per emptied partition).
     """
-    targets = [partition_dir(root, keys, [row[k] for k in keys])
+    spark = partitions.sparkSession
+    targets = [partition_dir(spark, root, keys, [row[k] for k in keys])
                for row in partitions.select(*keys).collect()]
+    targets = [path for path in targets if path_exists(spark, path)]
     if targets:
         with ThreadPoolExecutor(max_workers=min(parallelism, len(targets))) as pool:
             list(pool.map(write_nothing, targets))

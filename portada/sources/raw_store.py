@@ -37,6 +37,14 @@ def read_raw_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SNAPSHOTS).parquet(path)
 
 
+def snapshot_pages(snapshots: DataFrame) -> DataFrame:
+    """Stored snapshots as raw pages, the form that extraction and the stream read."""
+    html = F.coalesce(F.col("html"), F.lit(""))
+    return snapshots.select(
+        "raw_key", F.col("fetched_at").alias("modification_time"),
+        F.octet_length(html).cast("long").alias("length"), F.encode(html, "UTF-8").alias("content"))
+
+
 def scan_raw_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page object under ``{root}/headlines/raw/``, sub-folders included, read whole.
 

@@ -24,7 +24,7 @@ START = dt.date(2024, 12, 27)
 def _article(doc_id: int, text: str, lang: str) -> tuple[str, str, str, dict | None]:
     source = "eltiempo" if doc_id % 2 == 0 else "publimetro"
     day = START + dt.timedelta(days=(doc_id // 2) % 10)
-    headline = re.sub(r"\s+", " ", text[:80]).strip()
+    headline = re.sub(r"\s+", " ", text).strip()
     href = f"https://example.org/n/{doc_id}" if doc_id % 3 == 0 else f"/n/{doc_id}"
     inner = "<img>" if doc_id % 17 == 0 else html.escape(headline)
     if doc_id % 11 == 0:
