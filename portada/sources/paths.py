@@ -1,7 +1,8 @@
-"""File system checks through Spark's Hadoop configuration (works for any supported store)."""
+"""File systems: Spark's own through its Hadoop configuration, and Arrow's inside tasks."""
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -16,3 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists."""
     fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def store_of(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for ``path`` and the path within it, for files that tasks open."""
+    if "://" in path:
+        store, path = fs.FileSystem.from_uri(path)
+    else:
+        store, path = fs.LocalFileSystem(), path.removeprefix("file:")
+    return store, path.rstrip("/")

@@ -9,15 +9,22 @@ Two layouts are supported:
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from portada.schemas import RAW_PAGES, RAW_SNAPSHOTS
-from portada.sources.paths import hadoop_fs
+from portada.sources.paths import store_of
 
 RAW_FOLDER = "headlines/raw"
+READ_BYTES = 16 << 20
+_LISTED = pa.schema([("raw_key", pa.string()), ("modification_time", pa.timestamp("us", "UTC")),
+                     ("length", pa.int64())])
+_READ = _LISTED.append(pa.field("content", pa.binary()))
 
 
 def write_raw_pages(snapshots: DataFrame, path: str) -> None:
@@ -45,32 +52,46 @@ def snapshot_pages(snapshots: DataFrame) -> DataFrame:
         F.octet_length(html).cast("long").alias("length"), F.encode(html, "UTF-8").alias("content"))
 
 
+def _list_objects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Files under the page folder of each root, sub-folders included."""
+    for root in (r for batch in batches for r in batch.column("root").to_pylist()):
+        store, base = store_of(root)
+        found = store.get_file_info(
+            fs.FileSelector(f"{base}/{RAW_FOLDER}", allow_not_found=True, recursive=True))
+        files = [f for f in found if f.type == fs.FileType.File]
+        for start in range(0, len(files), 10_000):
+            part = files[start:start + 10_000]
+            yield pa.record_batch([[f.path[len(base) + 1:] for f in part], [f.mtime for f in part],
+                                   [f.size for f in part]], schema=_LISTED)
+
+
+def _read_objects(root: str):
+    """A task that adds the bytes of listed files, a bounded number of bytes at a time."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = store_of(root)
+        rows, held = [], 0
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            with store.open_input_stream(f"{base}/{row['raw_key']}") as file:
+                row["content"] = file.read()
+            rows.append(row)
+            held += len(row["content"])
+            if held >= READ_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema=_READ)
+                rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=_READ)
+    return read
+
+
 def scan_raw_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page object under ``{root}/headlines/raw/``, sub-folders included, read whole.
 
     Returns the raw page table schema (``raw_key, modification_time, length, content``), so a
     folder of page objects feeds the extraction jobs directly.  ``raw_key`` is the path relative
-    to ``root``.  Files of any suffix are read; zero-length objects, which the binary file
-    source skips, are added from the listing with empty content.  A missing folder gives no
-    rows.
+    to ``root``.  Files of any name are read, also empty ones and those that Spark's own sources
+    hide (``_x``, ``.x``).  One task lists names; the files are then read by all.  A missing folder
+    gives no rows.
     """
-    folder = f"{root.rstrip('/')}/{RAW_FOLDER}"
-    fs, hpath = hadoop_fs(spark, folder)
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], RAW_PAGES)
-    prefix = fs.makeQualified(hadoop_fs(spark, root)[1]).toString().rstrip("/") + "/"
-    objects = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(folder)
-               .select(F.substring(F.col("path"), len(prefix) + 1, 1 << 30).alias("raw_key"),
-                       F.col("modificationTime").alias("modification_time"),
-                       "length", "content"))
-    empty_files = []
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        status = files.next()
-        if status.getLen() == 0:
-            stamp = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
-            empty_files.append((status.getPath().toString()[len(prefix):], stamp, 0, bytearray()))
-    if empty_files:
-        objects = objects.unionByName(spark.createDataFrame(empty_files, RAW_PAGES))
-    return objects
+    listed = (spark.range(1, numPartitions=1).select(F.lit(root).alias("root"))
+              .mapInArrow(_list_objects, StructType(RAW_PAGES.fields[:3])))
+    return listed.repartition("raw_key").mapInArrow(_read_objects(root), RAW_PAGES)

@@ -91,18 +91,23 @@ def test_raw_snapshots_replace_same_day_only(spark, scratch):
                    ("a", "2025-01-02", "headlines/raw/a-2025-01-02.html", 'x "q"\n')]
 
 
-def test_scan_raw_pages_includes_empty_files(spark, scratch):
+def test_scan_raw_pages_includes_empty_and_hidden_files(spark, scratch):
     root = f"{scratch}/store"
     os.makedirs(f"{root}/headlines/raw/sub")
     with open(f"{root}/headlines/raw/a-2025-01-01.html", "wb") as f:
         f.write(b"\xef\xbb\xbf<p>x</p>")
     open(f"{root}/headlines/raw/sub/b-2025-01-01.html.bak", "wb").close()
+    for name in ("_hidden.html", ".hidden 100%.html"):
+        with open(f"{root}/headlines/raw/{name}", "wb") as f:
+            f.write(b"h")
     scanned = raw_store.scan_raw_pages(spark, root)
     assert scanned.columns == ["raw_key", "modification_time", "length", "content"]
     got = sorted((r.raw_key, bytes(r.content)) for r in scanned.collect())
     assert all(r.modification_time is not None and r.length == len(r.content)
                for r in scanned.collect())
-    assert got == [("headlines/raw/a-2025-01-01.html", b"\xef\xbb\xbf<p>x</p>"),
+    assert got == [("headlines/raw/.hidden 100%.html", b"h"),
+                   ("headlines/raw/_hidden.html", b"h"),
+                   ("headlines/raw/a-2025-01-01.html", b"\xef\xbb\xbf<p>x</p>"),
                    ("headlines/raw/sub/b-2025-01-01.html.bak", b"")]
     assert raw_store.scan_raw_pages(spark, f"{scratch}/missing").count() == 0
 
