@@ -2,7 +2,7 @@
 
 The whole job is a chain of narrow steps around one Python stage (the HTML scan):
 
-    raw pages -> key filters -> current version -> strict UTF-8 -> site rule (broadcast join)
+    raw pages -> key filters -> current version -> strict UTF-8 -> site rule (joined by key)
               -> article scan -> drop linkless -> default category -> absolute link
               -> partition columns
 
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from portada.functions.keys import partition_columns
 from portada.functions.text import absolute_link, default_category
 from portada.operators.html_articles import explode_articles
-from portada.operators.joins import BROADCAST_MAX_ROWS
 from portada.operators.pages import (
-    accepted_pages, dispatch_site_rule, latest_page_per_partition,
+    accepted_pages, latest_page_per_partition, pages_with_rules,
 )
 
 HEADLINE_COLUMNS = ["periodico", "year", "month", "day", "raw_key", "article_pos",
@@ -55,31 +54,18 @@ def headline_rows(articles: DataFrame) -> DataFrame:
     )
 
 
-def extract_from_pages(pages: DataFrame, site_rules: DataFrame,
-                       max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Headline rows of accepted pages (``raw_key, periodico, fecha, html``)."""
-    ruled = dispatch_site_rule(pages, site_rules, max_broadcast_rows)
-    return headline_rows(articles_with_rules(ruled))
-
-
-def extract_headlines(raw_pages: DataFrame, site_rules: DataFrame,
-                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def extract_headlines(raw_pages: DataFrame, site_rules: DataFrame) -> DataFrame:
     """Headline rows from the current version of every accepted raw page.
 
-    Duplicate articles are kept; ``(raw_key, article_pos)`` identifies a row.  Rule tables
-    above ``max_broadcast_rows`` rows are joined by key instead of broadcast.
+    Duplicate articles are kept; ``(raw_key, article_pos)`` identifies a row.
     """
-    pages = accepted_pages(raw_pages, site_rules, max_broadcast_rows)
-    return extract_from_pages(pages, site_rules, max_broadcast_rows)
+    return headline_rows(articles_with_rules(pages_with_rules(raw_pages, site_rules)))
 
 
-def backfill_pages(raw_pages: DataFrame, site_rules: DataFrame | None = None) -> DataFrame:
-    """Accepted pages that own their ``(periodico, fecha)`` partition after a full rewrite.
-
-    With ``site_rules``, only winners whose source has a rule, carrying that rule.
-    """
-    pages = accepted_pages(raw_pages, site_rules)
-    return latest_page_per_partition(pages, site_rules)
+def backfill_pages(raw_pages: DataFrame, site_rules: DataFrame) -> DataFrame:
+    """Accepted pages that own their ``(periodico, fecha)`` partition after a full rewrite and
+    whose source has a rule, carrying that rule."""
+    return latest_page_per_partition(accepted_pages(raw_pages), site_rules)
 
 
 def extract_headlines_backfill(raw_pages: DataFrame, site_rules: DataFrame) -> DataFrame:

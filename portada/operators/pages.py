@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from portada.functions.keys import HTML_SUFFIX, parse_raw_key
 from portada.functions.text import decode_page
-from portada.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
 
 STATUS_OK = "ok"
 STATUS_BAD_UTF8 = "bad_utf8"
@@ -70,13 +69,15 @@ def decoded_pages(raw_pages: DataFrame) -> DataFrame:
 
 
 def html_page_status(raw_pages: DataFrame) -> DataFrame:
-    """``raw_key, periodico, fecha, status, html`` for the current version of each ``.html`` key.
+    """``raw_key, periodico, fecha, status, html, rejected`` for each current ``.html`` key.
 
     ``status`` is ``bad_utf8`` when the bytes are not valid UTF-8 (checked first), else
     ``bad_date`` when the key names no real date, else ``ok``.  ``fecha`` is null unless ok.
+    ``rejected`` holds the stored bytes of pages that are not ok, for a quarantine.
     """
     keys = raw_pages.where(is_html_key(F.col("raw_key")))
-    pages = with_parsed_key(decoded_pages(keys))
+    pages = with_parsed_key(current_versions(keys, "content")
+                            .withColumn("html", decode_page(F.col("content"))))
     status = (F.when(F.col("html").isNull(), F.lit(STATUS_BAD_UTF8))
               .when(F.col("fecha").isNull(), F.lit(STATUS_BAD_DATE))
               .otherwise(F.lit(STATUS_OK)))
@@ -84,69 +85,43 @@ def html_page_status(raw_pages: DataFrame) -> DataFrame:
         "raw_key", "periodico",
         F.when(status == STATUS_OK, F.col("fecha")).alias("fecha"),
         status.alias("status"), "html",
+        F.when(status != STATUS_OK, F.col("content")).alias("rejected"),
     )
 
 
-def split_bad_pages(raw_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(accepted, rejected)`` pages; rejected ones carry their reason in ``status``."""
-    pages = html_page_status(raw_pages)
-    return (pages.where(F.col("status") == STATUS_OK),
-            pages.where(F.col("status") != STATUS_OK).drop("html"))
-
-
-def accepted_pages(raw_pages: DataFrame, site_rules: DataFrame | None = None,
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def accepted_pages(raw_pages: DataFrame) -> DataFrame:
     """``raw_key, periodico, fecha, html`` of the pages extraction may read.
 
     A page is accepted when its key ends in ``.html``, names a real date, and its current
-    version is valid UTF-8.  The key tests (and, with ``site_rules``, the rule test) run before
-    the current version is chosen.
+    version is valid UTF-8.  The key tests run before the current version is chosen; the result is
+    partitioned by ``raw_key``.
     """
+    _, fecha = parse_raw_key(F.col("raw_key"))
+    keys = raw_pages.where(is_html_key(F.col("raw_key")) & fecha.isNotNull())
     # ``periodico`` is never null for a parsed key; stating it keeps every use of these pages the
     # same plan, so a job that reads them twice shares one scan and one shuffle.
-    return (current_accepted_pages(raw_pages, site_rules, max_broadcast_rows)
+    return (with_parsed_key(decoded_pages(keys)).select("raw_key", "periodico", "fecha", "html")
             .where(F.col("html").isNotNull() & F.col("periodico").isNotNull()))
 
 
-def dispatch_site_rule(pages: DataFrame, site_rules: DataFrame,
-                       max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Attach each page's ``category_rule`` and ``base_url`` by exact source name.
+def dispatch_site_rule(keys: DataFrame, site_rules: DataFrame) -> DataFrame:
+    """Attach ``category_rule`` and ``base_url`` to page keys by exact source name.
 
-    Pages of sources without a rule drop out (inner join).  A rule table of proven small size
-    is broadcast.  Beyond that bound the rules are joined to the page *keys* (no page text) and
-    brought to the pages on ``raw_key``, the column the pages are already partitioned by, so page
-    text is never shuffled by newspaper (where one busy source would make one huge task).
+    Pages of sources without a rule drop out.  ``keys`` should carry no page text: the join is left
+    to Spark, which may shuffle it by newspaper when the rules are too large to broadcast.
     """
-    rules = site_rules.select("periodico", "category_rule", "base_url")
-    if fits_broadcast(rules, max_broadcast_rows):
-        return pages.join(F.broadcast(rules), on="periodico", how="inner")
-    key_rules = (pages.select("raw_key", "periodico")
-                 .join(rules, on="periodico", how="inner")
-                 .drop("periodico"))
-    return pages.join(key_rules, on="raw_key", how="inner")
+    return keys.join(site_rules.select("periodico", "category_rule", "base_url"), on="periodico")
 
 
-def current_accepted_pages(raw_pages: DataFrame, site_rules: DataFrame | None = None,
-                           max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``raw_key, periodico, fecha, html`` with ``html`` null for invalid UTF-8.
+def pages_with_rules(raw_pages: DataFrame, site_rules: DataFrame) -> DataFrame:
+    """Accepted pages with their source's rule.
 
-    Current versions of ``.html`` keys naming a real date, hash-partitioned by ``raw_key``.
-    With ``site_rules``, keys of sources without a rule are dropped before the shuffle.
+    Rules are matched to the distinct keys and brought to the pages on ``raw_key``, by which the
+    current versions are already partitioned, so page text moves once however many rules there are.
     """
-    periodico, fecha = parse_raw_key(F.col("raw_key"))
-    keys = raw_pages.where(is_html_key(F.col("raw_key")) & fecha.isNotNull())
-    if site_rules is not None:
-        ruled = site_rules.select(F.col("periodico").alias("_ruled"))
-        if fits_broadcast(ruled, max_broadcast_rows):
-            keys = (keys.withColumn("_ruled", periodico)
-                    .join(F.broadcast(ruled), on="_ruled", how="left_semi").drop("_ruled"))
-        else:
-            # Decide on distinct keys, then keep uploads by key: no page text moves by newspaper.
-            ruled_keys = (keys.select("raw_key").distinct()
-                          .withColumn("_ruled", periodico)
-                          .join(ruled, on="_ruled", how="left_semi").select("raw_key"))
-            keys = keys.join(ruled_keys, on="raw_key", how="left_semi")
-    return with_parsed_key(decoded_pages(keys)).select("raw_key", "periodico", "fecha", "html")
+    keys = with_parsed_key(filter_html_keys(raw_pages)).select("raw_key", "periodico")
+    return accepted_pages(raw_pages).join(
+        dispatch_site_rule(keys, site_rules).drop("periodico"), on="raw_key")
 
 
 def partition_winners(pages: DataFrame) -> DataFrame:

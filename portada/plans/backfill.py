@@ -21,7 +21,7 @@ from portada.sources import headline_csv
 @dataclass
 class BackfillResult:
     rows: DataFrame       # rows of the rebuilt table, with raw_key and article_pos (cached)
-    rejected: DataFrame   # raw_key, periodico, fecha, status of pages that were not accepted
+    rejected: DataFrame   # raw_key, periodico, fecha, status and bytes of pages not accepted
     touched: DataFrame    # periodico, year, month, day of every partition rewritten
     cached: tuple[DataFrame, ...] = ()
 
@@ -38,7 +38,7 @@ def rebuild_headline_table(spark: SparkSession, raw_pages: DataFrame, site_rules
 
     The current page versions are computed once (one scan, one shuffle) and kept with
     ``persist``; validation, the partition winners and extraction all read them.  Rejected
-    pages (invalid UTF-8 or no valid date) are written to ``report_path`` with their reason.
+    pages (invalid UTF-8 or no valid date) are written to ``report_path`` with their reason and bytes.
     """
     status = pages.html_page_status(raw_pages).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = (status.where(F.col("status") == pages.STATUS_OK)

@@ -16,6 +16,7 @@ from portada.functions.text import absolute_link as absolute_link_of
 from portada.functions.text import default_category as default_category_of
 from portada.operators import extract, pages
 from portada.operators.html_articles import explode_articles as explode
+from portada.session import fresh_work_dir
 
 ELEMENT_RULE = "span.category"
 ATTRIBUTE_RULE = "@data-taxonomy"
@@ -71,8 +72,16 @@ def decode_page(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_bad_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation status of every current ``.html`` page: ``ok``, ``bad_utf8`` or ``bad_date``."""
-    return pages.html_page_status(_raw(spark, folder)).drop("html")
+    """Validation status of every current ``.html`` page: ``ok``, ``bad_utf8`` or ``bad_date``.
+
+    The result is stored by status.  The folders of rejected pages are their quarantine: there each
+    row also keeps the page's bytes, in ``rejected``.
+    """
+    out = f"{fresh_work_dir(spark, 'page-check')}/pages"
+    checked = pages.html_page_status(_raw(spark, folder)).drop("html")
+    checked.write.partitionBy("status").parquet(out)
+    return (spark.read.schema(checked.schema).parquet(out)
+            .select("raw_key", "periodico", "fecha", "status"))
 
 
 def late_snapshot_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,8 +137,8 @@ def list_item_links(spark: SparkSession, folder: str) -> DataFrame:
 # -- rules ---------------------------------------------------------------------------------------
 
 def _ruled_articles(spark: SparkSession, folder: str) -> DataFrame:
-    accepted = pages.accepted_pages(_raw(spark, folder))
-    return extract.articles_with_rules(pages.dispatch_site_rule(accepted, _rules(spark, folder)))
+    return extract.articles_with_rules(
+        pages.pages_with_rules(_raw(spark, folder), _rules(spark, folder)))
 
 
 def dispatch_site_rule(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,8 +181,7 @@ def front_page_category_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def extraction_quality_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Per newspaper: pages, articles, kept rows, uncategorised, empty headlines, absolute links."""
-    accepted = pages.accepted_pages(_raw(spark, folder))
-    ruled = pages.dispatch_site_rule(accepted, _rules(spark, folder))
+    ruled = pages.pages_with_rules(_raw(spark, folder), _rules(spark, folder))
     page_counts = ruled.groupBy("periodico").agg(F.count(F.lit(1)).alias("n_pages"))
     kept = F.col("href").isNotNull()
     article_counts = extract.articles_with_rules(ruled).groupBy("periodico").agg(

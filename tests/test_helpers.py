@@ -1,10 +1,9 @@
-"""Session folders, bounded broadcasts and the approximate reports' error bounds."""
+"""Session folders and the approximate reports' error bounds."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from portada.operators.joins import fits_broadcast, join_small
 from portada.plans import classification
 from portada.session import checkpoint_root, fresh_work_dir
 
@@ -16,15 +15,6 @@ def test_work_dirs_live_under_the_checkpoint_root(spark):
     assert spark.sparkContext.getCheckpointDir()
 
 
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(5).withColumnRenamed("id", "k")
-    big = spark.range(100).withColumnRenamed("id", "k")
-    assert fits_broadcast(small, 5) and not fits_broadcast(small, 4)
-    joined = join_small(big, small, on="k", how="inner", max_rows=5)
-    assert joined.count() == 5
-    assert join_small(big, small, on="k", how="inner", max_rows=1).count() == 5
-
-
 def test_approximate_reports_are_within_bounds(spark, data_root):
     folder = str(data_root / "sf0.01")
     headlines = spark.read.parquet(f"{folder}/headlines.parquet")

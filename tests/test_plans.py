@@ -55,21 +55,26 @@ def _exchanges(spark, df) -> list[tuple[str, str]]:
     return found
 
 
-def test_large_rule_tables_are_joined_by_key(spark, data_root):
-    """Forcing the no-broadcast path gives the same rows, and page text moves only by key."""
+def test_rules_never_move_page_text_by_newspaper(spark, data_root):
+    """Without any broadcast the rows are the same, and page text moves once, by key, after each
+    task has chosen its latest version."""
     raw, rules = _inputs(spark, data_root)
-    small = sorted(tuple(r) for r in extract_headlines(raw, rules).collect())
-    large_df = extract_headlines(raw, rules, max_broadcast_rows=0)
-    assert sorted(tuple(r) for r in large_df.collect()) == small
+    expected = sorted(tuple(r) for r in extract_headlines(raw, rules).collect())
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        exchanges = _exchanges(spark, extract_headlines(raw, rules, max_broadcast_rows=0))
+        df = extract_headlines(raw, rules)
+        exchanges = _exchanges(spark, df)
+        plan = _plan(df)
+        rows = sorted(tuple(r) for r in df.collect())
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    with_text = [args for inputs, args in exchanges if "content" in inputs or "html" in inputs]
-    assert with_text and all("hashpartitioning(raw_key" in args for args in with_text)
+    assert rows == expected
+    with_text = [args for inputs, args in exchanges
+                 if any(c in inputs for c in ("content", "html", "valueWithExtremum"))]
+    assert len(with_text) == 1 and "hashpartitioning(raw_key" in with_text[0]
+    assert "partial_max_by" in plan
 
 
 def test_top_terms_limit_each_label_before_the_shuffle(spark, data_root):
