@@ -26,7 +26,7 @@ from portada.session import fresh_work_dir
 
 SHARD_BYTES = 16 << 20
 FLUSH_TOKENS = 3_000_000
-RANGE = 1 << 20
+RANGE = 1 << 17
 END = np.uint64(0x5D1F3C0B9A7E2468)
 _BLOB = "shard long, keys binary, counts binary"
 
@@ -280,21 +280,25 @@ def fit(texts: DataFrame, text_col: str = "text") -> Model:
         few = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
         rows = [(k, pack(table[:, x:y].ravel())) for k, (x, y) in enumerate(zip(edges, edges[1:]))
                 if y > x]
+        # Facts about the whole shard go with its first row.
         return pa.table({"shard": [k for k, _ in rows], "keys": [b for _, b in rows],
-                         "counts": [pack(np.r_[few * (i == 0), number])
+                         "counts": [b"" if i else pack(np.r_[few, number])
                                     for i in range(len(rows))]})
 
-    def store_statistics(part: pa.Table) -> pa.Table:
-        number = part.column("shard")[0].as_py()
-        table = np.zeros((5, RANGE))
-        for blob in part.column("keys"):
-            ids, *values = unpack(blob.as_py(), np.int64).reshape(6, -1)
-            table[:, ids - number * RANGE] += values
+    def store_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, facts = np.zeros((5, RANGE)), []
+        for batch in batches:
+            number = batch.column("shard")[0].as_py()
+            for blob in batch.column("keys"):
+                ids, *values = unpack(blob.as_py(), np.int64).reshape(6, -1)
+                table[:, ids - number * RANGE] += values
+            facts += [unpack(c.as_py(), np.int64) for c in batch.column("counts") if len(c.as_py())]
         put_file(f"{words.path}/statistics-{number}", table.astype(np.float32))
-        *few, shards = np.array([unpack(c.as_py(), np.int64) for c in part.column("counts")]).T
+        *few, shards = np.array(facts, np.int64).reshape(-1, 5).T
         follows = np.bincount(np.minimum(table[4], 5).astype(int), minlength=6)[1:]
-        return pa.table({"pairs": [int(table[4].sum())], "follows": [follows.tolist()],
-                         "few": [[int(f.sum()) for f in few]], "shards": [shards.tolist()]})
+        yield pa.RecordBatch.from_pydict({
+            "pairs": [int(table[4].sum())], "follows": [follows.tolist()],
+            "few": [[int(f.sum()) for f in few]], "shards": [shards.tolist()]})
 
     parts = (texts.mapInArrow(count_pairs, _BLOB).groupBy("shard").applyInArrow(store_pairs, _BLOB)
              .groupBy("shard").applyInArrow(store_statistics,
