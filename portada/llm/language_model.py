@@ -29,6 +29,8 @@ FLUSH_TOKENS = 3_000_000
 RANGE = 1 << 17
 END = np.uint64(0x5D1F3C0B9A7E2468)
 _BLOB = "shard long, keys binary, counts binary"
+_TOTALS = pa.schema([("pairs", pa.int64()), *((name, pa.list_(pa.int64()))
+                                              for name in ("follows", "few", "shards"))])
 
 
 def _uri(path: str) -> str:
@@ -296,9 +298,8 @@ def fit(texts: DataFrame, text_col: str = "text") -> Model:
         put_file(f"{words.path}/statistics-{number}", table.astype(np.float32))
         *few, shards = np.array(facts, np.int64).reshape(-1, 5).T
         follows = np.bincount(np.minimum(table[4], 5).astype(int), minlength=6)[1:]
-        yield pa.RecordBatch.from_pydict({
-            "pairs": [int(table[4].sum())], "follows": [follows.tolist()],
-            "few": [[int(f.sum()) for f in few]], "shards": [shards.tolist()]})
+        yield pa.record_batch([[int(table[4].sum())], [follows.tolist()],
+                               [[int(f.sum()) for f in few]], [shards.tolist()]], schema=_TOTALS)
 
     parts = (texts.mapInArrow(count_pairs, _BLOB).groupBy("shard").applyInArrow(store_pairs, _BLOB)
              .groupBy("shard").applyInArrow(store_statistics,
