@@ -71,8 +71,8 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A text of any length is read in pieces that overlap by one string.
             for piece in range(0, max(len(data), 1), PIECE):
                 part = data[piece:piece + PIECE + LENGTH - 1]
-                ends = np.repeat(bounds[1:], np.diff(bounds))[piece:piece + len(part)] - piece
-                found = stretches(part, ends)
+                inside = np.clip(bounds - piece, 0, len(part))
+                found = stretches(part, np.repeat(inside[1:], np.diff(inside)))
                 text = np.searchsorted(bounds, found["first"] + piece, "right") - 1
                 found["first"] = found["first"] + piece - bounds[text]
                 yield pa.RecordBatch.from_pydict({"row": rows[row + text], **found})

@@ -3,7 +3,9 @@
 from collections import Counter
 
 import numpy as np
+from pyspark import cloudpickle
 
+from portada.llm import repeated_spans
 from portada.llm.repeated_spans import LENGTH, remove_repeats
 from portada.llm.suffixes import order_suffixes
 
@@ -58,3 +60,24 @@ def test_equals_counting(spark):
     docs.unpersist()
     assert [found[i] for i in range(len(texts))] == by_counting(texts)
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_texts_of_several_pieces(spark, monkeypatch):
+    random = np.random.default_rng(2)
+
+    def prose(n):
+        return "".join(random.choice(list("abcdeé "), n))
+
+    passage = prose(1300)
+    texts = [prose(5000), prose(700) + passage + prose(900) + passage[200:] + prose(10),
+             prose(350) + passage[:600], passage, "z" * 2500, prose(1000), prose(1001), "short"]
+    monkeypatch.setattr(repeated_spans, "PIECE", 1000)
+    # Workers get the module as it is here, with its small pieces.
+    cloudpickle.register_pickle_by_value(repeated_spans)
+    try:
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+        found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))
+                 for r in remove_repeats(docs).collect()}
+    finally:
+        cloudpickle.unregister_pickle_by_value(repeated_spans)
+    assert [found[i] for i in range(len(texts))] == by_counting(texts)
