@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 2000
 MARKUP = 8.0
+NAMED = 5.0
 OUTSIDE = 5.0
 NEIGHBOURS = 1.0
 SIBLINGS = 0.5
+#: A block of so many characters without links is taken for running text.
+PROSE = 80
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
@@ -58,6 +61,8 @@ _ASIDE_NAMES = set(
     "comment comments disqus respond replies social share sharing related recommended "
     "widget pagination pager toolbar copyright disclaimer complementary contentinfo search"
     .split())
+#: Names of a state, such as has-sidebar or comments-open, say what is near, not what is inside.
+_STATE = re.compile(r"(?:has|with|no|without|is|not)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 
 
 @dataclass
@@ -67,13 +72,55 @@ class Block:
     text: str
     linked: int
     path: tuple[int, ...]
-    hint: float
+    #: For each element around it that says anything: its kind and its names of things aside.
+    marks: tuple[tuple[str, frozenset[str]], ...]
+    hint: float = 0.0
+
+
+def aside_names(attributes: str) -> frozenset[str]:
+    """The classes, ids and roles that have a word for something beside the main text."""
+    names = {n for m in _NAMES.findall(attributes) for n in "".join(m).lower().split()}
+    return frozenset(n for n in names if not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", n))
+                     and not _STATE.fullmatch(n))
+
+
+def around_all(found: list[Block]) -> set[str]:
+    """Names that hold most of a page's text, its first running text included: those of wrappers."""
+    free = [b for b in found if all(kind != "aside" for kind, _ in b.marks)]
+    first = next((b for b in free if len(b.text) - b.linked >= PROSE), None)
+    if not first:
+        return set()
+    total = sum(len(b.text) - b.linked for b in free)
+    return {name for name in frozenset().union(*(names for _, names in first.marks))
+            if 2 * sum(len(b.text) - b.linked for b in free
+                       if any(name in names for _, names in b.marks)) > total}
+
+
+def hint(marks: tuple[tuple[str, frozenset[str]], ...], wrappers: set[str]) -> float:
+    """What markup says: 1 for content, -1 for an element aside, a smaller cost for a mere name.
+
+    An article outweighs the names around it and its own, unless it has one and lies in another
+    article or named element, as comments do.
+    """
+    content = named = around = False
+    for kind, names in marks:
+        own = not names <= wrappers
+        if kind == "aside":
+            return -1.0
+        if kind == "content" and not (own and (content or named)):
+            content, named = True, False
+        else:
+            named |= own
+            around |= kind == "around"
+    if named:
+        return -NAMED / MARKUP
+    return 1.0 if content else -float(around)
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of a page in page order, with what the markup around them says."""
     found: list[Block] = []
-    stack: list[tuple[str, int, str]] = []
+    stack: list[tuple[str, int, tuple[str, frozenset[str]]]] = []
     parts: list[str] = []
     linked = seen = links = unseen = 0
 
@@ -81,11 +128,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split()) if parts else ""
         if text:
-            kinds = [k for _, _, k in stack if k]
-            inner = max((i for i, k in enumerate(kinds) if k == "content"), default=-1)
-            aside = "aside" in kinds or "around" in kinds[inner + 1:] and inner < 0
             found.append(Block(text, linked, tuple(n for t, n, _ in stack if t not in _INLINE),
-                               -1.0 if aside else float(inner >= 0)))
+                               tuple(mark for _, _, mark in stack if any(mark))))
         parts.clear()
         linked = 0
 
@@ -137,11 +181,8 @@ def blocks(page: str) -> list[Block]:
         seen += 1
         kind = "content" if tag in _CONTENT else "aside" if tag in _ASIDE else \
             "around" if tag in _AROUND else ""
-        if rest and "=" in rest and tag not in ("html", "body"):
-            names = {w for m in _NAMES.findall(rest) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-            if names & _ASIDE_NAMES:
-                kind = "aside"
-        stack.append((tag, seen, kind))
+        named = rest and "=" in rest and tag not in ("html", "body")
+        stack.append((tag, seen, (kind, aside_names(rest) if named else frozenset())))
         links += tag == "a"
         unseen += tag in _UNSEEN
         if tag in _RAW:
@@ -149,6 +190,9 @@ def blocks(page: str) -> list[Block]:
             at = end.end() if end else len(page)
             pop(len(stack) - 1)
     close()
+    wrappers = around_all(found)
+    for block in found:
+        block.hint = hint(block.marks, wrappers)
     return found
 
 

@@ -31,6 +31,26 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_main_text_in_named_wrappers(spark):
+    # Made-up pages.
+    prose = ["The council met on Monday, after weeks of delay, to settle the budget for the year.",
+             "Members agreed on new buses, a longer library day, and repairs to the old bridge."]
+    body = "".join(f"<p>{p}</p>" for p in prose)
+    comments = ('<div id="comments"><ol class="comment-list"><li class="comment">'
+                '<article class="comment-body"><p>Nice article, really.</p></article></li></ol></div>')
+    pages = [f'<div class="content has-sidebar">{body}<div class="sidebar">More news</div></div>',
+             f'<article class="post comments-open">{body}{comments}</article>',
+             f'<div class="page-widget"><article>{body}</article></div>{comments}',
+             f'<article class="share-story">{body}</article>{comments}',
+             f'<article><div class="search-body">{body}</div>{comments}</article>',
+             '<div class="elementor-widget elementor-widget-theme-post-content">'
+             f'{body}</div><div class="newsletter">Subscribe</div>']
+    plain = f"<nav><a href=/>Home</a></nav><article>{body}</article><footer>About us</footer>"
+    rows = [(i, f"<body>{p}</body>") for i, p in enumerate(pages + [plain] * 20)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, html string")).collect()
+    assert [r["text"] for r in found[:len(pages)]] == ["\n".join(prose)] * len(pages)
+
+
 def test_minimum_cut_is_least():
     random = np.random.default_rng(0)
     for _ in range(60):
