@@ -142,6 +142,25 @@ def test_perspectives(spark):
     assert perspectives(turns.limit(0)).count() == 0
 
 
+def test_long_dialogues(spark):
+    # Made-up chat turns: many in one dialogue, some without a number or with the same one.
+    rows = [(c, None if i % 9 == 0 else i // 2, "ann" if i else "bob", f"wörd {i * 7 % 50}")
+            for c in (1, None) for i in range(2400)] + [(2, 5000, "eve", "Hi"), (2, 1, "bob", "Ho")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    whole = {(r["conv_id"], r["speaker"]): r for r in perspectives(turns).collect()}
+    assert len(whole) == perspectives(turns).count() == 6
+    assert whole[1, "bob"]["n_turns"] == 2400 and whole[2, "eve"]["n_turns"] == 2
+    parts = {}
+    for r in sorted(perspectives(turns, segment_bytes=9000).collect(), key=lambda r: r["segment"]):
+        assert len(r["text"]) < 10_000
+        parts.setdefault((r["conv_id"], r["speaker"]), []).append(r)
+    assert set(parts) == set(whole) and len(parts[1, "bob"]) == len(parts[1, "ann"]) > 9
+    for key, row in whole.items():
+        assert "".join(r["text"] for r in parts[key]) == row["text"]
+        assert ([r["text"][m["start"]:m["end"]] for r in parts[key] for m in r["mask"]]
+                == [row["text"][m["start"]:m["end"]] for m in row["mask"]])
+
+
 def test_pipeline(spark, tmp_path):
     random = np.random.default_rng(0)
     words = [f"word{i}" for i in range(900)]
