@@ -24,6 +24,9 @@ SHARED = 4
 BLOCK = 1024
 #: Pivots grow with the square root of the entries, so lists do too; they are sent to every task.
 MOST_PIVOTS = 16_384
+#: The largest cosine of two pivots.  Among pivots that lie closer together, the nearest ones are
+#: decided by the small differences of near-equal vectors, which then would share too few.
+APART = 0.8
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -35,6 +38,15 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def spread(vectors: np.ndarray) -> np.ndarray:
+    """The vectors without those that lie close to an earlier one that stays."""
+    free = np.ones(len(vectors), bool)
+    for i in range(len(vectors)):
+        if free[i]:
+            free[i + 1:] &= vectors[i + 1:] @ vectors[i] <= APART
+    return vectors[free]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """For each vector the numbers of its nearest pivots, nearest first."""
     near = vectors @ pivots.T
@@ -104,7 +116,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         wanted = min(MOST_PIVOTS, 64 + int(count**0.5))
         chosen = (entries.where(F.size("vector") == size).orderBy(F.xxhash64("vector"), "row")
                   .select("vector").limit(wanted).toArrow().column("vector"))
-        pivots[size] = unit_rows(chosen.combine_chunks())
+        pivots[size] = spread(unit_rows(chosen.combine_chunks()))
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

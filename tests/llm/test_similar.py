@@ -79,3 +79,17 @@ def test_vectors(spark):
         assert [found[i]["component_id"] for i in range(len(rows))] == roots
     assert all(r["kept"] == (r["id"] == r["component_id"]) for r in found.values())
     assert similar_vectors(frame.limit(0)).count() == 0
+
+
+def test_large_group_of_different_vectors(spark):
+    random = np.random.default_rng(3)
+    for size in (1500, 6000):
+        vectors = random.normal(size=(size, 64))
+        vectors[::3] = random.normal(size=64) + random.normal(size=(size // 3, 64)) * 0.14
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        wanted = (vectors @ vectors.T >= 0.98).sum(1) - 1
+        frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                                      "vec_id long, embedding array<double>, label int")
+        found = {r["id"]: r["n_links"] for r in similar_vectors(frame).collect()}
+        assert all(found[i] <= n for i, n in enumerate(wanted))
+        assert sum(found.values()) >= 0.999 * wanted.sum() > size
