@@ -1,6 +1,7 @@
-"""An interpolated modified Kneser-Ney model of word pairs, counted in Spark.
+"""An interpolated modified Kneser-Ney model of word triples or pairs, counted in Spark.
 
-Words are known by 64-bit hashes and numbered in hash order; pairs by two such numbers.  Tasks count
+Words are known by 64-bit hashes and numbered in hash order; pairs by two such numbers, triples by
+a hash of a pair and a number.  Under triples, a pair counts once for each word found before it.  Tasks count
 what they read and send sorted arrays, dealt into shards by hash, so that no word, however common,
 fills one task.  Each shard is merged and stored as sorted arrays in the shared work folder; workers
 map these files into memory to score texts.  The model grows with the corpus.
@@ -11,7 +12,7 @@ from __future__ import annotations
 import shutil
 import tempfile
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from uuid import uuid4
 
@@ -49,6 +50,22 @@ def put_file(path: str, *arrays: np.ndarray) -> None:
     store.move(part, path)
 
 
+def put_rows(path: str, keys: np.ndarray, *rows: np.ndarray) -> None:
+    """Store sorted keys with their counts, the total first.  Most occur once; those need no counts,
+    as their total and their number of single followers are 1 and the others 0."""
+    more = rows[0] > 1
+    put_file(path, np.array([more.sum()], np.uint64), keys[more], keys[~more],
+             *(row[more].astype(np.float32) for row in rows))
+
+
+def stored_rows(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys that occur more than once, keys that occur once, and the counts of the former."""
+    more = int(data[:8].view(np.uint64)[0])
+    end = len(data) - 4 * width * more
+    keys = data[8:end].view(np.uint64)
+    return keys[:more], keys[more:], data[end:].view(np.float32).reshape(width, more)
+
+
 def map_file(path: str) -> np.ndarray:
     """The bytes of a stored file, mapped into memory; files of a remote store are copied first."""
     store, path = fs.FileSystem.from_uri(_uri(path))
@@ -128,6 +145,10 @@ class Model:
     word_rest: float = 1.0
     #: Shards that hold any pair.
     stored_pairs: frozenset[int] = frozenset()
+    order: int = 2
+    triple_discounts: tuple[float, ...] = (0.0, 0.5, 1.0, 1.5)
+    #: Shards that hold any triple.
+    stored_triples: frozenset[int] = frozenset()
 
     @property
     def n_words(self) -> int:
@@ -176,9 +197,37 @@ class Reader:
         edges = np.searchsorted(shards[order], np.arange(self.model.pair_shards + 1))
         for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
             if b > a and shard in self.model.stored_pairs:
-                counts[order[a:b]] = self._find(f"pairs-{shard}", keys[order[a:b]], np.float32)[1]
+                counts[order[a:b]] = self._rows(f"pairs-{shard}", keys[order[a:b]], 1)[0]
         return counts
 
+    def triples(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """For each pair and next word: how often the triple occurs, and how often the pair comes
+        first in any, with how many words once, twice and more often."""
+        found = np.zeros((5, len(words)))
+        shards = _pair_shards(contexts, self.model.pair_shards)
+        order = np.argsort(shards, kind="stable")
+        edges = np.searchsorted(shards[order], np.arange(self.model.pair_shards + 1))
+        for shard in sorted(self.model.stored_triples):
+            own = order[edges[shard]:edges[shard + 1]]
+            if len(own):
+                keys, back = np.unique(_triple(contexts[own], words[own]), return_inverse=True)
+                found[0, own] = self._rows(f"triples-{shard}", keys, 1)[0, back]
+                keys, back = np.unique(contexts[own], return_inverse=True)
+                found[1:, own] = self._rows(f"contexts-{shard}", keys, 4)[:, back]
+        return found
+
+    def _rows(self, name: str, keys: np.ndarray, width: int) -> np.ndarray:
+        """What ``put_rows`` stored for sorted keys, zeros where they are absent."""
+        found = np.zeros((width, len(keys)))
+        more, once, table = stored_rows(self._file(name), width)
+        if len(more):
+            at = np.minimum(np.searchsorted(more, keys), len(more) - 1)
+            found[:] = np.where(more[at] == keys, table[:, at], 0)
+        if len(once):
+            at = np.minimum(np.searchsorted(once, keys), len(once) - 1)
+            found[:2, once[at] == keys] = 1
+        return found
+
     def statistics(self, ids: np.ndarray) -> np.ndarray:
         """For sorted word numbers: how often they come first in a pair, with how many words once,
         twice and more often, and how many words they follow."""
@@ -192,7 +241,7 @@ class Reader:
         return found
 
     def score(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count and the log10 probability of each token, given the one before it."""
+        """The count and the log10 probability of each token, given those before it."""
         model = self.model
         hashes, at = np.unique(found, return_inverse=True)
         ids, counts = self.words(hashes)
@@ -206,7 +255,17 @@ class Reader:
         keys, back = np.unique(_pair(ids[before], ids[at]), return_inverse=True)
         pairs = self.pairs(keys)
         pairs = np.maximum(pairs - d[np.minimum(pairs, 3).astype(int)], 0)[back]
-        return counts[at], np.log10(pairs / np.maximum(first[before], 1) + rest[before] * word[at])
+        chance = pairs / np.maximum(first[before], 1) + rest[before] * word[at]
+        if model.order > 2:
+            end = ids[np.searchsorted(hashes, END)]
+            contexts = _contexts(ids[at], end)
+            count, total, once, twice, more = self.triples(contexts, ids[at])
+            d = np.array(model.triple_discounts)
+            rest = np.where(total > 0, (d[1] * once + d[2] * twice + d[3] * more)
+                            / np.maximum(total, 1), 1.0)
+            count = np.maximum(count - d[np.minimum(count, 3).astype(int)], 0)
+            chance = count / np.maximum(total, 1) + rest * chance
+        return counts[at], np.log10(chance)
 
 
 @lru_cache(maxsize=1)
@@ -219,6 +278,16 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
 
 
+def _contexts(ids: np.ndarray, end: int) -> np.ndarray:
+    """The pair before each token; before a text stand only ends."""
+    before = np.r_[end, ids[:-1]]
+    return _pair(np.where(before == end, end, np.r_[end, before[:-1]]), before)
+
+
+def _triple(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(mix(contexts) + words.astype(np.uint64))
+
+
 def _word_shards(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
@@ -235,8 +304,13 @@ def discounts(n1: float, n2: float, n3: float, n4: float) -> tuple[float, ...]:
     return (0.0, *(float(min(max(x, 0.1), k - 0.1)) for k, x in enumerate(steps, 1)))
 
 
-def fit(texts: DataFrame, text_col: str = "text") -> Model:
-    """Count a model over all ``texts`` and store it in the shared work folder."""
+def fit(texts: DataFrame, text_col: str = "text", order: int = 3) -> Model:
+    """Count a model over all ``texts`` and store it in the shared work folder.
+
+    ``order`` is the length of the longest runs of words that it counts, 2 or 3.
+    """
+    if order not in (2, 3):
+        raise ValueError("order must be 2 or 3")
     texts = texts.select(F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
@@ -270,9 +344,58 @@ def fit(texts: DataFrame, text_col: str = "text") -> Model:
             keys, counts = np.unique(_pair(np.r_[end, ids[at[:-1]]], ids[at]), return_counts=True)
             yield from _dealt(_pair_shards(keys, words.pair_shards), keys, counts)
 
+    def count_triples(batches):
+        for found in _gathered(batches):
+            hashes, at = np.unique(found, return_inverse=True)
+            ids = reader(words).words(hashes)[0]
+            end, ids = ids[np.searchsorted(hashes, END)], ids[at]
+            contexts = _contexts(ids, end)
+            _, at, counts = np.unique(_triple(contexts, ids), return_index=True, return_counts=True)
+            contexts, ids = contexts[at], ids[at]
+            shards = _pair_shards(contexts, words.pair_shards)
+            # In order of their pairs, triples compress better.
+            by_shard = np.lexsort((contexts, shards))
+            numbers, begins = np.unique(shards[by_shard], return_index=True)
+            for number, own in zip(numbers.tolist(), np.split(by_shard, begins[1:])):
+                yield pa.RecordBatch.from_pydict({
+                    "shard": [number],
+                    "keys": [pack(np.r_[contexts[own], ids[own].astype(np.uint64)])],
+                    "counts": [pack(counts[own].astype(np.int64))]})
+
+    def store_triples(shard: pa.Table) -> pa.Table:
+        number = shard.column("shard")[0].as_py()
+        contexts, last = np.concatenate([unpack(k.as_py()).reshape(2, -1)
+                                         for k in shard.column("keys")], 1)
+        counts = np.concatenate([unpack(c.as_py(), np.int64) for c in shard.column("counts")])
+        keys, at, back = np.unique(_triple(contexts, last), return_index=True, return_inverse=True)
+        counts = np.bincount(back, counts).astype(np.int64)
+        contexts, last = contexts[at], last[at]
+        put_rows(f"{words.path}/triples-{number}", keys, counts)
+        pairs, at = np.unique(contexts, return_inverse=True)
+        put_rows(f"{words.path}/contexts-{number}", pairs, *(
+            np.bincount(at, w, len(pairs)) for w in (counts, counts == 1, counts == 2, counts > 2)))
+        # Only ends stand before a text, so pairs that begin one keep their full counts.
+        middle = contexts & np.uint64(2**32 - 1)
+        begins = (middle == contexts >> np.uint64(32)) & (middle == np.uint64(end_id))
+        pairs, counts = _summed(_pair(middle, last), np.where(begins, counts, 1))
+        dealt = list(_dealt(_pair_shards(pairs, words.pair_shards), pairs, counts))
+        return pa.Table.from_batches(dealt)
+
+    def triple_facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch.column("id").to_pylist():
+                try:
+                    data = map_file(f"{words.path}/triples-{number}")
+                except FileNotFoundError:
+                    continue
+                _, once, counts = stored_rows(data, 1)
+                few = np.bincount(np.minimum(counts[0], 5).astype(int), minlength=6)[1:5]
+                few[0] += len(once)
+                yield pa.RecordBatch.from_pydict({"shard": [number], "few": [few.tolist()]})
+
     def store_pairs(shard: pa.Table) -> pa.Table:
         number, keys, counts = _merged(shard)
-        put_file(f"{words.path}/pairs-{number}", keys, counts.astype(np.float32))
+        put_rows(f"{words.path}/pairs-{number}", keys, counts)
         first, second = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(2**32 - 1))
         ids, at = np.unique(np.r_[first, second.astype(np.int64)], return_inverse=True)
         a, b = at[:len(first)], at[len(first):]
@@ -301,7 +424,11 @@ def fit(texts: DataFrame, text_col: str = "text") -> Model:
         yield pa.record_batch([[int(table[4].sum())], [follows.tolist()],
                                [[int(f.sum()) for f in few]], [shards.tolist()]], schema=_TOTALS)
 
-    parts = (texts.mapInArrow(count_pairs, _BLOB).groupBy("shard").applyInArrow(store_pairs, _BLOB)
+    end_id = int(Reader(words).words(np.array([END]))[0][0])
+    pairs = texts.mapInArrow(count_pairs if order == 2 else count_triples, _BLOB)
+    if order > 2:
+        pairs = pairs.groupBy("shard").applyInArrow(store_triples, _BLOB)
+    parts = (pairs.groupBy("shard").applyInArrow(store_pairs, _BLOB)
              .groupBy("shard").applyInArrow(store_statistics,
                                             "pairs long, follows array<long>, few array<long>, "
                                             "shards array<long>")
@@ -313,9 +440,15 @@ def fit(texts: DataFrame, text_col: str = "text") -> Model:
     follows = np.sum([r["follows"] for r in parts], 0)
     taken = discounts(*follows[:4])
     rest = taken[1] * follows[0] + taken[2] * follows[1] + taken[3] * follows[2:].sum()
-    return Model(words.path, words.bits, words.pair_shards, words.word_ends, words.n_tokens,
-                 n_pairs, discounts(*few), taken, float(rest / n_pairs),
-                 frozenset(k for r in parts for k in r["shards"]))
+    model = Model(words.path, words.bits, words.pair_shards, words.word_ends, words.n_tokens,
+                  n_pairs, discounts(*few), taken, float(rest / n_pairs),
+                  frozenset(k for r in parts for k in r["shards"]))
+    if order == 2:
+        return model
+    facts = (texts.sparkSession.range(words.pair_shards)
+             .mapInArrow(triple_facts, "shard long, few array<long>").collect())
+    return replace(model, order=3, stored_triples=frozenset(r["shard"] for r in facts),
+                   triple_discounts=discounts(*np.sum([r["few"] for r in facts], 0).tolist()))
 
 
 _SCORES = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]

@@ -21,7 +21,7 @@ def test_scores(spark):
         texts.append(" ".join(own).title())
     rows = [(i, t) for i, t in enumerate(texts)] + [(900, None), (901, ""), (902, "unheard of")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    model = lm.fit(docs.where("doc_id < 100"))
+    model = lm.fit(docs.where("doc_id < 100"), order=2)
     found = {r["doc_id"]: r for r in lm.score_texts(docs, model).collect()}
 
     def split(text):
@@ -61,6 +61,43 @@ def test_scores(spark):
     assert sum(chance("w3", w) for w in [*single, "unheard"]) == pytest.approx(1)
 
 
+def test_scores_of_triples(spark):
+    random = np.random.default_rng(1)
+    texts = [" ".join(f"w{x}" for x in random.integers(0, 6, int(random.integers(0, 30))))
+             for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = lm.fit(docs.where("doc_id < 60"))
+    runs, single = Counter(), Counter()
+    for text in texts[:60]:
+        own = [*text.split(), "\0"]
+        single.update(own)
+        runs.update(zip(["\0", "\0", *own], ["\0", *own], own))
+    pairs = Counter()
+    for (_, b, c), n in runs.items():
+        pairs[b, c] += n if b == "\0" else 1
+    follows = Counter(c for _, c in pairs)
+
+    def mixed(counts, key, d, low):
+        own = [n for k, n in counts.items() if k[:-1] == key[:-1]]
+        if not own:
+            return low
+        n = counts[key]
+        return (max(n - d[min(n, 3)], 0) + sum(d[min(k, 3)] for k in own) * low) / sum(own)
+
+    def chance(a, b, c):
+        u = model.word_discounts
+        low = (max(follows[c] - u[min(follows[c], 3)], 0) / len(pairs)
+               + model.word_rest / (len(single) + 1))
+        return mixed(runs, (a, b, c), model.triple_discounts,
+                     mixed(pairs, (b, c), model.pair_discounts, low))
+
+    for r in lm.score_texts(docs, model).collect():
+        own = [*texts[r["doc_id"]].split(), "\0"]
+        assert r["score"] == pytest.approx(sum(math.log10(chance(*run)) for run in zip(
+            ["\0", "\0", *own], ["\0", *own], own)), rel=1e-5)
+    assert sum(chance("w1", "w2", w) for w in [*single, "unheard"]) == pytest.approx(1)
+
+
 def test_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     found = lm.score_texts(docs, lm.fit(docs.limit(0))).collect()
