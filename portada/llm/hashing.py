@@ -78,13 +78,14 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, bounds: np.ndarray, outside: np.ndarray = WHITE
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words in consecutive texts, and how many words each text has.
 
-    A word is a run of bytes other than ASCII white space within one text.
+    A word is a run of bytes within one text that are not ``outside`` (ASCII white space).
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~WHITE[data]
+    inside[1:-1] = ~outside[data]
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     inner = bounds[1:-1]
@@ -95,23 +96,56 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.diff(np.searchsorted(starts, bounds))
 
 
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Consecutive texts written anew, each as its words with one space between.
+
+    ``starts`` and ``ends`` are some or all words of ``word_spans``, ``counts`` how many of them
+    each text has.  Returns the bytes and where the words start and end in them.
+    """
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts] += 1
+    edges[ends] -= 1
+    inside = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+    last = np.zeros(len(starts), bool)
+    last[np.cumsum(counts)[counts > 0] - 1] = True
+    inside[ends[~last]] = True
+    joined = data[inside]
+    new_ends = np.cumsum(ends - starts + ~last) - ~last
+    joined[new_ends[~last]] = 32
+    return joined, new_ends - (ends - starts), new_ends
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words in ascending order, taken from about ``SLICE_BYTES`` of the data at a time."""
+    hashes = np.zeros(len(starts), np.uint64)
+    done = 0
+    while done < len(starts):
+        first = starts[done]
+        upto = max(done + 1, int(np.searchsorted(ends, first + SLICE_BYTES, "right")))
+        part = SpanHashes(data[first:ends[upto - 1]])
+        hashes[done:upto] = part.of(starts[done:upto] - first, ends[done:upto] - first)
+        done = upto
+    return hashes
+
+
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of ``width`` words; a shorter text with
     any word has one shingle, all of its words."""
     starts, ends, counts = word_spans(data, bounds)
     words = SpanHashes(data).of(starts, ends)
     lasts = np.cumsum(counts)
-    runs = _runs(words, width)
+    runs = word_runs(words, width)
     sets = []
     for last, count in zip(lasts.tolist(), counts.tolist()):
         if count >= width:
             sets.append(np.unique(runs[last - count:last - width + 1]))
         else:
-            sets.append(_runs(words[last - count:last], max(count, 1))[:min(count, 1)])
+            sets.append(word_runs(words[last - count:last], max(count, 1))[:min(count, 1)])
     return sets
 
 
-def _runs(words: np.ndarray, width: int) -> np.ndarray:
+def word_runs(words: np.ndarray, width: int) -> np.ndarray:
     """Hashes of each ``width`` words in a row, from the hashes of the words."""
     runs = mix(words)
     for k in range(1, width):

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portada.llm import bpe, language_model, quality_rules
+from portada.llm.importance import importance_ranks
 from portada.llm.licences import scan_licences
 from portada.llm.main_text import extract_main_text
 from portada.llm.mixing import mix_sources
+from portada.llm.periodic_runs import periodic_runs
 from portada.llm.perspectives import perspectives
+from portada.llm.quality_net import fit_quality, score_quality
 from portada.llm.repeated_spans import remove_repeats
 from portada.llm.similar_texts import similar_texts
 from portada.llm.similar_vectors import similar_vectors
@@ -80,3 +83,40 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Which licences every document names, where, and how surely."""
     return scan_licences(load(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For every document its longest periodic run, and digests of all runs and of the text without
+    their repetitions.
+
+    Of equally long runs the first counts, then the one with the smaller period.
+    """
+    run = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("less"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]),
+                                                   F.lit("\n")))
+    return (periodic_runs(docs.select("doc_id", "text")).withColumn("run", run)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"),
+                    (-F.col("run.before")).alias("start"), F.col("run.length").alias("length"),
+                    (-F.col("run.less")).alias("period"),
+                    F.expr("1000 * run.length div -run.less").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def learned_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How probably every document is a good one, after labels of three quarters of them.
+
+    ``held_out`` marks the documents whose labels are not used.
+    """
+    docs = load(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    net = fit_quality(docs.where(~held_out), load(spark, folder, "labels"))
+    return score_quality(docs, net).select("doc_id", held_out.alias("held_out"), "score",
+                                           (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def likeliest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents drawn for their likeness to the benchmark texts, and all scores."""
+    found = importance_ranks(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+    return found.select(found["id"].alias("doc_id"), "n_features", "weight", "score", "rank")
