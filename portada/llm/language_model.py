@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney model of word triples or pairs, counted in Spark.
 
-Words are known by 64-bit hashes and numbered in hash order; pairs by two such numbers, triples by
-a hash of a pair and a number.  Under triples, a pair counts once for each word found before it.  Tasks count
+Words are known by 64-bit hashes and numbered in hash order; pairs and triples by hashes of their
+words' numbers.  Under triples, a pair counts once for each word found before it.  Tasks count
 what they read and send sorted arrays, dealt into shards by hash, so that no word, however common,
 fills one task.  Each shard is merged and stored as sorted arrays in the shared work folder; workers
 map these files into memory to score texts.  The model grows with the corpus.
@@ -51,19 +51,67 @@ def put_file(path: str, *arrays: np.ndarray) -> None:
 
 
 def put_rows(path: str, keys: np.ndarray, *rows: np.ndarray) -> None:
-    """Store sorted keys with their counts, the total first.  Most occur once; those need no counts,
-    as their total and their number of single followers are 1 and the others 0."""
+    """Store sorted hashes with their counts, the total first.  Most occur once; those need no
+    counts, as their total and their number of single followers are 1 and the others 0."""
     more = rows[0] > 1
-    put_file(path, np.array([more.sum()], np.uint64), keys[more], keys[~more],
+    put_file(path, np.array([more.sum(), len(keys) - more.sum()], np.uint64),
+             *_short_keys(keys[more]), *_short_keys(keys[~more]),
              *(row[more].astype(np.float32) for row in rows))
 
 
-def stored_rows(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys that occur more than once, keys that occur once, and the counts of the former."""
-    more = int(data[:8].view(np.uint64)[0])
-    end = len(data) - 4 * width * more
-    keys = data[8:end].view(np.uint64)
-    return keys[:more], keys[more:], data[end:].view(np.float32).reshape(width, more)
+def _lead_bits(count: int) -> int:
+    """How many leading bits of ``count`` sorted hashes are stored once for all that share them."""
+    return max(1, int(count).bit_length() - 6)
+
+
+def _short_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the hashes with each lead begin, and the 32 bits that follow the lead.
+
+    About 64 hashes share a lead, so an unknown hash is taken for a stored one once in 2**26 times.
+    """
+    bits = _lead_bits(len(keys))
+    leads = np.arange((1 << bits) + 1, dtype=np.uint64)
+    starts = np.searchsorted(keys >> np.uint64(64 - bits), leads)
+    return starts.astype(np.uint32), (keys >> np.uint64(32 - bits)).astype(np.uint32)
+
+
+class StoredRows:
+    """What ``put_rows`` stored, found by hash."""
+
+    def __init__(self, data: np.ndarray, width: int):
+        more, once = data[:16].view(np.uint64).tolist()
+        place, self.keys = 16, []
+        for count in (more, once):
+            starts = place + 4 * ((1 << _lead_bits(count)) + 1)
+            self.keys.append((data[place:starts].view(np.uint32),
+                              data[starts:starts + 4 * count].view(np.uint32)))
+            place = starts + 4 * count
+        self.once = once
+        self.counts = data[place:].view(np.float32).reshape(width, more)
+
+    def _places(self, which: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``hashes`` are stored, and where."""
+        starts, rest = self.keys[which]
+        bits = _lead_bits(len(rest))
+        lead = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+        wanted = (hashes >> np.uint64(32 - bits)).astype(np.uint32)
+        low, end = starts[lead].astype(np.int64), starts[lead + 1].astype(np.int64)
+        high = end
+        while (low < high).any():
+            middle = (low + high) // 2
+            less = (low < high) & (rest[np.minimum(middle, len(rest) - 1)] < wanted)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(middle, high))
+        own = np.flatnonzero(low < end)
+        own = own[rest[low[own]] == wanted[own]]
+        return own, low[own]
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The counts of each hash, zeros where it is absent."""
+        found = np.zeros((len(self.counts), len(hashes)))
+        own, places = self._places(0, hashes)
+        found[:, own] = self.counts[:, places]
+        found[:2, self._places(1, hashes)[0]] = 1
+        return found
 
 
 def map_file(path: str) -> np.ndarray:
@@ -103,11 +151,16 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _dealt(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    order = np.argsort(shards, kind="stable")
-    shards, keys, counts = shards[order], keys[order], counts[order].astype(np.int64)
+    """Keys, or runs of words as columns, with their counts: one row for each shard.
+
+    In the order of their first words, runs compress better.
+    """
+    order = np.lexsort((*keys[-2::-1], shards)) if keys.ndim > 1 else np.argsort(shards, kind="stable")
+    shards, keys, counts = shards[order], keys[..., order], counts[order].astype(np.int64)
     edges = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1], True][:len(shards) + 1])
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        yield pa.RecordBatch.from_pydict({"shard": [int(shards[a])], "keys": [pack(keys[a:b])],
+        yield pa.RecordBatch.from_pydict({"shard": [int(shards[a])],
+                                          "keys": [pack(keys[..., a:b].ravel())],
                                           "counts": [pack(counts[a:b])]})
 
 
@@ -124,10 +177,14 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _merged(shard: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    keys = [unpack(k.as_py()) for k in shard.column("keys")]
-    counts = [unpack(c.as_py(), np.int64) for c in shard.column("counts")]
-    return shard.column("shard")[0].as_py(), *_summed(np.concatenate(keys), np.concatenate(counts))
+def _merged_runs(shard: pa.Table, words: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's number, its runs of ``words`` words as columns, in the order of their hashes, these
+    hashes, and how often each run occurs."""
+    runs = np.concatenate([unpack(k.as_py()).reshape(words, -1) for k in shard.column("keys")], 1)
+    counts = np.concatenate([unpack(c.as_py(), np.int64) for c in shard.column("counts")])
+    hashes, at, back = np.unique(_run_hash(*runs), return_index=True, return_inverse=True)
+    return (shard.column("shard")[0].as_py(), runs[:, at], hashes,
+            np.bincount(back, counts).astype(np.int64))
 
 
 @dataclass(frozen=True)
@@ -161,6 +218,7 @@ class Reader:
     def __init__(self, model: Model):
         self.model = model
         self.files: dict[str, np.ndarray] = {}
+        self.tables: dict[str, StoredRows] = {}
 
     def _file(self, name: str) -> np.ndarray:
         if name not in self.files:
@@ -189,44 +247,35 @@ class Reader:
                 ids[own] = np.where(counts[own] > 0, begin + at, ids[own])
         return ids, counts
 
-    def pairs(self, keys: np.ndarray) -> np.ndarray:
-        """How often each pair occurs in the training texts."""
-        counts = np.zeros(len(keys), np.float64)
-        shards = _pair_shards(keys, self.model.pair_shards)
-        order = np.lexsort((keys, shards))
-        edges = np.searchsorted(shards[order], np.arange(self.model.pair_shards + 1))
-        for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-            if b > a and shard in self.model.stored_pairs:
-                counts[order[a:b]] = self._rows(f"pairs-{shard}", keys[order[a:b]], 1)[0]
-        return counts
+    def pairs(self, hashes: np.ndarray) -> np.ndarray:
+        """How often each pair occurs in the training texts, or how many words come before it."""
+        found = np.zeros(len(hashes))
+        for shard, own in self._by_shard(hashes, self.model.stored_pairs):
+            found[own] = self._rows(f"pairs-{shard}", 1).of(hashes[own])[0]
+        return found
 
     def triples(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """For each pair and next word: how often the triple occurs, and how often the pair comes
-        first in any, with how many words once, twice and more often."""
+        """For each pair's hash and next word: how often the triple occurs, and how often the pair
+        comes first in any, with how many words once, twice and more often."""
         found = np.zeros((5, len(words)))
-        shards = _pair_shards(contexts, self.model.pair_shards)
-        order = np.argsort(shards, kind="stable")
-        edges = np.searchsorted(shards[order], np.arange(self.model.pair_shards + 1))
-        for shard in sorted(self.model.stored_triples):
-            own = order[edges[shard]:edges[shard + 1]]
-            if len(own):
-                keys, back = np.unique(_triple(contexts[own], words[own]), return_inverse=True)
-                found[0, own] = self._rows(f"triples-{shard}", keys, 1)[0, back]
-                keys, back = np.unique(contexts[own], return_inverse=True)
-                found[1:, own] = self._rows(f"contexts-{shard}", keys, 4)[:, back]
+        for shard, own in self._by_shard(contexts, self.model.stored_triples):
+            found[0, own] = self._rows(f"triples-{shard}", 1).of(mix(contexts[own] + words[own]))[0]
+            found[1:, own] = self._rows(f"contexts-{shard}", 4).of(contexts[own])
         return found
 
-    def _rows(self, name: str, keys: np.ndarray, width: int) -> np.ndarray:
-        """What ``put_rows`` stored for sorted keys, zeros where they are absent."""
-        found = np.zeros((width, len(keys)))
-        more, once, table = stored_rows(self._file(name), width)
-        if len(more):
-            at = np.minimum(np.searchsorted(more, keys), len(more) - 1)
-            found[:] = np.where(more[at] == keys, table[:, at], 0)
-        if len(once):
-            at = np.minimum(np.searchsorted(once, keys), len(once) - 1)
-            found[:2, once[at] == keys] = 1
-        return found
+    def _by_shard(self, hashes: np.ndarray, stored: frozenset[int]
+                  ) -> Iterator[tuple[int, np.ndarray]]:
+        shards = _pair_shards(hashes, self.model.pair_shards)
+        order = np.lexsort((hashes, shards))
+        edges = np.flatnonzero(np.r_[True, np.diff(shards[order]) > 0, True][:len(order) + 1])
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            if (shard := int(shards[order[a]])) in stored:
+                yield shard, order[a:b]
+
+    def _rows(self, name: str, width: int) -> StoredRows:
+        if name not in self.tables:
+            self.tables[name] = StoredRows(self._file(name), width)
+        return self.tables[name]
 
     def statistics(self, ids: np.ndarray) -> np.ndarray:
         """For sorted word numbers: how often they come first in a pair, with how many words once,
@@ -252,14 +301,13 @@ class Reader:
         rest = np.where(first > 0, (d[1] * once + d[2] * twice + d[3] * more)
                         / np.maximum(first, 1), 1.0)
         before = np.r_[np.searchsorted(hashes, END), at[:-1]]
-        keys, back = np.unique(_pair(ids[before], ids[at]), return_inverse=True)
+        keys, back = np.unique(_run_hash(ids[before], ids[at]), return_inverse=True)
         pairs = self.pairs(keys)
         pairs = np.maximum(pairs - d[np.minimum(pairs, 3).astype(int)], 0)[back]
         chance = pairs / np.maximum(first[before], 1) + rest[before] * word[at]
         if model.order > 2:
-            end = ids[np.searchsorted(hashes, END)]
-            contexts = _contexts(ids[at], end)
-            count, total, once, twice, more = self.triples(contexts, ids[at])
+            contexts = _run_hash(*_contexts(ids[at], ids[np.searchsorted(hashes, END)]))
+            count, total, once, twice, more = self.triples(contexts, ids[at].astype(np.uint64))
             d = np.array(model.triple_discounts)
             rest = np.where(total > 0, (d[1] * once + d[2] * twice + d[3] * more)
                             / np.maximum(total, 1), 1.0)
@@ -274,26 +322,26 @@ def reader(model: Model) -> Reader:
     return Reader(model)
 
 
-def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
+def _run_hash(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """The hash of a run of words, from their numbers."""
+    found = mix(first.astype(np.uint64) + np.uint64(1))
+    for word in others:
+        found = mix(found + word.astype(np.uint64))
+    return found
 
 
-def _contexts(ids: np.ndarray, end: int) -> np.ndarray:
-    """The pair before each token; before a text stand only ends."""
+def _contexts(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two words before each token; before a text stand only ends."""
     before = np.r_[end, ids[:-1]]
-    return _pair(np.where(before == end, end, np.r_[end, before[:-1]]), before)
-
-
-def _triple(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(mix(contexts) + words.astype(np.uint64))
+    return np.where(before == end, end, np.r_[end, before[:-1]]), before
 
 
 def _word_shards(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _pair_shards(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (mix(keys) % np.uint64(shards)).astype(np.int64)
+def _pair_shards(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return (mix(hashes) % np.uint64(shards)).astype(np.int64)
 
 
 def discounts(n1: float, n2: float, n3: float, n4: float) -> tuple[float, ...]:
@@ -323,7 +371,10 @@ def fit(texts: DataFrame, text_col: str = "text", order: int = 3) -> Model:
             yield from _dealt(_word_shards(words, empty.bits), words, counts)
 
     def store_words(shard: pa.Table) -> pa.Table:
-        number, words, counts = _merged(shard)
+        number = shard.column("shard")[0].as_py()
+        words, counts = _summed(
+            np.concatenate([unpack(k.as_py()) for k in shard.column("keys")]),
+            np.concatenate([unpack(c.as_py(), np.int64) for c in shard.column("counts")]))
         put_file(f"{empty.path}/words-{number}", words, counts)
         return pa.table({"shard": [number], "n": [len(words)], "tokens": [int(counts.sum())]})
 
@@ -331,55 +382,32 @@ def fit(texts: DataFrame, text_col: str = "text", order: int = 3) -> Model:
               .applyInArrow(store_words, "shard long, n long, tokens long").collect())
     sizes = dict((r["shard"], r["n"]) for r in stored)
     ends = np.cumsum([sizes.get(k, 0) for k in range(1 << empty.bits)]).tolist()
-    if ends[-1] >= 2**32 - 1:
-        raise ValueError("the texts have more distinct words than pairs can number")
     words = Model(empty.path, empty.bits, empty.pair_shards, tuple(ends),
                   sum(r["tokens"] for r in stored))
 
-    def count_pairs(batches):
+    def count_runs(batches):
         for found in _gathered(batches):
             hashes, at = np.unique(found, return_inverse=True)
             ids = reader(words).words(hashes)[0]
-            end = ids[np.searchsorted(hashes, END)]
-            keys, counts = np.unique(_pair(np.r_[end, ids[at[:-1]]], ids[at]), return_counts=True)
-            yield from _dealt(_pair_shards(keys, words.pair_shards), keys, counts)
-
-    def count_triples(batches):
-        for found in _gathered(batches):
-            hashes, at = np.unique(found, return_inverse=True)
-            ids = reader(words).words(hashes)[0]
-            end, ids = ids[np.searchsorted(hashes, END)], ids[at]
-            contexts = _contexts(ids, end)
-            _, at, counts = np.unique(_triple(contexts, ids), return_index=True, return_counts=True)
-            contexts, ids = contexts[at], ids[at]
-            shards = _pair_shards(contexts, words.pair_shards)
-            # In order of their pairs, triples compress better.
-            by_shard = np.lexsort((contexts, shards))
-            numbers, begins = np.unique(shards[by_shard], return_index=True)
-            for number, own in zip(numbers.tolist(), np.split(by_shard, begins[1:])):
-                yield pa.RecordBatch.from_pydict({
-                    "shard": [number],
-                    "keys": [pack(np.r_[contexts[own], ids[own].astype(np.uint64)])],
-                    "counts": [pack(counts[own].astype(np.int64))]})
+            runs = np.array([*_contexts(ids[at], ids[np.searchsorted(hashes, END)]),
+                             ids[at]]).astype(np.uint64)[-order:]
+            _, at, counts = np.unique(_run_hash(*runs), return_index=True, return_counts=True)
+            runs = runs[:, at]
+            yield from _dealt(_pair_shards(_run_hash(*runs[:2]), words.pair_shards), runs, counts)
 
     def store_triples(shard: pa.Table) -> pa.Table:
-        number = shard.column("shard")[0].as_py()
-        contexts, last = np.concatenate([unpack(k.as_py()).reshape(2, -1)
-                                         for k in shard.column("keys")], 1)
-        counts = np.concatenate([unpack(c.as_py(), np.int64) for c in shard.column("counts")])
-        keys, at, back = np.unique(_triple(contexts, last), return_index=True, return_inverse=True)
-        counts = np.bincount(back, counts).astype(np.int64)
-        contexts, last = contexts[at], last[at]
-        put_rows(f"{words.path}/triples-{number}", keys, counts)
-        pairs, at = np.unique(contexts, return_inverse=True)
+        number, runs, hashes, counts = _merged_runs(shard, 3)
+        put_rows(f"{words.path}/triples-{number}", hashes, counts)
+        pairs, at = np.unique(_run_hash(*runs[:2]), return_inverse=True)
         put_rows(f"{words.path}/contexts-{number}", pairs, *(
             np.bincount(at, w, len(pairs)) for w in (counts, counts == 1, counts == 2, counts > 2)))
         # Only ends stand before a text, so pairs that begin one keep their full counts.
-        middle = contexts & np.uint64(2**32 - 1)
-        begins = (middle == contexts >> np.uint64(32)) & (middle == np.uint64(end_id))
-        pairs, counts = _summed(_pair(middle, last), np.where(begins, counts, 1))
-        dealt = list(_dealt(_pair_shards(pairs, words.pair_shards), pairs, counts))
-        return pa.Table.from_batches(dealt)
+        begins = (runs[0] == end_id) & (runs[1] == end_id)
+        _, at, back = np.unique(_run_hash(*runs[1:]), return_index=True, return_inverse=True)
+        counts = np.bincount(back, np.where(begins, counts, 1))
+        pairs = runs[1:, at]
+        return pa.Table.from_batches(list(
+            _dealt(_pair_shards(_run_hash(*pairs), words.pair_shards), pairs, counts)))
 
     def triple_facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -388,17 +416,16 @@ def fit(texts: DataFrame, text_col: str = "text", order: int = 3) -> Model:
                     data = map_file(f"{words.path}/triples-{number}")
                 except FileNotFoundError:
                     continue
-                _, once, counts = stored_rows(data, 1)
-                few = np.bincount(np.minimum(counts[0], 5).astype(int), minlength=6)[1:5]
-                few[0] += len(once)
+                rows = StoredRows(data, 1)
+                few = np.bincount(np.minimum(rows.counts[0], 5).astype(int), minlength=6)[1:5]
+                few[0] += rows.once
                 yield pa.RecordBatch.from_pydict({"shard": [number], "few": [few.tolist()]})
 
     def store_pairs(shard: pa.Table) -> pa.Table:
-        number, keys, counts = _merged(shard)
-        put_rows(f"{words.path}/pairs-{number}", keys, counts)
-        first, second = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(2**32 - 1))
-        ids, at = np.unique(np.r_[first, second.astype(np.int64)], return_inverse=True)
-        a, b = at[:len(first)], at[len(first):]
+        number, pairs, hashes, counts = _merged_runs(shard, 2)
+        put_rows(f"{words.path}/pairs-{number}", hashes, counts)
+        ids, at = np.unique(pairs.astype(np.int64).ravel(), return_inverse=True)
+        a, b = at[:len(counts)], at[len(counts):]
         table = np.array([ids, *(np.bincount(a, w, len(ids)).astype(np.int64) for w in (
             counts, counts == 1, counts == 2, counts > 2)), np.bincount(b, minlength=len(ids))])
         edges = np.searchsorted(ids, np.arange(0, words.n_words + RANGE, RANGE))
@@ -425,7 +452,7 @@ def fit(texts: DataFrame, text_col: str = "text", order: int = 3) -> Model:
                                [[int(f.sum()) for f in few]], [shards.tolist()]], schema=_TOTALS)
 
     end_id = int(Reader(words).words(np.array([END]))[0][0])
-    pairs = texts.mapInArrow(count_pairs if order == 2 else count_triples, _BLOB)
+    pairs = texts.mapInArrow(count_runs, _BLOB)
     if order > 2:
         pairs = pairs.groupBy("shard").applyInArrow(store_triples, _BLOB)
     parts = (pairs.groupBy("shard").applyInArrow(store_pairs, _BLOB)

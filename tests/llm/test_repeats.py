@@ -10,15 +10,15 @@ from portada.llm.repeated_spans import LENGTH, remove_repeats
 from portada.llm.suffixes import order_suffixes
 
 
-def by_counting(texts):
+def by_counting(texts, length=LENGTH):
     texts = [(t or "").encode() for t in texts]
-    seen = Counter(t[i:i + LENGTH] for t in texts for i in range(len(t) - LENGTH + 1))
+    seen = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
     out = []
     for text in texts:
         gone = np.zeros(len(text) + 1, bool)
-        for i in range(len(text) - LENGTH + 1):
-            if seen[text[i:i + LENGTH]] > 1:
-                gone[i:i + LENGTH] = True
+        for i in range(len(text) - length + 1):
+            if seen[text[i:i + length]] > 1:
+                gone[i:i + length] = True
         runs = int((np.diff(np.r_[0, gone.astype(int)]) == 1).sum())
         kept = bytes(b for b, g in zip(text, gone) if not g)
         out.append((len(text), len(text) - len(kept), runs, kept))
@@ -57,8 +57,12 @@ def test_equals_counting(spark):
     docs = docs.cache()
     found = {r["row"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))
              for r in remove_repeats(docs).collect()}
-    docs.unpersist()
     assert [found[i] for i in range(len(texts))] == by_counting(texts)
+    for length in (64, 200):
+        found = {r["row"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))
+                 for r in remove_repeats(docs, length=length).collect()}
+        assert [found[i] for i in range(len(texts))] == by_counting(texts, length)
+    docs.unpersist()
     assert remove_repeats(docs.limit(0)).count() == 0
 
 

@@ -165,13 +165,15 @@ def test_pipeline(spark, tmp_path):
     random = np.random.default_rng(0)
     words = [f"word{i}" for i in range(900)]
     texts = [" ".join(random.choice(words, 80)) for _ in range(60)]
-    passage = " ".join(random.choice(words, 70))
+    passage = " ".join(random.choice(words, 51))
     texts[3] = texts[2] + " more"
     texts[10] += " " + passage
     texts[20] = passage + " " + texts[20]
-    rows = [(i, t, "en", f"s{i % 2}", len(t or "")) for i, t in enumerate([*texts, "too short", "", None])]
+    # The last columns have the names that the operations use themselves.
+    rows = [(i, t, "en", f"s{i % 2}" if i % 7 else None, len(t or ""), i, "own", None)
+            for i, t in enumerate([*texts, "too short", "", None])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, "
-                                       "n_chars long")
+                                       "n_chars long, row long, kept string, n_words int")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int") \
         .write.parquet(f"{tmp_path}/labels.parquet")
@@ -180,10 +182,15 @@ def test_pipeline(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:4]:
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "row", "kept", "n_words"]
+        assert all((r["row"], r["kept"], r["n_words"], r["n_chars"])
+                   == (r["doc_id"], "own", None, len(r["text"])) for r in docs.collect())
         kept.append({r["doc_id"]: r["text"] for r in docs.collect()})
     assert set(kept[0]) == set(range(60))
     assert set(kept[1]) == set(range(60)) - {3}
-    assert passage[20:-20] not in kept[2][10] + kept[2][20] and kept[2][5] == texts[5]
+    assert (kept[2][10] + kept[2][20]).split() == texts[10].split()[:-51] + texts[20].split()[51:]
+    assert all(kept[2][i] == texts[i] for i in kept[2] if i not in (10, 20))
     assert set(kept[3]) <= set(kept[2])
     assert "tokens" in corpus_pipeline.run(spark, str(tmp_path)).columns
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
