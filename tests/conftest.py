@@ -28,7 +28,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
 
 
