@@ -1,6 +1,6 @@
 """Byte-pair encoding of whole texts by tree concatenation.
 
-A text is cut into short leaves that are encoded on their own.  Neighbouring encodings are then
+A text is cut into short leaves that are encoded on their own, side by side.  Neighbouring encodings are then
 joined pairwise, up a tree.  At each join only a window around the cut is encoded again; it grows
 until its first token is the left side's token at that place and its last token the right side's.
 A token sequence is the encoding of its text exactly when each neighbouring pair is, so such a
@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 
 import numpy as np
@@ -75,10 +76,11 @@ class Codec:
         return [self._encode_one(text, leaf_chars) for text in texts]
 
     def _encode_one(self, text: str, leaf_chars: int) -> np.ndarray:
-        leaves = [self.encode_leaf(text[i:i + leaf_chars])
-                  for i in range(0, max(len(text), 1), leaf_chars)]
-        if len(leaves) == 1:
-            return leaves[0]
+        if len(text) <= leaf_chars:
+            return self.encode_leaf(text)
+        with ThreadPoolExecutor() as pool:
+            leaves = list(pool.map(self.encode_leaf, (text[i:i + leaf_chars]
+                                                      for i in range(0, len(text), leaf_chars))))
         data = text.encode()
         nodes = [(ids, int(self.lengths[ids].sum())) for ids in leaves]
         while len(nodes) > 1:
@@ -129,15 +131,22 @@ def _splits_here(data: bytes, at: int) -> bool:
 
 
 def _safe(data: bytes, at: int) -> bool:
-    """True where a window may begin or end: at a certain split, or inside a run of ASCII letters,
-    whose end the split pattern finds from any place within it, or inside a run of one repeated
-    character other than an apostrophe."""
+    """True where a window may begin or end: at a certain split, or inside a run of letters, whose
+    end the split pattern finds from any place within it, or inside a run of one repeated character
+    other than an apostrophe."""
     if at <= 0 or at >= len(data):
         return 0 <= at <= len(data)
     if _splits_here(data, at):
         return True
-    before, after = data[at - 1:at], data[at:at + 1]
-    if before.isalpha() and after.isalpha():
+    if data[at] & 0xC0 == 0x80:
+        return False
+    start, end = at - 1, at + 1
+    while data[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(data) and data[end] & 0xC0 == 0x80:
+        end += 1
+    before, after = data[start:at], data[at:end]
+    if before.decode().isalpha() and after.decode().isalpha():
         return True
     return before == after and before < b"\x80" and before != b"'" and data[at:at + 2] == 2 * after
 

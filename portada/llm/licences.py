@@ -21,12 +21,32 @@ BASE_NOTICES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Phrases that only add a label.
+#: Phrases that only add a label: names of licences, and sentences of their texts.
 MORE_NOTICES = {
     "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
     "gnu affero general public license": "agpl",
+    "gnu free documentation license": "gfdl",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "common development and distribution license": "cddl",
+    "boost software license": "boost",
+    "artistic license": "artistic",
+    "academic free license": "afl",
+    "python software foundation license": "psf",
+    "sil open font license": "ofl",
+    "open database license": "odbl",
+    "zlib license": "zlib",
+    "isc license": "isc",
     "bsd license": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "creative commons zero": "cc0",
     "creative commons attribution": "cc-by",
     "cc by nc": "cc-by-nc",
     "cc by sa": "cc-by-sa",
@@ -37,8 +57,11 @@ TAG = "spdx license identifier"
 #: How sure a notice phrase, a known and an unknown identifier make a licence.
 NOTICE, KNOWN, UNKNOWN = 0.8, 1.0, 0.5
 
-_KNOWN = re.compile(r"(a?gpl|lgpl|apache|mit|bsd|mpl|cc0|cc-by|isc|epl|zlib|unlicense)\b")
-_EXPRESSION = re.compile(r"spdx-license-identifier:?[ \t]*([^\r\n]*)", re.IGNORECASE)
+_KNOWN = re.compile(r"(a?gpl|lgpl|gfdl|apache|mit|bsd|mpl|cc0|cc-by|isc|epl|eupl|cddl|bsl|artistic|afl|psf"
+                    r"|python|ofl|odbl|zlib|unlicense|wtfpl|ncsa|x11|postgresql)\b")
+#: What follows a tag on its line, up to the next tag.
+_EXPRESSION = re.compile(r"spdx-license-identifier:?[ \t]*"
+                         r"((?:(?!spdx-license-identifier)[^\r\n])*)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 _STRENGTH = {"or": 1, "and": 2, "with": 3}
 
@@ -50,45 +73,53 @@ def evaluate(expression: str) -> tuple[frozenset[str], float]:
     """The licences an expression names, and how sure they are.
 
     ``and`` is as sure as its weaker side, ``or`` as its stronger side; ``with`` makes licence and
-    exception one label.  Anything after the end of a complete expression is ignored; an
-    expression that is not complete names nothing.
+    exception one label and stands between two single names.  Anything after the end of a complete
+    expression is ignored; an expression that is not complete names nothing.
     """
-    values: list[tuple[frozenset[str], float]] = []
+    values: list[tuple[set[str], float]] = []
     waiting: list[str] = []
-    operand = True
+    operand, single = True, False
 
     def apply() -> None:
         name, (b, sure_b), (a, sure_a) = waiting.pop(), values.pop(), values.pop()
         if name == "with":
-            values.append((frozenset(f"{x} with {y}" for x in a for y in b), sure_a))
+            values.append(({f"{a.pop()} with {b.pop()}"}, sure_a))
         else:
-            values.append((a | b, (min if name == "and" else max)(sure_a, sure_b)))
+            less, more = sorted((a, b), key=len)
+            more |= less
+            values.append((more, (min if name == "and" else max)(sure_a, sure_b)))
 
     for token in _TOKEN.findall(expression.lower()):
+        exception = bool(waiting) and waiting[-1] == "with"
         if operand:
-            if token == "(":
+            if token == "(" and not exception:
                 waiting.append(token)
                 continue
-            if token in _STRENGTH or token == ")":
+            if token in _STRENGTH or token in "()":
                 return frozenset(), 0.0
-            values.append((frozenset([token]), KNOWN if _KNOWN.match(token) else UNKNOWN))
-            operand = False
+            values.append(({token}, KNOWN if _KNOWN.match(token) else UNKNOWN))
+            operand, single = False, not exception
+        elif token == "with" and not single:
+            return frozenset(), 0.0
         elif token in _STRENGTH:
             while waiting and _STRENGTH.get(waiting[-1], 0) >= _STRENGTH[token]:
                 apply()
             waiting.append(token)
             operand = True
-        elif token == ")" and "(" in waiting:
-            while waiting[-1] != "(":
+        elif token == ")":
+            while waiting and waiting[-1] != "(":
                 apply()
+            if not waiting:
+                break
             waiting.pop()
+            single = False
         else:
             break
     if operand or "(" in waiting:
         return frozenset(), 0.0
     while waiting:
         apply()
-    return values[0]
+    return frozenset(values[0][0]), values[0][1]
 
 
 @lru_cache(maxsize=1)
@@ -105,13 +136,10 @@ def _automaton():
 def scan(text: str) -> tuple:
     """Number of words, places, first and last place, base labels, all labels and score."""
     words = b" ".join([b"", *text.encode().translate(_SPACED).split(), b""])
-    places, base, labels, score = [], set(), set(), 0.0
+    places, base, labels, score, tagged = [], set(), set(), 0.0, False
     for end, phrase in _automaton().iter(words.decode("latin-1")):
         if phrase == TAG:
-            for expression in _EXPRESSION.findall(text):
-                names, sure = evaluate(expression)
-                labels |= names
-                score = max(score, sure)
+            tagged = True
             continue
         if phrase in BASE_NOTICES:
             places.append(end - len(phrase) - 1)
@@ -119,6 +147,10 @@ def scan(text: str) -> tuple:
         else:
             labels.add(MORE_NOTICES[phrase])
         score = max(score, NOTICE)
+    for expression in set(_EXPRESSION.findall(text)) if tagged else ():
+        names, sure = evaluate(expression)
+        labels |= names
+        score = max(score, sure)
     first, last = ((words.count(b" ", 0, p) for p in (min(places), max(places))) if places
                    else (None, None))
     return (max(words.count(b" ") - 1, 0), len(places), first, last, ",".join(sorted(base)),

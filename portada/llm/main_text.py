@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,15 +65,28 @@ _ASIDE_NAMES = set(
 _STATE = re.compile(r"(?:has|with|no|without|is|not)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 
 
+@dataclass
+class Mark:
+    """An element that says something about what is in it."""
+
+    #: The next such element around it, as a place in the page's marks.
+    inside: int
+    kind: str
+    #: Its names of things aside, and those of them that no element around it has.
+    names: frozenset[str]
+    new_names: frozenset[str]
+
+
 @dataclass
 class Block:
     """A run of text between block-level tags."""
 
     text: str
     linked: int
-    path: tuple[int, ...]
-    #: For each element around it that says anything: its kind and its names of things aside.
-    marks: tuple[tuple[str, frozenset[str]], ...]
+    #: The element around its own one, and how many elements lie between it and the block before.
+    parent: int
+    apart: int
+    mark: int
     hint: float = 0.0
 
 
@@ -84,75 +97,145 @@ def aside_names(attributes: str) -> frozenset[str]:
                      and not _STATE.fullmatch(n))
 
 
-def around_all(found: list[Block]) -> set[str]:
+def around_all(found: list[Block], marks: list[Mark]) -> set[str]:
     """Names that hold most of a page's text, its first running text included: those of wrappers."""
-    free = [b for b in found if all(kind != "aside" for kind, _ in b.marks)]
+    aside = [False] * len(marks)
+    for i, mark in enumerate(marks[1:], 1):
+        aside[i] = mark.kind == "aside" or aside[mark.inside]
+    free = [b for b in found if not aside[b.mark]]
     first = next((b for b in free if len(b.text) - b.linked >= PROSE), None)
     if not first:
         return set()
-    total = sum(len(b.text) - b.linked for b in free)
-    return {name for name in frozenset().union(*(names for _, names in first.marks))
-            if 2 * sum(len(b.text) - b.linked for b in free
-                       if any(name in names for _, names in b.marks)) > total}
-
-
-def hint(marks: tuple[tuple[str, frozenset[str]], ...], wrappers: set[str]) -> float:
-    """What markup says: 1 for content, -1 for an element aside, a smaller cost for a mere name.
+    sizes = [0] * len(marks)
+    for block in free:
+        sizes[block.mark] += len(block.text) - block.linked
+    by_name: dict[str, int] = {}
+    for i in range(len(marks) - 1, 0, -1):
+        sizes[marks[i].inside] += sizes[i]
+        for name in marks[i].new_names:
+            by_name[name] = by_name.get(name, 0) + sizes[i]
+    around, at = set(), first.mark
+    while at:
+        around |= marks[at].names
+        at = marks[at].inside
+    return {name for name in around if 2 * by_name[name] > sizes[0]}
+
+
+def hints(marks: list[Mark], wrappers: set[str]) -> list[float]:
+    """What each mark and those around it say: 1 for content, -1 for an element aside, a smaller cost
+    for a mere name.
 
     An article outweighs the names around it and its own, unless it has one and lies in another
     article or named element, as comments do.
     """
-    content = named = around = False
-    for kind, names in marks:
-        own = not names <= wrappers
-        if kind == "aside":
-            return -1.0
-        if kind == "content" and not (own and (content or named)):
+    states, found = [(False, False, False, False)], [0.0]
+    for mark in marks[1:]:
+        content, named, around, aside = states[mark.inside]
+        own = not mark.names <= wrappers
+        aside |= mark.kind == "aside"
+        if mark.kind == "content" and not (own and (content or named)):
             content, named = True, False
         else:
             named |= own
-            around |= kind == "around"
-    if named:
-        return -NAMED / MARKUP
-    return 1.0 if content else -float(around)
+            around |= mark.kind == "around"
+        states.append((content, named, around, aside))
+        found.append(-1.0 if aside else -NAMED / MARKUP if named else 1.0 if content
+                     else -float(around))
+    return found
+
+
+class Stack:
+    """The open elements of a page.
+
+    What is open is also counted within each scope and within each block-level element, so that no
+    tag has to search a deep stack in vain.
+    """
+
+    def __init__(self):
+        self.open: list[tuple[str, int, Counter, Counter]] = []
+        self.outer = [0]
+        self.marks = [Mark(0, "", frozenset(), frozenset())]
+        self.mark = [0]
+        self.names, self.all = Counter(), Counter()
+        self.scope, self.inline = Counter(), Counter()
+        self.seen = self.unseen = 0
+        #: How deep the last block lies, and the least depth since then.
+        self.depth = self.lowest = 0
+
+    def push(self, tag: str, kind: str, names: frozenset[str]) -> None:
+        self.seen += 1
+        self.unseen += tag in _UNSEEN
+        self.open.append((tag, self.mark[-1], self.scope, self.inline))
+        self.all[tag] += 1
+        self.scope[tag] += 1
+        self.inline[tag] += 1
+        if tag in _SCOPES:
+            self.scope = Counter()
+        if tag not in _INLINE:
+            self.inline = Counter()
+            self.outer.append(self.seen)
+        if kind or names:
+            self.marks.append(Mark(self.mark[-1], kind, names,
+                                   frozenset(n for n in names if not self.names[n])))
+            self.names.update(names)
+            self.mark.append(len(self.marks) - 1)
+
+    def pop(self) -> None:
+        tag, mark, self.scope, self.inline = self.open.pop()
+        self.unseen -= tag in _UNSEEN
+        for counts in (self.all, self.scope, self.inline):
+            counts[tag] -= 1
+        if tag not in _INLINE:
+            self.outer.pop()
+            self.lowest = min(self.lowest, len(self.outer))
+        if self.mark[-1] != mark:
+            self.names.subtract(self.marks[self.mark.pop()].names)
+
+    def end(self, tags: set[str], within: Counter) -> None:
+        """Close the elements down to the last open one of ``tags``, if ``within`` counts any."""
+        if any(within[t] > 0 for t in tags):
+            while self.open[-1][0] not in tags:
+                self.pop()
+            self.pop()
+
+    def block(self, text: str, linked: int) -> Block:
+        depth = len(self.outer)
+        apart = max(depth, self.depth) - self.lowest
+        self.depth = self.lowest = depth
+        return Block(text, linked, self.outer[-2] if depth > 1 else 0, apart, self.mark[-1])
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of a page in page order, with what the markup around them says."""
     found: list[Block] = []
-    stack: list[tuple[str, int, tuple[str, frozenset[str]]]] = []
+    stack = Stack()
     parts: list[str] = []
-    linked = seen = links = unseen = 0
+    linked = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split()) if parts else ""
         if text:
-            found.append(Block(text, linked, tuple(n for t, n, _ in stack if t not in _INLINE),
-                               tuple(mark for _, _, mark in stack if any(mark))))
+            found.append(stack.block(text, linked))
         parts.clear()
         linked = 0
 
-    def pop(to: int) -> None:
-        nonlocal links, unseen
-        for tag, _, _ in stack[to:]:
-            links -= tag == "a"
-            unseen -= tag in _UNSEEN
-        del stack[to:]
-
-    at = 0
+    # No tag ends after the last ">", so none is looked for there.
+    at, last = 0, page.rfind(">") + 1
     while True:
-        token = _TOKEN.search(page, at)
-        text = page[at:token.start() if token else len(page)]
-        if text and not unseen:
+        token = _TOKEN.search(page, at, last)
+        text = page[at:token.start()] if token else page[at:].partition("<!--")[0]
+        if text and not stack.unseen:
             text = html.unescape(text) if "&" in text else text
             parts.append(text)
-            linked += len(text) * (links > 0)
+            linked += len(text) * (stack.all["a"] > 0)
         if not token:
             break
         at = token.end()
         ending, tag, rest = token.group(1, 2, 3) if token[2] else token.group(4, 5, 6)
         if not tag:
+            if token[0].startswith("<!--") and not token[0].endswith("-->"):
+                break
             continue
         tag = tag.lower()
         if tag not in _INLINE:
@@ -160,39 +243,29 @@ def blocks(page: str) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         if ending:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    pop(i)
-                    break
-                if tag in _INLINE and stack[i][0] not in _INLINE:
-                    break
+            stack.end({tag}, stack.inline if tag in _INLINE else stack.all)
             continue
         if tag in _VOID:
             continue
         if tag not in _INLINE:
             if tag == "body":
-                pop(next((i for i, s in enumerate(stack) if s[0] == "head"), len(stack)))
+                while stack.all["head"] > 0:
+                    stack.end({"head"}, stack.all)
             ends = _ENDS.get(tag, {"p"})
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in ends:
-                    pop(i)
-                elif stack[i][0] in _SCOPES:
-                    break
-        seen += 1
+            while any(stack.scope[t] > 0 for t in ends):
+                stack.end(ends, stack.scope)
         kind = "content" if tag in _CONTENT else "aside" if tag in _ASIDE else \
             "around" if tag in _AROUND else ""
         named = rest and "=" in rest and tag not in ("html", "body")
-        stack.append((tag, seen, (kind, aside_names(rest) if named else frozenset())))
-        links += tag == "a"
-        unseen += tag in _UNSEEN
+        stack.push(tag, kind, aside_names(rest) if named else frozenset())
         if tag in _RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
-            pop(len(stack) - 1)
+            stack.pop()
     close()
-    wrappers = around_all(found)
+    said = hints(stack.marks, around_all(found, stack.marks))
     for block in found:
-        block.hint = hint(block.marks, wrappers)
+        block.hint = said[block.mark]
     return found
 
 
@@ -279,28 +352,29 @@ def main_text(page: str | None, weights: list[float]) -> str:
         gains.append(MARKUP * block.hint - OUTSIDE * (marked and block.hint == 0)
                      + max(-3.0, min(3.0, learned)))
         if i:
-            before = found[i - 1].path
-            apart = sum(x != y for x, y in zip(before, block.path))
-            apart += abs(len(before) - len(block.path))
-            edges.append((i - 1, i, NEIGHBOURS / (1 + apart)))
-        parent = block.path[:-1]
-        if last.get(parent, i - 1) != i - 1:
-            edges.append((last[parent], i, SIBLINGS))
-        last[parent] = i
+            edges.append((i - 1, i, NEIGHBOURS / (1 + block.apart)))
+        if last.get(block.parent, i - 1) != i - 1:
+            edges.append((last[block.parent], i, SIBLINGS))
+        last[block.parent] = i
     return "\n".join(b.text for b, own in zip(found, minimum_cut(gains, edges)) if own)
 
 
 def fit_wording(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMPLE_PAGES
                 ) -> list[float]:
-    """Learn the wording model from the marked blocks of at most ``sample_pages`` pages, those with
-    the smallest hashes.  Only a few numbers a block reach the driver."""
+    """Learn the wording model from the marked blocks of at most ``sample_pages`` different pages,
+    those with the smallest hashes.  Only a few numbers a block reach the driver."""
     @F.pandas_udf("array<array<double>>")
     def rows(texts: pd.Series) -> pd.Series:
         return pd.Series([[[*wording(b), b.hint] for b in blocks(t) if b.hint] for t in texts])
 
-    sample = (pages.select(F.col(html_col).alias("page")).where("page IS NOT NULL")
-              .select("page", F.xxhash64("page").alias("_order")).orderBy("_order")
-              .limit(sample_pages))
+    # Hashes alone are put in order; then only the pages up to the last of them are taken.
+    hashed = (pages.select(F.col(html_col).alias("page")).where("page IS NOT NULL")
+              .withColumn("hash", F.xxhash64("page")))
+    last = (hashed.select("hash").distinct().orderBy("hash").limit(sample_pages)
+            .agg(F.max("hash")).first()[0])
+    if last is None:
+        return [0.0] * 5
+    sample = hashed.where(F.col("hash") <= last).dropDuplicates(["hash"]).orderBy("hash")
     found = [row for r in sample.select(rows("page").alias("rows")).collect() for row in r["rows"]]
     if not found:
         return [0.0] * 5

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
@@ -31,9 +31,10 @@ def perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     speaker, which are shown as an unnamed user's.  Null texts are empty, and turns without a number
     come first.  Only a dialogue of over ``segment_bytes`` is rendered in segments, so that no row
     outgrows memory; each speaker gets all of them, silent or not, and ``segment`` gives their order.
-    Markers within a text are broken up so that it cannot forge a turn.
+    Markers within a text or a name are broken up so that it cannot forge a turn; in the names shown,
+    control characters and line ends are spaces.
     """
-    said = F.replace(F.coalesce(F.col(text_col), F.lit("")), F.lit("<|im_"), F.lit("<| im_"))
+    said = _unmarked(F.coalesce(F.col(text_col), F.lit("")))
     turns = turns.select(F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"),
                          F.col(role_col).alias("who"), said.alias("said"))
     size = (F.octet_length("said") + F.coalesce(F.octet_length("who"), F.lit(0))
@@ -55,6 +56,10 @@ def perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
         _gathered(cut).join(speakers, same).drop("_conv")))
 
 
+def _unmarked(text: Column) -> Column:
+    return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
+
+
 def _segments(turns: DataFrame, segment_bytes: int, parts: int) -> DataFrame:
     """Number the segments of long dialogues by the bytes before each turn.
 
@@ -113,7 +118,8 @@ def _rendered(seen: DataFrame) -> DataFrame:
         own = turn["who"].eqNullSafe(F.col("speaker"))
         role = (F.when(own, "assistant").when(turn["who"] == "system", "system")
                 .when(turn["who"].isNull(), "user")
-                .otherwise(F.concat(F.lit("user name="), turn["who"])))
+                .otherwise(F.concat(F.lit("user name="), F.regexp_replace(
+                    _unmarked(turn["who"]), r"[\p{Cc}\p{Zl}\p{Zp}]", " "))))
         return F.struct(F.concat(F.lit(START), role, F.lit("\n")).alias("head"),
                         F.concat(turn["said"], F.lit(END)).alias("body"), own.alias("own"))
 

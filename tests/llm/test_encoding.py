@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 from portada.llm import bpe
 
 PARTS = ["a", "b", "the", "ing", " ", "  ", "\n", "\n\n", "'s", "'re", "'", "!!", "--", "<|", "|>",
-         "<|endoftext|>", "endoftext", "é", "中文", "1", "23", " ", "\t", "😀", "aaaa", "-" * 9]
+         "<|endoftext|>", "endoftext", "é", "中文", "1", "23", " ", "\t", "😀", "aaaa", "-" * 9,
+         "中", "汉字", "привет", "हि", "²", "Ⅷ", "\u0301"]
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +36,19 @@ def test_long_unsplit_text(library):
     assert own.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_only_windows_are_encoded_again(library, monkeypatch):
+    random = np.random.default_rng(0)
+    own = bpe.codec(bpe.default_vocabulary())
+    done = []
+    encode = own.encode_leaf
+    monkeypatch.setattr(own, "encode_leaf", lambda text: done.append(len(text)) or encode(text))
+    for first, last in ((0x4E00, 0x9000), (0x430, 0x44F), (0x61, 0x7A)):
+        text = "".join(map(chr, random.integers(first, last, 200_000)))
+        done.clear()
+        assert own.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+        assert sum(done) < 1.2 * len(text)
+
+
 def test_columns(spark, library):
     rows = [(1, "Hello there.", "x"), (2, None, "x"), (3, "", None), (3, "Hello there.", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")
