@@ -15,7 +15,9 @@ def components(links: DataFrame) -> DataFrame:
 
     Each round hangs every node's neighbours on its smallest neighbour, first the larger ones, then
     the smaller ones, so the number of rounds grows with the logarithm of the longest path.  Rounds
-    are aggregations and joins, written to the checkpoint folder; no group is gathered anywhere.
+    are aggregations and joins, written to the checkpoint folder; no group is gathered anywhere.  The
+    smallest neighbours are stored before they are joined, so that Spark can split a node that has
+    very many links.
     """
     checkpoint_root(links.sparkSession)
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
@@ -23,11 +25,11 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")).checkpoint()
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"),
                                                             F.col("m").alias("b"))
         large = large.where("a <> b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = large.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")) \
             .union(least.select("a", F.col("m").alias("b"))).where("a <> b").distinct()
         edges = small.checkpoint()

@@ -1,11 +1,12 @@
 """Texts that share most of their word shingles: a Jaccard join with Bayesian pruning.
 
 1. Texts with equal shingle sets become one entry with a number of copies.
-2. MinHash bands propose clusters of entries (a pair at the threshold is missed with probability
-   5e-5).
-3. Within a cluster, blocks of entries meet pairwise.  Their MinHash values are compared a few at a
+2. Entries whose MinHash values agree in a band form a list (a pair at the threshold shares no list
+   with probability 5e-5).  A list that lies within another one is left out.
+3. Within a list, blocks of entries meet pairwise.  Their MinHash values are compared a few at a
    time; a pair is dropped once the posterior probability that its similarity reaches the threshold
-   is below a tolerance.  The pairs that remain are verified on their shingle sets.
+   is below a tolerance.  The pairs that remain are verified on their shingle sets, and count in the
+   first list that they share.
 
 Pairs never leave the task that compares them: it returns each entry's number of links and one link
 towards its local component.
@@ -118,6 +119,13 @@ def _compare(cell: pa.Table) -> pa.Table:
     signatures = np.array([min_hashes(s) for s in sets])
     sizes = np.array([len(s) for s in sets])
     links, a, b = np.zeros(len(rows), np.int64), [], []
+    # For each entry which lists before this one it is in too.
+    lists = cell.column("lists").combine_chunks()
+    numbers = lists.flatten().to_numpy()
+    earlier = numbers < cell.column("list")[0].as_py()
+    numbers, places = np.unique(numbers[earlier], return_inverse=True)
+    before = np.zeros((len(rows), len(numbers)), np.float32)
+    before[np.repeat(np.arange(len(rows)), np.diff(lists.offsets))[earlier], places] = 1
     within = cell.column("i")[0] == cell.column("j")[0]
     for one in range(len(rows)):
         if within:
@@ -127,6 +135,7 @@ def _compare(cell: pa.Table) -> pa.Table:
         else:
             continue
         found = _similar(one, others, signatures, sets, sizes)
+        found = found[before[found] @ before[one] == 0]
         links[one] += copies[found].sum()
         links[found] += copies[one]
         a.append(np.full(len(found), one))
@@ -136,6 +145,22 @@ def _compare(cell: pa.Table) -> pa.Table:
     return pa.table({"row": rows[linked], "links": links[linked], "root": rows[roots[linked]]})
 
 
+def shared_lists(posted: DataFrame) -> DataFrame:
+    """The memberships (``row``, ``list``) of lists that hold more than one row and lie within no
+    other list.
+
+    A list is taken to lie within another if that is the largest list of each of its rows.  Each two
+    rows that share a list share one that stays.
+    """
+    sizes = posted.groupBy("list").agg(F.count("*").alias("n")).where("n > 1")
+    posted = posted.join(sizes, "list").checkpoint()
+    largest = posted.groupBy("row").agg(F.max(F.struct("n", "list")).alias("top"))
+    posted = posted.join(largest.select("row", "top.list").withColumnRenamed("list", "top"), "row")
+    outer = (posted.groupBy("list").agg(F.min("top").alias("least"), F.max("top").alias("most"))
+             .where("least <> most OR least = list").select("list"))
+    return posted.select("row", "list").join(outer, "list")
+
+
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link texts whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
@@ -157,17 +182,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.min("row").alias("row"), F.count("*").alias("copies"), first.alias("first"),
         F.any_value("bands").alias("bands")).checkpoint()
 
-    banded = entries.select("row", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("row").alias("b"), F.max("row").alias("c")) \
-        .where("b <> c").drop("c")
-    clusters = components(banded.join(shared, "band").select(F.col("row").alias("a"), "b"))
-    members = entries.select("row", "copies").join(clusters.withColumnRenamed("node", "row"), "row")
-    cells = in_cells(members.withColumnRenamed("root", "cluster"), "cluster", "row", BLOCK)
-    wanted = cells.groupBy("row", "copies", "cluster", "block").agg(
-        F.collect_list(F.struct("i", "j")).alias("cells"))
-    links = (rows.select("row", "text").join(wanted, "row")
-             .select("row", "copies", "cluster", "block", "text", F.inline("cells"))
-             .groupBy("cluster", "i", "j").applyInArrow(_compare, "row long, links long, root long")
+    members = in_cells(shared_lists(entries.select("row", F.explode("bands").alias("list"))),
+                       "list", "row", BLOCK)
+    wanted = members.groupBy("row").agg(F.array_sort(F.collect_set("list")).alias("lists"),
+                                        F.collect_list(F.struct("list", "i", "j", "block")).alias("cells"))
+    links = (rows.select("row", "text").join(wanted.join(entries.select("row", "copies"), "row"), "row")
+             .select("row", "copies", "lists", "text", F.inline("cells"))
+             .groupBy("list", "i", "j").applyInArrow(_compare, "row long, links long, root long")
              .checkpoint())
 
     roots = components(links.select(F.col("row").alias("a"), F.col("root").alias("b")))

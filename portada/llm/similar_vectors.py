@@ -1,6 +1,7 @@
 """Near-equal vectors through a pivot-permutation index.
 
-Each vector is described by its nearest reference points (pivots), nearest first.  Vectors at a
+Each vector is described by its nearest reference points (pivots), nearest first, as seen from the
+middle of all vectors, which may all lie in one direction.  Vectors at a
 small angle see the same pivots first, so an inverted list per pivot retrieves candidates; those
 that share enough pivots are verified by their cosine.  Equal vectors are one entry with a number of
 copies, and a pair is handled only in the list of the first pivot it shares.
@@ -26,7 +27,7 @@ BLOCK = 1024
 MOST_PIVOTS = 16_384
 #: The largest cosine of two pivots.  Among pivots that lie closer together, the nearest ones are
 #: decided by the small differences of near-equal vectors, which then would share too few.
-APART = 0.8
+APART = 0.5
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -38,6 +39,13 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def directions(vectors: np.ndarray, middle: np.ndarray) -> np.ndarray:
+    """Where vectors lie as seen from ``middle``, as rows of length one; zeros for the middle."""
+    rows = vectors - middle
+    sizes = np.linalg.norm(rows, axis=1, keepdims=True)
+    return np.divide(rows, sizes, out=np.zeros_like(rows), where=sizes > 1e-9)
+
+
 def spread(vectors: np.ndarray) -> np.ndarray:
     """The vectors without those that lie close to an earlier one that stays."""
     free = np.ones(len(vectors), bool)
@@ -116,7 +124,9 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         wanted = min(MOST_PIVOTS, 64 + int(count**0.5))
         chosen = (entries.where(F.size("vector") == size).orderBy(F.xxhash64("vector"), "row")
                   .select("vector").limit(wanted).toArrow().column("vector"))
-        pivots[size] = spread(unit_rows(chosen.combine_chunks()))
+        chosen = unit_rows(chosen.combine_chunks())
+        middle = chosen.mean(0) if len(chosen) > 1 else np.zeros(size)
+        pivots[size] = middle, spread(directions(chosen, middle))
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +134,8 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
             size_of = np.diff(batch.column("vector").offsets.to_numpy())
             for size in np.unique(size_of):
                 part = batch.filter(pa.array(size_of == size))
-                near = nearest_pivots(unit_rows(part.column("vector")), shared.value[int(size)])
+                middle, own = shared.value[int(size)]
+                near = nearest_pivots(directions(unit_rows(part.column("vector")), middle), own)
                 yield part.append_column("pivots", pa.array(near.tolist(), pa.list_(pa.int64())))
 
     schema = entries.drop("first").withColumn("pivots", F.array(F.lit(0).cast("long"))).schema

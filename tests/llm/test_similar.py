@@ -83,13 +83,15 @@ def test_vectors(spark):
 
 def test_large_group_of_different_vectors(spark):
     random = np.random.default_rng(3)
-    for size in (1500, 6000):
-        vectors = random.normal(size=(size, 64))
-        vectors[::3] = random.normal(size=64) + random.normal(size=(size // 3, 64)) * 0.14
+    # With the shift, vectors have a mean cosine of 0.85.
+    for size, shift in ((1500, 0), (6000, 0), (6000, 2.4)):
+        vectors = random.normal(size=(size, 64)) + shift
+        vectors[::3] = (random.normal(size=64) + shift
+                        + random.normal(size=(size // 3, 64)) * (0.36 if shift else 0.14))
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         wanted = (vectors @ vectors.T >= 0.98).sum(1) - 1
         frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
                                       "vec_id long, embedding array<double>, label int")
         found = {r["id"]: r["n_links"] for r in similar_vectors(frame).collect()}
         assert all(found[i] <= n for i, n in enumerate(wanted))
-        assert sum(found.values()) >= 0.999 * wanted.sum() > size
+        assert sum(found.values()) >= (0.995 if shift else 0.999) * wanted.sum() > size
