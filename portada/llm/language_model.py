@@ -61,13 +61,13 @@ def put_rows(path: str, keys: np.ndarray, *rows: np.ndarray) -> None:
 
 def _lead_bits(count: int) -> int:
     """How many leading bits of ``count`` sorted hashes are stored once for all that share them."""
-    return max(1, int(count).bit_length() - 6)
+    return max(1, int(count).bit_length() - 4)
 
 
 def _short_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the hashes with each lead begin, and the 32 bits that follow the lead.
 
-    About 64 hashes share a lead, so an unknown hash is taken for a stored one once in 2**26 times.
+    About 16 hashes share a lead, so an unknown hash is taken for a stored one once in 2**28 times.
     """
     bits = _lead_bits(len(keys))
     leads = np.arange((1 << bits) + 1, dtype=np.uint64)
@@ -118,19 +118,21 @@ def map_file(path: str) -> np.ndarray:
     """The bytes of a stored file, mapped into memory; files of a remote store are copied first."""
     store, path = fs.FileSystem.from_uri(_uri(path))
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, np.uint8, "r")
+        return np.asarray(np.memmap(path, np.uint8, "r"))
     with tempfile.TemporaryFile() as copy, store.open_input_stream(path) as source:
         shutil.copyfileobj(source, copy)
         copy.flush()
-        return np.memmap(copy, np.uint8, "r")
+        return np.asarray(np.memmap(copy, np.uint8, "r"))
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit values with their bytes regrouped by significance, which shuffles compress well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values, compressed with their bytes regrouped by significance."""
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def unpack(data: bytes, kind: type = np.uint64) -> np.ndarray:
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
     return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
 
 

@@ -20,7 +20,7 @@ from portada.llm.graph import components, in_cells, local_roots
 from portada.session import checkpoint_root
 
 COSINE = 0.98
-NEAREST = 12
+NEAREST = 14
 SHARED = 4
 BLOCK = 1024
 #: Pivots grow with the square root of the entries, so lists do too; they are sent to every task.
