@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portada.operators.features import (
@@ -117,6 +117,29 @@ def fit_tf_idf(rows: DataFrame, num_features: int = NUM_FEATURES) -> PipelineMod
                             IDF(inputCol="rawFeatures", outputCol="features")]).fit(rows)
 
 
+def unseen_rows(rows: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Rows whose ``clean_text`` no fitted row has; repeated stories are no test of a classifier."""
+    return rows.join(fitted.select("clean_text").distinct(), "clean_text", "left_anti")
+
+
+def per_label_results(fitted: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per label: fitted rows, scored rows, rows given the label, and those that bear it.
+
+    ``scored`` has ``label`` and ``predicted_label``.
+    """
+    names = ("train", "test", "predicted", "correct")
+
+    def counted(label: str, *flags: Column) -> list[Column]:
+        return [F.col(label).alias("label"), *(f.cast("int").alias(n) for f, n in zip(flags, names))]
+
+    yes, no = F.lit(True), F.lit(False)
+    rows = (fitted.select(*counted("label", yes, no, no, no))
+            .union(scored.select(*counted("label", no, yes, no, no)))
+            .union(scored.select(*counted("predicted_label", no, no, yes,
+                                          F.col("label") == F.col("predicted_label")))))
+    return rows.groupBy("label").agg(*(F.sum(n).alias(f"n_{n}") for n in names))
+
+
 def per_class_accuracy(predictions: DataFrame) -> DataFrame:
     """Per label: its index, its rows and how many were predicted as that index."""
     return predictions.groupBy("label").agg(

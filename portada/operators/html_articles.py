@@ -50,8 +50,8 @@ VOID_ELEMENTS = frozenset([
     "isindex", "nextid", "spacer",
 ])
 
-# Elements whose text is not readable text (code, styles, templates, ruby annotations).
-NON_TEXT_ELEMENTS = frozenset(["script", "style", "template", "rt", "rp"])
+# Elements whose text is code, not readable text.
+NON_TEXT_ELEMENTS = frozenset(["script", "style"])
 
 
 def parse_rule(rule: str | None) -> tuple[str | None, str | None, str | None]:

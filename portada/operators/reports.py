@@ -104,6 +104,7 @@ __all__ = [
     "daily_headline_volume", "headline_first_seen", "shared_headlines_across_sources",
     "top_categories", "training_rows", "category_label_variants", "repeated_stories",
     "duplicate_headline_rows", "canonical_label", "offsite_links_by_source", "url_host",
+    "trending_words",
 ]
 
 
@@ -185,3 +186,34 @@ def offsite_links_by_source(headlines: DataFrame, site_rules: DataFrame) -> Data
             .agg(F.sum("n").alias("n_rows"),
                  F.sum(F.when(offsite, F.col("n")).otherwise(0)).alias("n_offsite"))
             .withColumn("offsite_share", F.col("n_offsite") / F.col("n_rows")))
+
+
+def trending_words(rows: DataFrame, days: int = 7, top: int = 10) -> DataFrame:
+    """Per date the words whose share of headlines rose most against the ``days`` dates before.
+
+    ``rows`` has ``date`` and ``filtered_words``; a word counts once per row.  Rises are compared as
+    exact fractions: within a date all have the same denominator.  Ties go to the word that comes
+    first.  Dates without rows add nothing, and a date with none before it has no words.
+    """
+    rows = rows.where("date IS NOT NULL")
+    words = (rows.select("date", F.explode(F.array_distinct("filtered_words")).alias("word"))
+             .where("word <> ''").groupBy("date", "word").agg(_count().alias("n")))
+    number = F.unix_date("date")
+
+    def before(window):
+        """The dates before; a word has one row per date, all rows together one per date."""
+        return window.orderBy(number).rangeBetween(-days, -1)
+
+    totals = rows.groupBy("date").agg(_count().alias("n_rows"))
+    totals = totals.withColumn("n_rows_before", F.sum("n_rows").over(before(Window.partitionBy())))
+    words = words.withColumn("n_before", F.coalesce(
+        F.sum("n").over(before(Window.partitionBy("word"))), F.lit(0)))
+    whole = {c: F.col(c).cast("decimal(19,0)") for c in ("n", "n_before", "n_rows", "n_rows_before")}
+    risen = (words.join(totals.where("n_rows_before > 0"), "date")
+             .withColumn("over", whole["n"] * whole["n_rows_before"] - whole["n_before"] * whole["n_rows"])
+             .where("over > 0"))
+    order = Window.partitionBy("date").orderBy(F.desc("over"), "word")
+    return (risen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("date", "rank", "word", "n", "n_before",
+                    (F.col("n") / F.col("n_rows") - F.col("n_before") / F.col("n_rows_before"))
+                    .alias("rise")))

@@ -31,6 +31,19 @@ class BackfillResult:
             df.unpersist()
 
 
+def touched_partitions(accepted: DataFrame) -> DataFrame:
+    """``periodico, year, month, day`` of every partition that an accepted page names."""
+    year, month, day = partition_columns(F.col("fecha"))
+    return accepted.select("periodico", year.alias("year"), month.alias("month"),
+                           day.alias("day")).distinct()
+
+
+def extracted_rows(accepted: DataFrame, site_rules: DataFrame) -> DataFrame:
+    """The rows that accepted pages give the headline table."""
+    winners = pages.latest_page_per_partition(accepted, site_rules)
+    return extract.headline_rows(extract.articles_with_rules(winners))
+
+
 def rebuild_headline_table(spark: SparkSession, raw_pages: DataFrame, site_rules: DataFrame,
                            table_path: str, dialect: dict | None = None,
                            report_path: str | None = None) -> BackfillResult:
@@ -44,13 +57,8 @@ def rebuild_headline_table(spark: SparkSession, raw_pages: DataFrame, site_rules
     accepted = (status.where(F.col("status") == pages.STATUS_OK)
                 .select("raw_key", "periodico", "fecha", "html"))
     rejected = status.where(F.col("status") != pages.STATUS_OK).drop("html")
-    winners = pages.latest_page_per_partition(accepted, site_rules)
-    rows = (extract.headline_rows(extract.articles_with_rules(winners))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    year, month, day = partition_columns(F.col("fecha"))
-    touched = (accepted.select("periodico", year.alias("year"), month.alias("month"),
-                               day.alias("day"))
-               .distinct())
+    rows = extracted_rows(accepted, site_rules).persist(StorageLevel.MEMORY_AND_DISK)
+    touched = touched_partitions(accepted)
     table_rows = rows.select("categoria", "titular", "enlace", "periodico", "year", "month", "day",
                              "article_pos")
     headline_csv.replace_partitions(spark, table_rows, touched, table_path,

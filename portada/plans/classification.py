@@ -6,6 +6,7 @@ The training rows are the headline table projected to ``label`` (the category, v
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from portada.functions.text import UNCATEGORISED, clean_text as clean_text_of
 from portada.functions.text import probability_string as probability_string_of
 from portada.operators import classify, features, reports, training
 from portada.operators.extract import extract_headlines
-from portada.session import fresh_work_dir
+from portada.session import checkpoint_root, fresh_work_dir
 from portada.sources import headline_csv
 from portada.sources import predictions as sinks
 
@@ -166,6 +167,12 @@ def offsite_links_by_source(spark: SparkSession, folder: str) -> DataFrame:
                                            tables.load(spark, folder, "site_rules"))
 
 
+def trending_words_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the ten words whose share of headlines rose most against the week before."""
+    rows = training.training_rows(training.partition_date(_headlines(spark, folder)), "date")
+    return reports.trending_words(features.remove_stop_words(rows))
+
+
 def duplicate_headline_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Partitions holding exact duplicate rows, with the number of extra copies."""
     return reports.duplicate_headline_rows(_headlines(spark, folder))
@@ -181,16 +188,14 @@ class Fitted:
 
 
 def spread_for_training(rows: DataFrame) -> DataFrame:
-    """Spread training rows over at least the cluster's default parallelism.
+    """Spread training rows evenly over as many tasks as shuffles have, or as run at once.
 
-    The optimiser passes over the rows ten times or more; a small input file would otherwise
-    keep every pass in one task.  Round-robin repartitioning of the two string columns is one
-    cheap shuffle.
+    The optimiser passes over the rows ten times or more, and input files may be few or uneven.
+    Moving the two string columns is one cheap shuffle.
     """
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= parallelism:
-        return rows
-    return rows.repartition(parallelism)
+    spark = rows.sparkSession
+    return rows.repartition(max(spark.sparkContext.defaultParallelism,
+                                int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def fit_and_score(rows: DataFrame) -> Fitted:
@@ -267,6 +272,50 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([counts], STAGE_COUNTS)
 
 
+def evaluate_on_later_days(headlines: DataFrame, split: dt.date) -> DataFrame:
+    """Fit the classifier on the rows dated before ``split``, score later ones, report per label.
+
+    Later rows whose text was fitted are left out.  Row counts, the most frequent labels and ten
+    scored rows go to the log, as in the classification job.
+    """
+    log.info("loaded %d headline rows", headlines.count())
+    rows = training.training_rows(training.partition_date(headlines), "date")
+    before = spread_for_training(rows.where(F.col("date") < F.lit(split)).select("label", "clean_text")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    later = classify.unseen_rows(rows.where(F.col("date") >= F.lit(split)), before)
+    log.info("after cleaning: %d rows to fit", before.count())
+    _log_labels(rows)
+    if before.isEmpty():
+        scored = later.withColumns({"predicted_label": F.lit(None).cast("string"),
+                                    "probability": F.lit(None).cast("string")})
+    else:
+        scored = classify.score_text(classify.train_classifier(before), later)
+    scored = scored.select("clean_text", "label", "predicted_label", "probability") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    log.info("scored %d rows", scored.count())
+    _log_scored(scored)
+    checkpoint_root(headlines.sparkSession)
+    found = classify.per_label_results(before, scored).where("label IS NOT NULL").checkpoint()
+    before.unpersist()
+    scored.unpersist()
+    return found
+
+
+def _log_labels(rows: DataFrame) -> None:
+    for row in reports.top_categories(rows).orderBy("rank").collect():
+        log.info("label %s: %d rows", row["label"], row["n"])
+
+
+def _log_scored(scored: DataFrame, rows: int = 10) -> None:
+    for row in scored.limit(rows).collect():
+        log.info("scored: %s", row.asDict())
+
+
+def evaluate_classifier_on_later_days(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a classifier fitted on days before February 2025 labels the days after."""
+    return evaluate_on_later_days(_headlines(spark, folder), dt.date(2025, 2, 1))
+
+
 # -- the whole job -------------------------------------------------------------------------------
 
 def run_classification(spark: SparkSession, headlines: DataFrame, output_base: str) -> Fitted:
@@ -274,11 +323,13 @@ def run_classification(spark: SparkSession, headlines: DataFrame, output_base: s
     log.info("loaded %d headline rows", headlines.count())
     fitted = fit_and_score(training.training_rows(headlines))
     log.info("after cleaning: %d training rows", fitted.rows.count())
+    _log_labels(fitted.rows)
     predictions = fitted.predictions.persist(StorageLevel.MEMORY_AND_DISK)
     sinks.write_predictions_csv(predictions, output_base)
     sinks.write_probabilities_csv(predictions, output_base)
     sinks.write_predictions_parquet(predictions, output_base)
     log.info("scored %d rows", predictions.count())
+    _log_scored(predictions.select("clean_text", "label", "prediction", "probability"))
     for row in predictions.groupBy("prediction").count().orderBy("prediction").toLocalIterator():
         log.info("prediction %s: %d rows", row["prediction"], row["count"])
     return Fitted(rows=fitted.rows, model=fitted.model, predictions=predictions)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portada import tables
+from portada.functions.keys import utc_date
 from portada.operators import fetch
 from portada.session import fresh_work_dir
 from portada.sources import raw_store
+from portada.streaming.days import distinct_days
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +97,13 @@ def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
         "html_chars", F.char_length("html"))
 
 
+def fetch_pages_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily download job for every day of the download log, answered from that log."""
+    log = _log(spark, folder)
+    days = distinct_days(log.select(utc_date(F.col("fetched_at")).alias("day")), "day")
+    return fetch.replay_fetches(tables.load(spark, folder, "news_sources"), log, days)
+
+
 # -- reference SQL (DuckDB) over views named after the tables ------------------------------------
 
 _ATTEMPTS = """

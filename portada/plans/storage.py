@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portada import tables
-from portada.operators import fetch
+from portada.operators import fetch, pages
 from portada.operators.extract import HEADLINE_COLUMNS
-from portada.plans.backfill import rebuild_headline_table
-from portada.schemas import PARTITION_FIELDS
+from portada.operators.headline_table import audit_partitions, clean_headlines
+from portada.plans.backfill import extracted_rows, rebuild_headline_table, touched_partitions
+from portada.schemas import HEADLINES, PARTITION_FIELDS
 from portada.session import fresh_work_dir
 from portada.sources import catalog, headline_csv, raw_store
 
@@ -39,8 +40,8 @@ def headlines_from_downloads(spark: SparkSession, folder: str) -> DataFrame:
     log = tables.load(spark, folder, "fetch_responses")
     raw_store.write_raw_pages(fetch.collect_front_pages(log), f"{out}/snapshots")
     fetch.failed_attempts(log).write.parquet(f"{out}/failed")
-    pages = raw_store.snapshot_pages(raw_store.read_raw_pages(spark, f"{out}/snapshots"))
-    result = rebuild_headline_table(spark, pages, tables.load(spark, folder, "site_rules"),
+    snapshots = raw_store.snapshot_pages(raw_store.read_raw_pages(spark, f"{out}/snapshots"))
+    result = rebuild_headline_table(spark, snapshots, tables.load(spark, folder, "site_rules"),
                                     f"{out}/headlines/final", report_path=f"{out}/rejected")
     if not result.rows.isEmpty():
         catalog.register_headlines_table(spark, f"headlines_{uuid.uuid4().hex[:12]}",
@@ -48,6 +49,28 @@ def headlines_from_downloads(spark: SparkSession, folder: str) -> DataFrame:
     return result.rows.select(*HEADLINE_COLUMNS)
 
 
+def audit_headline_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Which partitions of the headline table are missing, outdated or without a page.
+
+    The table is compared with what its stored pages give today; nothing is changed.
+    """
+    accepted = pages.accepted_pages(tables.load(spark, folder, "raw_pages"))
+    return audit_partitions(tables.load(spark, folder, "headlines"),
+                            extracted_rows(accepted, tables.load(spark, folder, "site_rules")),
+                            touched_partitions(accepted))
+
+
+def clean_headline_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a copy of the headline table for analysis: one spelling per category, no repeats.
+
+    It is stored as Parquet, which keeps empty fields apart from nulls, partitioned as the table is.
+    """
+    out = f"{fresh_work_dir(spark, 'clean-headlines')}/headlines"
+    (clean_headlines(tables.load(spark, folder, "headlines")).hint("rebalance", *PARTITION_FIELDS)
+     .write.partitionBy(*PARTITION_FIELDS).parquet(out))
+    return spark.read.schema(HEADLINES).parquet(out)
+
+
 def _round_trip(spark: SparkSession, folder: str, name: str, write) -> DataFrame:
     out = f"{fresh_work_dir(spark, name)}/headlines/final"
     write(tables.load(spark, folder, "headlines"), out)

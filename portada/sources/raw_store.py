@@ -52,17 +52,29 @@ def snapshot_pages(snapshots: DataFrame) -> DataFrame:
         F.octet_length(html).cast("long").alias("length"), F.encode(html, "UTF-8").alias("content"))
 
 
-def _list_objects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Files under the page folder of each root, sub-folders included."""
-    for root in (r for batch in batches for r in batch.column("root").to_pylist()):
+def _listed(found: list[fs.FileInfo], base: str) -> Iterator[pa.RecordBatch]:
+    """Files with their size, and folders without one."""
+    for start in range(0, len(found), 10_000):
+        part = found[start:start + 10_000]
+        yield pa.record_batch(
+            [[f.path[len(base) + 1:] for f in part], [f.mtime for f in part],
+             [f.size if f.type == fs.FileType.File else None for f in part]], schema=_LISTED)
+
+
+def _list_folders(root: str, recursive: bool):
+    """A task that puts what folders hold in their place; files stay as they are."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = store_of(root)
-        found = store.get_file_info(
-            fs.FileSelector(f"{base}/{RAW_FOLDER}", allow_not_found=True, recursive=True))
-        files = [f for f in found if f.type == fs.FileType.File]
-        for start in range(0, len(files), 10_000):
-            part = files[start:start + 10_000]
-            yield pa.record_batch([[f.path[len(base) + 1:] for f in part], [f.mtime for f in part],
-                                   [f.size for f in part]], schema=_LISTED)
+        for batch in batches:
+            files = batch.filter(batch.column("length").is_valid())
+            if len(files):
+                yield files
+            for folder in batch.filter(batch.column("length").is_null()).column("raw_key").to_pylist():
+                found = store.get_file_info(
+                    fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive))
+                yield from _listed([f for f in found if not recursive or f.type == fs.FileType.File],
+                                   base)
+    return listed
 
 
 def _read_objects(root: str):
@@ -89,9 +101,13 @@ def scan_raw_pages(spark: SparkSession, root: str) -> DataFrame:
     Returns the raw page table schema (``raw_key, modification_time, length, content``), so a
     folder of page objects feeds the extraction jobs directly.  ``raw_key`` is the path relative
     to ``root``.  Files of any name are read, also empty ones and those that Spark's own sources
-    hide (``_x``, ``.x``).  One task lists names; the files are then read by all.  A missing folder
-    gives no rows.
+    hide (``_x``, ``.x``).  One task lists the page folder itself; its sub-folders are listed, and all
+    files read, by many.  A missing folder gives no rows.
     """
-    listed = (spark.range(1, numPartitions=1).select(F.lit(root).alias("root"))
-              .mapInArrow(_list_objects, StructType(RAW_PAGES.fields[:3])))
+    schema = StructType(RAW_PAGES.fields[:3])
+    top = spark.range(1, numPartitions=1).select(
+        F.lit(RAW_FOLDER).alias("raw_key"), F.lit(None).cast("timestamp").alias("modification_time"),
+        F.lit(None).cast("long").alias("length"))
+    listed = (top.mapInArrow(_list_folders(root, False), schema).repartition("raw_key")
+              .mapInArrow(_list_folders(root, True), schema))
     return listed.repartition("raw_key").mapInArrow(_read_objects(root), RAW_PAGES)
