@@ -10,18 +10,9 @@ from __future__ import annotations
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 NUM_FEATURES = 10_000
 
-_VECTOR = StructType([StructField("v", StructType([
-    StructField("type", IntegerType()),
-    StructField("size", IntegerType()),
-    StructField("indices", ArrayType(IntegerType())),
-    StructField("values", ArrayType(DoubleType())),
-]))])
-
-
 def _explode(df: DataFrame, column: str, alias: str, *keep: str) -> DataFrame:
     """One row per element of ``column``.
 
@@ -64,8 +55,8 @@ def with_term_counts(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataF
 
 
 def vector_parts(vector: Column) -> Column:
-    """Struct ``(type, size, indices, values)`` of an ML vector column, computed in the JVM."""
-    return F.from_json(F.to_json(F.struct(vector.alias("v"))), _VECTOR)["v"]
+    """Struct ``(type, size, indices, values)`` of an ML vector column."""
+    return F.unwrap_udt(vector)
 
 
 def sparse_arrays(vector: Column, index_name: str, value_name: str) -> list[Column]:

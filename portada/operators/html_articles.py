@@ -7,8 +7,7 @@ open elements.  The tree rules are lenient, like a forgiving HTML reader:
 * an end tag closes the nearest open element of its name and everything opened inside it; an end
   tag with no open element of that name is ignored; void elements (``img``, ``br``...) close at
   once; the end of input closes everything;
-* ``script`` and ``style`` hold no markup; their content, comments, and text inside ``template``,
-  ``rt`` and ``rp`` count as no text.
+* ``script`` and ``style`` hold no markup; their content and comments count as no text.
 
 For every ``<article>`` (nested ones too, numbered in start-tag order) the scanner reports:
 

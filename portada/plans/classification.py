@@ -84,7 +84,7 @@ def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows with their hashed counts scaled by the buckets' inverse document frequency."""
-    rows = _training(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _training(spark, folder)
     return classify.tf_idf_arrays(classify.fit_tf_idf(rows), rows)
 
 
@@ -182,7 +182,7 @@ def duplicate_headline_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass
 class Fitted:
-    rows: DataFrame         # training rows, persisted
+    rows: DataFrame         # training rows
     model: PipelineModel
     predictions: DataFrame  # the training rows scored by the model
 
@@ -200,9 +200,10 @@ def spread_for_training(rows: DataFrame) -> DataFrame:
 
 def fit_and_score(rows: DataFrame) -> Fitted:
     """Fit the classifier on ``rows`` and score the same rows."""
-    rows = spread_for_training(rows.select("label", "clean_text")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    model = classify.train_classifier(rows)
+    rows = rows.select("label", "clean_text")
+    spread = spread_for_training(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    model = classify.train_classifier(spread)
+    spread.unpersist()
     return Fitted(rows=rows, model=model, predictions=classify.predict(model, rows))
 
 
@@ -327,12 +328,13 @@ def run_classification(spark: SparkSession, headlines: DataFrame, output_base: s
     predictions = fitted.predictions.persist(StorageLevel.MEMORY_AND_DISK)
     sinks.write_predictions_csv(predictions, output_base)
     sinks.write_probabilities_csv(predictions, output_base)
-    sinks.write_predictions_parquet(predictions, output_base)
+    saved = sinks.write_predictions_parquet(predictions, output_base)
     log.info("scored %d rows", predictions.count())
     _log_scored(predictions.select("clean_text", "label", "prediction", "probability"))
     for row in predictions.groupBy("prediction").count().orderBy("prediction").toLocalIterator():
         log.info("prediction %s: %d rows", row["prediction"], row["count"])
-    return Fitted(rows=fitted.rows, model=fitted.model, predictions=predictions)
+    predictions.unpersist()
+    return Fitted(rows=fitted.rows, model=fitted.model, predictions=spark.read.parquet(saved))
 
 
 def classify_headline_folder(spark: SparkSession, input_path: str, output_base: str) -> Fitted:
@@ -550,100 +552,6 @@ FROM counts
 QUALIFY row_number() OVER (PARTITION BY label ORDER BY n DESC, term) <= 10"""
 
 
-# MurmurHash3 (x86, 32-bit, seed 42) of each term's UTF-8 bytes in DuckDB SQL: the hash MLlib's
-# HashingTF uses.  Values are kept as unsigned 32-bit numbers in BIGINT; products go through
-# HUGEINT.  Constants are the algorithm's published ones.
-def _mul32(a: str, b: str) -> str:
-    return f"((({a})::HUGEINT * ({b})) % 4294967296)::BIGINT"
-
-
-def _rotl32(x: str, r: int) -> str:
-    return f"(((({x}) << {r}) | (({x}) >> {32 - r})) & 4294967295)"
-
-
-def _mix(k: str) -> str:
-    return _mul32(_rotl32(_mul32(k, "3432918353"), 15), "461845907")
-
-
-_BUCKETS = f"""
-term_bytes AS (
-  SELECT term, list_transform(range(octet_length(encode(term))),
-           lambda i: ('0x' || substr(hex(encode(term)), 2 * i + 1, 2))::BIGINT) AS bs
-  FROM terms
-),
-term_blocks AS (
-  SELECT term, len(bs) AS n,
-         list_transform(range(len(bs) // 4), lambda j: bs[4 * j + 1] + (bs[4 * j + 2] << 8)
-                        + (bs[4 * j + 3] << 16) + (bs[4 * j + 4] << 24)) AS ks,
-         list_slice(bs, (len(bs) // 4) * 4 + 1, len(bs)) AS tail
-  FROM term_bytes
-),
-term_body AS (
-  SELECT term, n, tail,
-         list_reduce(list_prepend(42::BIGINT, ks::BIGINT[]),
-           lambda h, k: ({_mul32(_rotl32(f"xor(h, {_mix('k')})", 13), '5')} + 3864292196)
-                        % 4294967296) AS h
-  FROM term_blocks
-),
-term_hash AS (
-  SELECT term, xor(CASE WHEN len(tail) = 0 THEN h ELSE xor(h, {_mix(
-      "list_reduce(list_prepend(0::BIGINT, list_transform(range(len(tail)), "
-      "lambda i: tail[i + 1] << (8 * i))), lambda a, x: a | x)")}) END, n) AS h
-  FROM term_body
-),
-fmix1 AS (SELECT term, {_mul32("xor(h, h >> 16)", "2246822507")} AS h FROM term_hash),
-fmix2 AS (SELECT term, {_mul32("xor(h, h >> 13)", "3266489909")} AS h FROM fmix1),
-fmix3 AS (SELECT term, xor(h, h >> 16) AS h FROM fmix2),
-buckets AS (
-  SELECT term, CAST(((CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END) % 10000 + 10000)
-                    % 10000 AS INTEGER) AS bucket
-  FROM fmix3
-)"""
-
-_ROW_TERMS = f"""WITH {_TRAINING}, {_FILTERED},
-rows AS (SELECT row_number() OVER () AS rid, * FROM filtered),
-occurrences AS (SELECT rid, unnest(filtered_words) AS term FROM rows),
-terms AS (SELECT DISTINCT term FROM occurrences),
-{_BUCKETS},
-counted AS (
-  SELECT o.rid, b.bucket, CAST(count(*) AS DOUBLE) AS c
-  FROM occurrences o JOIN buckets b USING (term) GROUP BY o.rid, b.bucket
-),
-n_docs AS (SELECT count(*) AS n FROM rows),
-doc_freq AS (SELECT bucket, count(*) AS df FROM counted GROUP BY bucket),
-idf AS (
-  SELECT CAST(r.range AS INTEGER) AS bucket, coalesce(d.df, 0) AS doc_freq,
-         ln(((SELECT n FROM n_docs) + 1) / (coalesce(d.df, 0) + 1)) AS idf
-  FROM range(10000) r LEFT JOIN doc_freq d ON d.bucket = r.range
-)"""
-
-HASHING_TF_SQL = f"""{_ROW_TERMS},
-per_row AS (
-  SELECT rid, list(bucket ORDER BY bucket) AS bucket_index, list(c ORDER BY bucket) AS bucket_count
-  FROM counted GROUP BY rid
-)
-SELECT r.label, r.clean_text, coalesce(p.bucket_index, []::INTEGER[]) AS bucket_index,
-       coalesce(p.bucket_count, []::DOUBLE[]) AS bucket_count
-FROM rows r LEFT JOIN per_row p USING (rid)"""
-
-IDF_WEIGHTS_SQL = f"""{_ROW_TERMS}
-SELECT bucket, doc_freq, idf FROM idf"""
-
-TF_IDF_SQL = f"""{_ROW_TERMS},
-per_row AS (
-  SELECT c.rid, list(c.bucket ORDER BY c.bucket) AS bucket_index,
-         list(c.c * i.idf ORDER BY c.bucket) AS feature_value
-  FROM counted c JOIN idf i USING (bucket) GROUP BY c.rid
-)
-SELECT r.label, r.clean_text, coalesce(p.bucket_index, []::INTEGER[]) AS bucket_index,
-       coalesce(p.feature_value, []::DOUBLE[]) AS feature_value
-FROM rows r LEFT JOIN per_row p USING (rid)"""
-
-TERM_DOCUMENT_FREQUENCY_SQL = f"""{_ROW_TERMS},
-term_rows AS (SELECT term, count(DISTINCT rid) AS n_rows, count(*) AS n_occurrences
-              FROM occurrences GROUP BY term)
-SELECT t.term, t.n_rows, t.n_occurrences, b.bucket FROM term_rows t JOIN buckets b USING (term)"""
-
 OFFSITE_LINKS_BY_SOURCE_SQL = """
 WITH own AS (
   SELECT periodico,

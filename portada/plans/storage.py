@@ -15,19 +15,28 @@ from portada import tables
 from portada.operators import fetch, pages
 from portada.operators.extract import HEADLINE_COLUMNS
 from portada.operators.headline_table import audit_partitions, clean_headlines
-from portada.plans.backfill import extracted_rows, rebuild_headline_table, touched_partitions
+from portada.plans.backfill import (
+    BackfillResult, extracted_rows, rebuild_headline_table, touched_partitions,
+)
 from portada.schemas import HEADLINES, PARTITION_FIELDS
 from portada.session import fresh_work_dir
 from portada.sources import catalog, headline_csv, raw_store
 
 
+def _kept_rows(result: BackfillResult) -> DataFrame:
+    """The rows of a finished rebuild, stored in the checkpoint folder instead of in memory."""
+    rows = result.rows.select(*HEADLINE_COLUMNS).checkpoint()
+    result.release()
+    return rows
+
+
 def extract_headlines_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the headline table from every stored page; return the rows it now holds."""
     out = fresh_work_dir(spark, "headlines-backfill")
     result = rebuild_headline_table(
         spark, tables.load(spark, folder, "raw_pages"), tables.load(spark, folder, "site_rules"),
         f"{out}/headlines/final", report_path=f"{out}/rejected")
-    return result.rows.select(*HEADLINE_COLUMNS)
+    return _kept_rows(result)
 
 
 def headlines_from_downloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +55,7 @@ def headlines_from_downloads(spark: SparkSession, folder: str) -> DataFrame:
     if not result.rows.isEmpty():
         catalog.register_headlines_table(spark, f"headlines_{uuid.uuid4().hex[:12]}",
                                          f"{out}/headlines/final")
-    return result.rows.select(*HEADLINE_COLUMNS)
+    return _kept_rows(result)
 
 
 def audit_headline_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,12 @@ def test_script_style_and_comments_hold_no_text():
     assert first(frag)[0][3] == "Hi!"
 
 
+def test_templates_and_ruby_notes_hold_text():
+    frag = ('<span class="category"><template>Cul</template>tura</span>'
+            '<a href="/a"><ruby>T<rp>(</rp><rt>o</rt><rp>)</rp></ruby></a>')
+    assert first(frag)[0][2:4] == ("Cultura", "T(o)")
+
+
 def test_nested_articles_both_report_the_anchor():
     rows = scan_articles('<article><article><a href="/a">T</a></article></article>')
     assert rows == [(0, False, None, "T", "/a"), (1, True, None, "T", "/a")]

@@ -153,3 +153,35 @@ def test_page_object_folder_feeds_extraction(spark, scratch):
     rows = extract_headlines(raw_store.scan_raw_pages(spark, root), rules).collect()
     assert [(r.categoria, r.titular, r.enlace, r.day) for r in rows] == [
         ("Deportes", "Gol", "https://d.example/gol", "05")]
+
+
+def test_emptying_many_partitions_takes_few_jobs(spark, scratch):
+    path = f"{scratch}/final"
+    rows = spark.range(250).select(
+        F.lit("c").alias("categoria"), F.lit("t").alias("titular"), F.lit("/l").alias("enlace"),
+        F.concat(F.lit("p:%"), F.col("id")).alias("periodico"), F.lit("2025").alias("year"),
+        F.lit("01").alias("month"), F.lit("02").alias("day")).cache()
+    headline_csv.write_headlines_csv(rows, path)
+    spark.sparkContext.setJobGroup("emptying", "")
+    headline_csv.replace_partitions(spark, rows.where("periodico = 'p:%7'"), rows.where("periodico <> 'p:%8'"),
+                                    path, headline_csv.BATCH_DIALECT)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("emptying"))
+    spark.sparkContext.setJobGroup("other", "")
+    rows.unpersist()
+    assert sorted(r["periodico"] for r in headline_csv.scan_headlines(spark, path).collect()) == ["p:%7", "p:%8"]
+    assert jobs < 20
+    kept = glob.glob(f"{path}/periodico=p%3A%259/year=2025/month=01/day=02/part-*")
+    assert [open(f, "rb").read() for f in kept] == [b'"categoria","titular","enlace"\n']
+
+
+def test_page_objects_in_sub_folders(spark, scratch):
+    """Hidden and empty files count, at any depth."""
+    names = ["a.html", "_x.html", ".y.html", "one/b.html", "one/deep/er/c.html", "two/_z", "two/d.html"]
+    for name in names:
+        file = f"{scratch}/headlines/raw/{name}"
+        os.makedirs(os.path.dirname(file), exist_ok=True)
+        open(file, "w").write("" if name == "two/d.html" else name)
+    found = {r["raw_key"]: (r["length"], bytes(r["content"]).decode())
+             for r in raw_store.scan_raw_pages(spark, scratch).collect()}
+    assert found == {f"headlines/raw/{n}": (0, "") if n == "two/d.html" else (len(n), n) for n in names}
+    assert raw_store.scan_raw_pages(spark, f"{scratch}/none").count() == 0

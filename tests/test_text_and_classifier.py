@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from portada.functions.text import clean_text
@@ -32,6 +34,38 @@ def test_tokens_and_stop_words(spark):
     assert got[3] == ["de", "la"]
 
 
+def test_features_by_hand(spark, data_root):
+    """Counts, weights and frequencies from the filtered words, with MLlib's bucket of each word."""
+    folder = str(data_root / "sf0.001")
+    rows = [(r["label"], r["clean_text"], r["filtered_words"])
+            for r in classification.remove_stop_words(spark, folder).collect()]
+    hashing = features.hashing_tf()
+    bucket = {w: hashing.indexOf(w) for w in {w for *_, words in rows for w in words}}
+    counted = [Counter(bucket[w] for w in words) for *_, words in rows]
+    doc_freq = Counter(b for own in counted for b in own)
+    idf = {b: math.log((len(rows) + 1) / (doc_freq[b] + 1)) for b in range(features.NUM_FEATURES)}
+
+    def arrays(own, weight):
+        return sorted(own), [weight(b) for b in sorted(own)]
+
+    found = Counter(map(str, classification.hashing_tf(spark, folder).collect()))
+    assert found == Counter(str(Row(label=r[0], clean_text=r[1], bucket_index=arrays(own, float)[0],
+                                    bucket_count=[float(own[b]) for b in sorted(own)]))
+                            for r, own in zip(rows, counted))
+    weights = {(r["bucket"], r["doc_freq"]): r["idf"] for r in classification.idf_weights(spark, folder).collect()}
+    assert weights == pytest.approx({(b, doc_freq[b]): idf[b] for b in idf})
+    scaled = sorted(((r["clean_text"], r["label"], r["feature_value"])
+                     for r in classification.tf_idf(spark, folder).collect()), key=str)
+    wanted = sorted(((r[1], r[0], arrays(own, lambda b: own[b] * idf[b])[1])
+                     for r, own in zip(rows, counted)), key=str)
+    assert [x[:2] for x in scaled] == [x[:2] for x in wanted]
+    assert [v for x in scaled for v in x[2]] == pytest.approx([v for x in wanted for v in x[2]])
+    terms = {r["term"]: tuple(r)[1:] for r in classification.term_document_frequency(spark, folder).collect()}
+    in_rows = Counter(w for *_, words in rows for w in set(words))
+    total = Counter(w for *_, words in rows for w in words)
+    assert terms == {w: (in_rows[w], total[w], bucket[w]) for w in bucket}
+
+
 def test_known_buckets(spark):
     terms = spark.createDataFrame([("",), ("gol",), ("casa",), ("economía",), ("niño",)], "term string")
     got = {r.term: r.bucket for r in features.term_buckets(terms).collect()}
