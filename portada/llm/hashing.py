@@ -32,6 +32,36 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned integers.
+
+    Places are put into the low bits of the keys, since sorting values is much faster than sorting
+    places.  Keys that differ only in the bits so lost are put right afterwards.
+    """
+    if not len(keys):
+        return np.zeros(0, np.int64)
+    mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys.astype(np.uint64) << np.uint64(min(63, 64 - int(keys.max()).bit_length()))
+    packed = (packed & ~mask) | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & mask).astype(np.int64)
+    found = keys[order]
+    return order[np.argsort(found, kind="stable")] if (found[1:] < found[:-1]).any() else order
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Different unsigned integers in order, where each is first, which one each key is, and how
+    often each occurs."""
+    order = sort_order(keys)
+    found = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = found[1:] != found[:-1]
+    starts = np.flatnonzero(new)
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return found[starts], order[starts], which, np.diff(np.r_[starts, len(keys)])
+
+
 class SpanHashes:
     """Hashes of any spans of one byte array, each in constant time."""
 

@@ -22,7 +22,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portada.llm.hashing import LOWER, SpanHashes, mix, text_slices, word_spans
+from portada.llm.hashing import (
+    LOWER, SpanHashes, distinct, mix, sort_order, text_slices, word_spans,
+)
 from portada.session import fresh_work_dir
 
 SHARD_BYTES = 16 << 20
@@ -95,12 +97,14 @@ class StoredRows:
         bits = _lead_bits(len(rest))
         lead = (hashes >> np.uint64(64 - bits)).astype(np.int64)
         wanted = (hashes >> np.uint64(32 - bits)).astype(np.uint32)
-        low, end = starts[lead].astype(np.int64), starts[lead + 1].astype(np.int64)
-        high = end
-        while (low < high).any():
-            middle = (low + high) // 2
-            less = (low < high) & (rest[np.minimum(middle, len(rest) - 1)] < wanted)
-            low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(middle, high))
+        low, end = starts[lead].astype(np.int32), starts[lead + 1].astype(np.int32)
+        # Move on by halving steps while the values passed are still less than the one wanted.
+        step = 1 << int((end - low).max(initial=0)).bit_length() >> 1
+        while step:
+            ahead = low + np.int32(step - 1)
+            less = (rest.take(ahead, mode="clip") < wanted) & (ahead < end)
+            low += less.astype(np.int32) * np.int32(step)
+            step >>= 1
         own = np.flatnonzero(low < end)
         own = own[rest[low[own]] == wanted[own]]
         return own, low[own]
@@ -110,7 +114,8 @@ class StoredRows:
         found = np.zeros((len(self.counts), len(hashes)))
         own, places = self._places(0, hashes)
         found[:, own] = self.counts[:, places]
-        found[:2, self._places(1, hashes)[0]] = 1
+        left = np.flatnonzero(found[0] == 0)
+        found[:2, left[self._places(1, hashes[left])[0]]] = 1
         return found
 
 
@@ -146,7 +151,7 @@ def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Equal keys as one, in order, with the sum of their counts."""
-    order = np.argsort(keys, kind="stable")
+    order = sort_order(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
@@ -157,7 +162,9 @@ def _dealt(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator
 
     In the order of their first words, runs compress better.
     """
-    order = np.lexsort((*keys[-2::-1], shards)) if keys.ndim > 1 else np.argsort(shards, kind="stable")
+    order = np.arange(len(shards))
+    for part in (*(keys[-2::-1] if keys.ndim > 1 else ()), shards):
+        order = order[sort_order(part[order])]
     shards, keys, counts = shards[order], keys[..., order], counts[order].astype(np.int64)
     edges = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1], True][:len(shards) + 1])
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
@@ -184,7 +191,7 @@ def _merged_runs(shard: pa.Table, words: int) -> tuple[int, np.ndarray, np.ndarr
     hashes, and how often each run occurs."""
     runs = np.concatenate([unpack(k.as_py()).reshape(words, -1) for k in shard.column("keys")], 1)
     counts = np.concatenate([unpack(c.as_py(), np.int64) for c in shard.column("counts")])
-    hashes, at, back = np.unique(_run_hash(*runs), return_index=True, return_inverse=True)
+    hashes, at, back, _ = distinct(_run_hash(*runs))
     return (shard.column("shard")[0].as_py(), runs[:, at], hashes,
             np.bincount(back, counts).astype(np.int64))
 
@@ -268,7 +275,8 @@ class Reader:
     def _by_shard(self, hashes: np.ndarray, stored: frozenset[int]
                   ) -> Iterator[tuple[int, np.ndarray]]:
         shards = _pair_shards(hashes, self.model.pair_shards)
-        order = np.lexsort((hashes, shards))
+        order = sort_order(hashes)
+        order = order[sort_order(shards[order])]
         edges = np.flatnonzero(np.r_[True, np.diff(shards[order]) > 0, True][:len(order) + 1])
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
             if (shard := int(shards[order[a]])) in stored:
@@ -294,7 +302,7 @@ class Reader:
     def score(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The count and the log10 probability of each token, given those before it."""
         model = self.model
-        hashes, at = np.unique(found, return_inverse=True)
+        hashes, _, at, _ = distinct(found)
         ids, counts = self.words(hashes)
         first, once, twice, more, follows = self.statistics(ids)
         d, u = np.array(model.pair_discounts), np.array(model.word_discounts)
@@ -303,7 +311,7 @@ class Reader:
         rest = np.where(first > 0, (d[1] * once + d[2] * twice + d[3] * more)
                         / np.maximum(first, 1), 1.0)
         before = np.r_[np.searchsorted(hashes, END), at[:-1]]
-        keys, back = np.unique(_run_hash(ids[before], ids[at]), return_inverse=True)
+        keys, _, back, _ = distinct(_run_hash(ids[before], ids[at]))
         pairs = self.pairs(keys)
         pairs = np.maximum(pairs - d[np.minimum(pairs, 3).astype(int)], 0)[back]
         chance = pairs / np.maximum(first[before], 1) + rest[before] * word[at]
@@ -389,23 +397,23 @@ def fit(texts: DataFrame, text_col: str = "text", order: int = 3) -> Model:
 
     def count_runs(batches):
         for found in _gathered(batches):
-            hashes, at = np.unique(found, return_inverse=True)
+            hashes, _, at, _ = distinct(found)
             ids = reader(words).words(hashes)[0]
             runs = np.array([*_contexts(ids[at], ids[np.searchsorted(hashes, END)]),
                              ids[at]]).astype(np.uint64)[-order:]
-            _, at, counts = np.unique(_run_hash(*runs), return_index=True, return_counts=True)
+            _, at, _, counts = distinct(_run_hash(*runs))
             runs = runs[:, at]
             yield from _dealt(_pair_shards(_run_hash(*runs[:2]), words.pair_shards), runs, counts)
 
     def store_triples(shard: pa.Table) -> pa.Table:
         number, runs, hashes, counts = _merged_runs(shard, 3)
         put_rows(f"{words.path}/triples-{number}", hashes, counts)
-        pairs, at = np.unique(_run_hash(*runs[:2]), return_inverse=True)
+        pairs, _, at, _ = distinct(_run_hash(*runs[:2]))
         put_rows(f"{words.path}/contexts-{number}", pairs, *(
             np.bincount(at, w, len(pairs)) for w in (counts, counts == 1, counts == 2, counts > 2)))
         # Only ends stand before a text, so pairs that begin one keep their full counts.
         begins = (runs[0] == end_id) & (runs[1] == end_id)
-        _, at, back = np.unique(_run_hash(*runs[1:]), return_index=True, return_inverse=True)
+        _, at, back, _ = distinct(_run_hash(*runs[1:]))
         counts = np.bincount(back, np.where(begins, counts, 1))
         pairs = runs[1:, at]
         return pa.Table.from_batches(list(

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from portada.llm import language_model as lm
+from portada.llm.hashing import distinct, sort_order
 
 
 def test_scores(spark):
@@ -103,3 +104,26 @@ def test_without_training_texts(spark):
     found = lm.score_texts(docs, lm.fit(docs.limit(0))).collect()
     assert [r["n_tokens"] for r in found] == [3, 1]
     assert all(r["n_known"] == 0 and r["score"] <= 0 for r in found)
+
+
+def test_sort_order():
+    random = np.random.default_rng(0)
+    for high in (1, 2, 300, 2**40, 2**64 - 1):
+        for size in (0, 1, 5, 5000):
+            keys = random.integers(0, high, size, np.uint64, endpoint=True)
+            keys = np.r_[keys, keys[:size // 2], keys[:size // 3] ^ np.uint64(1)]
+            assert sort_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+            wanted = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            assert all((a == b).all() for a, b in zip(distinct(keys), wanted))
+
+
+def test_stored_rows(tmp_path):
+    random = np.random.default_rng(1)
+    for size in (0, 1, 2, 700, 40_000):
+        keys = np.unique(random.integers(0, 2**64 - 1, size, np.uint64))
+        rows = random.integers(1, 4, (2, len(keys)))
+        rows[1, rows[0] == 1] = 1
+        lm.put_rows(f"{tmp_path}/{size}", keys, *rows)
+        stored = lm.StoredRows(lm.map_file(f"{tmp_path}/{size}"), 2)
+        assert (stored.of(keys) == rows).all()
+        assert not stored.of(random.integers(0, 2**64 - 1, 500, np.uint64)).any()
