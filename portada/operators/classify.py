@@ -7,6 +7,9 @@ intercept, standardised features).  It is fitted on every training row with no s
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, IndexToString, StringIndexer
@@ -42,6 +45,22 @@ def train_classifier(rows: DataFrame, num_features: int = NUM_FEATURES,
     return build_classifier(num_features, max_iter).fit(rows.select("label", "clean_text"))
 
 
+def train_with_penalties(rows: DataFrame, penalties: Sequence[float]) -> Iterator[
+        tuple[float, PipelineModel]]:
+    """The classifier fitted once per penalty on the (standardised) weights.
+
+    The stages before the regression do not depend on it and are fitted and applied once.
+    """
+    *before, regression = build_classifier().getStages()
+    prepared = Pipeline(stages=before).fit(rows)
+    features = prepared.transform(rows).select("features", "labelIndex") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    for penalty in penalties:
+        fitted = regression.copy({regression.regParam: penalty}).fit(features)
+        yield penalty, PipelineModel(stages=[*prepared.stages, fitted])
+    features.unpersist()
+
+
 def class_labels(model: PipelineModel) -> list[str]:
     """Label names in class-index order (the fitted indexer's labels)."""
     return list(model.stages[4].labelsArray[0])

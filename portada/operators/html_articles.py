@@ -68,7 +68,7 @@ def parse_rule(rule: str | None) -> tuple[str | None, str | None, str | None]:
     return (tag.lower() or None), (cls or None), None
 
 
-class _Collector:
+class Collector:
     """Accumulates stripped text runs while one element is open."""
 
     __slots__ = ("parts", "open")
@@ -85,8 +85,8 @@ class _Article:
         self.pos = pos
         self.nested = nested
         self.category: str | None = None
-        self.category_text: _Collector | None = None
-        self.anchor: _Collector | None = None
+        self.category_text: Collector | None = None
+        self.anchor: Collector | None = None
         self.href: str | None = None
         self.anchor_seen = False
 
@@ -103,10 +103,10 @@ class ArticleScanner(HTMLParser):
         self.cat_attr = attr
         self.articles: list[_Article] = []
         # Open elements: (name, collectors closed when this element closes).
-        self.stack: list[tuple[str, list[_Collector]]] = []
+        self.stack: list[tuple[str, list[Collector]]] = []
         self.open_counts: dict[str, int] = {}
         self.open_articles: list[_Article] = []
-        self.active: list[_Collector] = []
+        self.active: list[Collector] = []
         self.pending: list[str] = []
         self.non_text_depth = 0
 
@@ -138,7 +138,7 @@ class ArticleScanner(HTMLParser):
     # -- elements ------------------------------------------------------------------------------
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._flush()
-        closers: list[_Collector] = []
+        closers: list[Collector] = []
         attr_map: dict[str, str] = {}
         for name, value in attrs:
             attr_map[name] = "" if value is None else value
@@ -152,13 +152,13 @@ class ArticleScanner(HTMLParser):
         for open_article in self.open_articles:
             if (self.cat_tag is not None and open_article.category_text is None
                     and tag == self.cat_tag and self._class_matches(attr_map)):
-                collector = _Collector()
+                collector = Collector()
                 open_article.category_text = collector
                 closers.append(collector)
             if tag == "a" and not open_article.anchor_seen:
                 open_article.anchor_seen = True
                 open_article.href = attr_map.get("href")
-                collector = _Collector()
+                collector = Collector()
                 open_article.anchor = collector
                 closers.append(collector)
         self.active.extend(closers)

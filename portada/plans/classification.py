@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -19,14 +20,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 from portada import tables
 from portada.functions.text import UNCATEGORISED, clean_text as clean_text_of
 from portada.functions.text import probability_string as probability_string_of
-from portada.operators import classify, features, reports, training
+from portada.operators import classify, features, reports, stories, training
 from portada.operators.extract import extract_headlines
 from portada.session import checkpoint_root, fresh_work_dir
-from portada.sources import headline_csv
+from portada.sources import headline_csv, models
 from portada.sources import predictions as sinks
 
 log = logging.getLogger(__name__)
 
+# Penalties on large weights that tuning tries; 0 is the classifier's own setting.
+PENALTIES = (0.0, 0.001, 0.01, 0.1)
+
 
 def _headlines(spark: SparkSession, folder: str) -> DataFrame:
     return tables.load(spark, folder, "headlines")
@@ -173,6 +177,11 @@ def trending_words_daily(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trending_words(features.remove_stop_words(rows))
 
 
+def group_headlines_into_stories(spark: SparkSession, folder: str) -> DataFrame:
+    """Headlines that tell one story in similar words: which newspapers ran it, and for how long."""
+    return stories.group_headlines_into_stories(_headlines(spark, folder))
+
+
 def duplicate_headline_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Partitions holding exact duplicate rows, with the number of extra copies."""
     return reports.duplicate_headline_rows(_headlines(spark, folder))
@@ -317,6 +326,53 @@ def evaluate_classifier_on_later_days(spark: SparkSession, folder: str) -> DataF
     return evaluate_on_later_days(_headlines(spark, folder), dt.date(2025, 2, 1))
 
 
+def try_penalties(rows: DataFrame, penalties: Sequence[float], parts: int = 3) -> DataFrame:
+    """``penalty, n_scored, n_correct, chosen``: cross-validated hits of the classifier per penalty.
+
+    Each of ``parts`` parts is scored by a classifier fitted on the others.  Rows of equal text share a
+    part, so no text is scored by a classifier that has seen it.  Words and labels are weighed once for
+    a part and serve all penalties.  The smallest of the best penalties is chosen.
+    """
+    rows = rows.select("label", "clean_text", F.pmod(F.xxhash64("clean_text"), F.lit(parts)).alias("part"))
+    rows = spread_for_training(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    correct = dict.fromkeys(penalties, 0)
+    for part in range(parts):
+        own, others = (rows.where(where) for where in (F.col("part") == part, F.col("part") != part))
+        if own.isEmpty() or others.isEmpty():
+            continue
+        for penalty, model in classify.train_with_penalties(others, penalties):
+            scored = classify.score_text(model, own)
+            correct[penalty] += scored.where("predicted_label = label").count()
+    best = min(penalties, key=lambda penalty: (-correct[penalty], penalty))
+    n_rows = rows.count()
+    rows.unpersist()
+    return rows.sparkSession.createDataFrame(
+        [(penalty, n_rows, correct[penalty], penalty == best) for penalty in penalties],
+        "penalty double, n_scored bigint, n_correct bigint, chosen boolean")
+
+
+def tune_and_save(headlines: DataFrame, path: str) -> DataFrame:
+    """Choose the classifier's penalty by cross-validation and save the one fitted with it on all rows.
+
+    Returns :func:`try_penalties`.  ``portada.sources.models.load_classifier`` reads the classifier;
+    without training rows none is saved.
+    """
+    rows = training.training_rows(headlines)
+    tried = try_penalties(rows, PENALTIES)
+    if not rows.isEmpty():
+        penalty = tried.where("chosen").first()["penalty"]
+        spread = spread_for_training(rows).persist(StorageLevel.MEMORY_AND_DISK)
+        [(_, model)] = classify.train_with_penalties(spread, [penalty])
+        spread.unpersist()
+        models.save_classifier(rows.sparkSession, model, path)
+    return tried
+
+
+def tune_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows the classifier labels right under each penalty, and which penalty it is saved with."""
+    return tune_and_save(_headlines(spark, folder), fresh_work_dir(spark, "tuned-classifier"))
+
+
 # -- the whole job -------------------------------------------------------------------------------
 
 def run_classification(spark: SparkSession, headlines: DataFrame, output_base: str) -> Fitted:

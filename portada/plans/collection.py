@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from portada import tables
 from portada.functions.keys import utc_date
-from portada.operators import fetch
+from portada.operators import fetch, stories
 from portada.session import fresh_work_dir
 from portada.sources import raw_store
 from portada.streaming.days import distinct_days
@@ -104,6 +104,11 @@ def fetch_pages_replay(spark: SparkSession, folder: str) -> DataFrame:
     return fetch.replay_fetches(tables.load(spark, folder, "news_sources"), log, days)
 
 
+def front_page_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """How long, and how high, each link stayed on a newspaper's front page, from every download."""
+    return stories.front_page_stays(_log(spark, folder), tables.load(spark, folder, "site_rules"))
+
+
 # -- reference SQL (DuckDB) over views named after the tables ------------------------------------
 
 _ATTEMPTS = """

@@ -16,6 +16,7 @@ from portada.functions.text import absolute_link as absolute_link_of
 from portada.functions.text import default_category as default_category_of
 from portada.operators import extract, pages
 from portada.operators.html_articles import explode_articles as explode
+from portada.operators.rule_search import suggest_site_rules as suggest_rules
 from portada.session import fresh_work_dir
 
 ELEMENT_RULE = "span.category"
@@ -161,6 +162,15 @@ def absolute_link(spark: SparkSession, folder: str) -> DataFrame:
                          absolute_link_of(F.col("href"), F.col("base_url")).alias("enlace"))
 
 
+def suggest_site_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Per newspaper, the rule that reads most known categories, beside the rule in use.
+
+    Serves to add newspapers, and to notice rules that a redesign has broken.
+    """
+    return suggest_rules(pages.accepted_pages(_raw(spark, folder)), _rules(spark, folder),
+                         tables.load(spark, folder, "headlines"))
+
+
 # -- headlines -----------------------------------------------------------------------------------
 
 def extract_headlines(spark: SparkSession, folder: str) -> DataFrame:
