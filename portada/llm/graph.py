@@ -1,4 +1,4 @@
-"""Connected components of a link table, and comparing all members of large groups in blocks."""
+"""Comparing all members of large groups in blocks."""
 
 from __future__ import annotations
 
@@ -6,40 +6,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portada.session import checkpoint_root
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``node, root`` for every node of ``links`` (columns ``a``, ``b``): the smallest node that
-    its links reach.
-
-    Each round hangs every node's neighbours on its smallest neighbour, first the larger ones, then
-    the smaller ones, so the number of rounds grows with the logarithm of the longest path.  Rounds
-    are aggregations and joins, written to the checkpoint folder; no group is gathered anywhere.  The
-    smallest neighbours are stored before they are joined, so that Spark can split a node that has
-    very many links.
-    """
-    checkpoint_root(links.sparkSession)
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
-        .where("a <> b").distinct().checkpoint()
-    before = None
-    while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")).checkpoint()
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"),
-                                                            F.col("m").alias("b"))
-        large = large.where("a <> b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")) \
-            .union(least.select("a", F.col("m").alias("b"))).where("a <> b").distinct()
-        edges = small.checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
-        if now == before:
-            break
-        before = now
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
-
 
 def in_cells(members: DataFrame, group: str, row: str, size: int) -> DataFrame:
     """Deal groups into cells so that each two members of a group meet in one cell.

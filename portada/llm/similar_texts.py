@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portada.llm.graph import components, in_cells, local_roots
+from portada.llm.graph import in_cells, local_roots
 from portada.llm.hashing import mix, shingle_sets, text_slices
+from portada.operators.components import components
 from portada.session import checkpoint_root
 
 SHINGLE_WORDS = 5
