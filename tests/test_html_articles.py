@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import html as html_lib
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from portada.operators.extract import extract_headlines
-from portada.operators.html_articles import scan_articles
+from portada.operators.html_articles import _article_batches, scan_articles
 from portada.schemas import RAW_PAGES, SITE_RULES
 
 BASE = "https://news.example"
@@ -125,3 +126,14 @@ def test_render_then_scan_round_trip(articles):
     expected = [(i, False, None if c is None else c.strip(), h.strip(), u)
                 for i, (c, h, u) in enumerate(articles)]
     assert rows == expected
+
+
+def test_articles_of_a_large_batch_leave_in_parts():
+    page = "".join(f'<article><a href="/{i}">T{i}</a></article>' for i in range(400))
+    batch = pa.record_batch([["a", "b", "c", "d", "e", "f", "g"], [page] * 6 + [None]],
+                            names=["raw_key", "html"])
+    parts = list(_article_batches(iter([batch]), "html", None, None, ["raw_key"], "article"))
+    assert [part.num_rows for part in parts] == [1200, 1200]
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [(r["raw_key"], r["article_pos"], r["titular"], r["href"]) for r in rows] == [
+        (key, i, f"T{i}", f"/{i}") for key in "abcdef" for i in range(400)]
