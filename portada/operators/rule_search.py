@@ -51,16 +51,16 @@ def article_readings(pages: DataFrame, longest: int) -> DataFrame:
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for periodico, html in zip(*(column.to_pylist() for column in batch.columns)):
+            for periodico, html in zip(*batch.columns):  # one page at a time becomes a string
                 scanner = RuleScanner()
-                scanner.feed(html)
+                scanner.feed(html.as_py())
                 rows = [("", None)] + [(None, article[-1]) for article in scanner.finish()]
                 for readings in scanner.readings:
                     texts = ((rule, "".join(parts)) for rule, parts in readings.items())
                     rows += [(rule, text) for rule, text in texts if 0 < len(text) <= longest]
                 rules, values = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([periodico] * len(rows), pa.string()), pa.array(rules, pa.string()),
+                    [pa.array([periodico.as_py()] * len(rows), pa.string()), pa.array(rules, pa.string()),
                      pa.array(values, pa.string())], names=["periodico", "rule", "value"])
 
     return pages.select("periodico", "html").mapInArrow(
