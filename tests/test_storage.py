@@ -185,3 +185,13 @@ def test_page_objects_in_sub_folders(spark, scratch):
              for r in raw_store.scan_raw_pages(spark, scratch).collect()}
     assert found == {f"headlines/raw/{n}": (0, "") if n == "two/d.html" else (len(n), n) for n in names}
     assert raw_store.scan_raw_pages(spark, f"{scratch}/none").count() == 0
+
+
+def test_a_day_takes_one_file_and_no_checksum(spark, scratch):
+    days = [("C", f"t{i}", "/t", "p1", "2025", "06", f"{day:02}") for day in range(1, 31) for i in range(5)]
+    path = f"{scratch}/final"
+    for rows in (days, days[:50]):  # a new table, then ten of its days replaced
+        headline_csv.write_headlines_csv(_table(spark, rows), path)
+        stored = [name for _, _, names in os.walk(f"{path}/periodico=p1") for name in names]
+        assert len(stored) == 30 and all(name.endswith(".csv") for name in stored)
+        assert _back(spark, path) == _expected(days)
