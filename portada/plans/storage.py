@@ -21,6 +21,7 @@ from portada.plans.backfill import (
 from portada.schemas import HEADLINES, PARTITION_FIELDS
 from portada.session import fresh_work_dir
 from portada.sources import catalog, headline_csv, raw_store
+from portada.sources.partitioned import partition_writer
 
 
 def _kept_rows(result: BackfillResult) -> DataFrame:
@@ -75,8 +76,8 @@ def clean_headline_table(spark: SparkSession, folder: str) -> DataFrame:
     It is stored as Parquet, which keeps empty fields apart from nulls, partitioned as the table is.
     """
     out = f"{fresh_work_dir(spark, 'clean-headlines')}/headlines"
-    (clean_headlines(tables.load(spark, folder, "headlines")).hint("rebalance", *PARTITION_FIELDS)
-     .write.partitionBy(*PARTITION_FIELDS).parquet(out))
+    rows = clean_headlines(tables.load(spark, folder, "headlines"))
+    partition_writer(rows.hint("rebalance", *PARTITION_FIELDS[:-1]), out, *PARTITION_FIELDS).parquet(out)
     return spark.read.schema(HEADLINES).parquet(out)
 
 
