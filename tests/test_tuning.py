@@ -1,5 +1,7 @@
 """Choosing the classifier's penalty, and saved classifiers."""
 
+from pyspark.sql import functions as F
+
 from portada.operators import classify
 from portada.operators.training import training_rows
 from portada.plans import classification
@@ -47,3 +49,11 @@ def test_tables_with_little_to_learn(spark, scratch):
         tried = classification.tune_and_save(headline_table(spark, rows), f"{scratch}/{len(rows)}").collect()
         assert [(r["n_scored"], r["n_correct"], r["chosen"]) for r in tried] == [
             (len(rows), 0, i == 0) for i in range(4)]
+
+
+def test_tasks_score_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(classification, "ROWS_PER_TASK", 10)
+    rows = training_rows(headline_table(spark, [("ab"[i % 2], f"word {'xyz'[i % 3]}") for i in range(200)]))
+    scored = classification.fit_and_score(rows.coalesce(1)).predictions
+    sizes = scored.groupBy(F.spark_partition_id()).count().select("count").collect()
+    assert sum(s[0] for s in sizes) == 200 and max(s[0] for s in sizes) <= 20
