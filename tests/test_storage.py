@@ -195,3 +195,31 @@ def test_a_day_takes_one_file_and_no_checksum(spark, scratch):
         stored = [name for _, _, names in os.walk(f"{path}/periodico=p1") for name in names]
         assert len(stored) == 30 and all(name.endswith(".csv") for name in stored)
         assert _back(spark, path) == _expected(days)
+
+
+def test_new_partitions_are_written_without_starting_processes(spark, scratch):
+    """Hadoop starts one for every new file and folder of a local disk, which takes most of a write."""
+    last_pid = "/proc/sys/kernel/ns_last_pid"
+    rows = _table(spark, [("C", f"t{i}", "/t", f"p{i}", "2025", "06", "01") for i in range(400)])
+    headline_csv.write_headlines_csv(rows, f"{scratch}/first")  # starts the workers
+    before = int(open(last_pid).read())
+    headline_csv.write_headlines_csv(rows, f"{scratch}/second")
+    assert int(open(last_pid).read()) - before < 800
+    assert headline_csv.scan_headlines(spark, f"{scratch}/second").count() == 400
+
+
+def test_partitions_written_by_spark_are_replaced_whole(spark, scratch):
+    path = f"{scratch}/final"
+    for _ in range(2):
+        headline_csv.write_headlines_csv(_table(spark), path, mode="append")
+    assert len(_back(spark, path)) == 2 * len(ROWS)
+    headline_csv.write_headlines_csv(_table(spark, ROWS[1:2]), path)
+    assert _back(spark, path) == sorted(_expected(ROWS[1:2]) + 2 * _expected(ROWS[2:]), key=_key)
+
+
+def test_null_and_empty_partition_keys_share_a_folder(spark, scratch):
+    path = f"{scratch}/final"
+    rows = [("a", "t", "/l", key, "2025", "01", "02") for key in (None, "", "p/é {1}%")]
+    headline_csv.write_headlines_csv(_table(spark, rows), path)
+    assert sorted(str(r["periodico"]) for r in headline_csv.scan_headlines(spark, path).collect()) == [
+        "None", "None", "p/é {1}%"]
