@@ -21,7 +21,7 @@ from portada.plans.backfill import (
 from portada.schemas import HEADLINES, PARTITION_FIELDS
 from portada.session import fresh_work_dir
 from portada.sources import catalog, headline_csv, raw_store
-from portada.sources.partitioned import partition_writer
+from portada.sources.partitioned import overwrite_partitions
 
 
 def _kept_rows(result: BackfillResult) -> DataFrame:
@@ -77,7 +77,7 @@ def clean_headline_table(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = f"{fresh_work_dir(spark, 'clean-headlines')}/headlines"
     rows = clean_headlines(tables.load(spark, folder, "headlines"))
-    partition_writer(rows.hint("rebalance", *PARTITION_FIELDS[:-1]), out, *PARTITION_FIELDS).parquet(out)
+    overwrite_partitions(rows, out, PARTITION_FIELDS, "parquet")
     return spark.read.schema(HEADLINES).parquet(out)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from portada.schemas import RAW_PAGES, RAW_SNAPSHOTS
-from portada.sources.partitioned import partition_writer
+from portada.sources.partitioned import overwrite_partitions
 from portada.sources.paths import store_of
 
 RAW_FOLDER = "headlines/raw"
@@ -34,8 +34,8 @@ def write_raw_pages(snapshots: DataFrame, path: str) -> None:
     ``snapshots`` holds one row per source and day (``collect_front_pages``).  Other partitions
     keep their snapshot, and writing the same snapshots again changes nothing.
     """
-    rows = snapshots.select(*[f.name for f in RAW_SNAPSHOTS.fields]).hint("rebalance", "periodico")
-    partition_writer(rows, path, "periodico", "fecha").parquet(path)
+    rows = snapshots.select(*[f.name for f in RAW_SNAPSHOTS.fields])
+    overwrite_partitions(rows, path, ["periodico", "fecha"], "parquet")
 
 
 def read_raw_pages(spark: SparkSession, path: str) -> DataFrame:
