@@ -1,5 +1,8 @@
 """Choosing the classifier's penalty, and saved classifiers."""
 
+import threading
+
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from portada.operators import classify
@@ -57,3 +60,17 @@ def test_tasks_score_a_bounded_number_of_rows(spark, monkeypatch):
     scored = classification.fit_and_score(rows.coalesce(1)).predictions
     sizes = scored.groupBy(F.spark_partition_id()).count().select("count").collect()
     assert sum(s[0] for s in sizes) == 200 and max(s[0] for s in sizes) <= 20
+
+
+def test_penalties_are_fitted_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2)
+    fit = LogisticRegression._fit
+
+    def waiting_fit(regression, rows):
+        both.wait(timeout=60)
+        return fit(regression, rows)
+
+    monkeypatch.setattr(LogisticRegression, "_fit", waiting_fit)
+    rows = spark.createDataFrame([("a", "gana cali"), ("b", "sube bolsa")] * 3, "label string, clean_text string")
+    fitted = list(classify.train_with_penalties(rows, [0.0, 0.1]))
+    assert [(p, m.stages[-1].getRegParam()) for p, m in fitted] == [(0.0, 0.0), (0.1, 0.1)]
