@@ -21,7 +21,7 @@ from portada.plans.backfill import (
 from portada.schemas import HEADLINES, PARTITION_FIELDS
 from portada.session import fresh_work_dir
 from portada.sources import catalog, headline_csv, raw_store
-from portada.sources.partitioned import overwrite_partitions
+from portada.sources.partitioned import overwrite_partitions, read_partitions
 
 
 def _kept_rows(result: BackfillResult) -> DataFrame:
@@ -78,7 +78,7 @@ def clean_headline_table(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{fresh_work_dir(spark, 'clean-headlines')}/headlines"
     rows = clean_headlines(tables.load(spark, folder, "headlines"))
     overwrite_partitions(rows, out, PARTITION_FIELDS, "parquet")
-    return spark.read.schema(HEADLINES).parquet(out)
+    return read_partitions(spark.read, out, HEADLINES, PARTITION_FIELDS, "parquet")
 
 
 def _round_trip(spark: SparkSession, folder: str, name: str, write) -> DataFrame:

@@ -223,3 +223,14 @@ def test_null_and_empty_partition_keys_share_a_folder(spark, scratch):
     headline_csv.write_headlines_csv(_table(spark, rows), path)
     assert sorted(str(r["periodico"]) for r in headline_csv.scan_headlines(spark, path).collect()) == [
         "None", "None", "p/é {1}%"]
+
+
+def test_reading_a_table_does_not_list_its_partitions_on_the_driver(spark, scratch):
+    path = f"{scratch}/final"
+    rows = [("a", "t", "/l", key, "2025", "01", "02") for key in ("a+b c", "ñ%2B/x", "periodico=z", None)]
+    headline_csv.write_headlines_csv(_table(spark, rows), path)
+    read = headline_csv.scan_headlines(spark, path)
+    leaves = read._jdf.queryExecution().analyzed().collectLeaves()
+    assert leaves.head().relation().location().partitionSpec().partitions().isEmpty()
+    assert sorted(map(tuple, read.collect()), key=_key) == _expected(rows)
+    assert [r["titular"] for r in read.where("periodico = 'a+b c'").collect()] == ["t"]
