@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from portada.schemas import RAW_PAGES, RAW_SNAPSHOTS
-from portada.sources.partitioned import overwrite_partitions
+from portada.sources.partitioned import overwrite_partitions, read_partitions
 from portada.sources.paths import store_of
 
 RAW_FOLDER = "headlines/raw"
@@ -40,7 +40,7 @@ def write_raw_pages(snapshots: DataFrame, path: str) -> None:
 
 def read_raw_pages(spark: SparkSession, path: str) -> DataFrame:
     """Read the snapshot table back with its declared schema (``fecha`` as a date)."""
-    return spark.read.schema(RAW_SNAPSHOTS).parquet(path)
+    return read_partitions(spark.read, path, RAW_SNAPSHOTS, ["periodico", "fecha"], "parquet")
 
 
 def snapshot_pages(snapshots: DataFrame) -> DataFrame:
