@@ -76,6 +76,22 @@ def test_stories_that_change_from_day_to_day(spark, tmp_path):
     assert max((r[2] - r[0]).days for r in found) > 3
 
 
+def test_long_headlines(spark):
+    # Of 25 and more words, up to 24 can suffice for threes; longer ones meet under single words.
+    rows = []
+    for group, size in enumerate((1, 2, 3, 5, 24, 25, 39, 40, 41, 45)):
+        words = [f"{chr(97 + group)}{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(size)]
+        rows += [(None, " ".join(words[:n]), "x", "p", "2025", "01", "01") for n in {size, -(-3 * size // 5)}]
+    headlines = spark.createDataFrame(rows, HEADLINES)
+    found = stories.group_headlines_into_stories(headlines).collect()
+    assert len(found) == 10 and sum(r["n_rows"] for r in found) == len(rows)
+
+
+def test_similar_headlines_are_sought_by_compiled_expressions(spark):
+    texts = spark.createDataFrame([("a", dt.date(2025, 1, 1), ["a", "b"])], "text string, date date, words array<string>")
+    assert "lambda" not in stories.similar_headlines(texts)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def stays(pages):
     """``pages``: newspaper -> list of ``(fetched_at, fetch_id, {link: position})``."""
     found = []
