headline_first_seen: send each link once

Symptom: the report on links shuffled seven times as much as it read: 205 MB for 606,045 headlines (30 MB).
Evidence: distinct counts of days and of newspapers made Spark send three rows per headline, and then shuffle
  them a second time by link.
Fix: days and newspapers of a link are collected as sets, merged in each task before a single shuffle by link.
  A set holds no more than all days or newspapers, also for a link with very many rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 292 s, shuffle 2.11 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 0 MB; at 6 GB of input CPU 1290 -> 800 s, shuffle 13.17 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 872 -> 0 MB; with hot keys, at 1 GB of input CPU 367 -> 297 s, shuffle 2.11 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 436 -> 0 MB.

@@ -16,6 +16,11 @@ def _count() -> F.Column:
     return F.count(F.lit(1))
 
 
+def _set_size(column: str) -> F.Column:
+    """Distinct values, nulls aside, for columns that have few in a group."""
+    return F.size(F.collect_set(column)).cast("bigint")
+
+
 def category_distribution(rows: DataFrame) -> DataFrame:
     """Training rows per label (labels compared exactly)."""
     return rows.groupBy("label").agg(_count().alias("n"))
@@ -52,13 +57,17 @@ def daily_headline_volume(headlines: DataFrame) -> DataFrame:
 
 
 def headline_first_seen(headlines: DataFrame) -> DataFrame:
-    """Per link: first and last date, distinct days, rows and distinct newspapers."""
+    """Per link: first and last date, distinct days, rows and distinct newspapers.
+
+    Most links have few rows.  Distinct counts of two columns would send three rows for each of them;
+    sets travel in one row per link and task, and hold no more than all days and newspapers.
+    """
     return (partition_date(headlines).groupBy("enlace").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.count_distinct("date").alias("n_days"),
+        _set_size("date").alias("n_days"),
         _count().alias("n_rows"),
-        F.count_distinct("periodico").alias("n_sources")))
+        _set_size("periodico").alias("n_sources")))
 
 
 def shared_headlines_across_sources(headlines: DataFrame) -> DataFrame:

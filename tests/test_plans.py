@@ -3,8 +3,12 @@ shuffle of page bytes in the rebuild."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from portada import tables
 from portada.operators.extract import extract_headlines, extract_headlines_backfill
+from portada.operators.reports import headline_first_seen
+from portada.schemas import HEADLINES
 
 
 def _plan(df) -> str:
@@ -90,3 +94,21 @@ def test_top_terms_limit_each_label_before_the_shuffle(spark, data_root):
     label_shuffle = next(i for i, ln in enumerate(lines)
                          if "Exchange hashpartitioning(label" in ln and "term" not in ln)
     assert label_shuffle < partial  # the tree prints parents first: the limit feeds the shuffle
+
+
+def test_first_seen_sends_each_link_once(spark):
+    """Rows without link form a group; newspapers and days that are null or no real day do not count."""
+    seen = [("x", "p", "01"), ("x", "p", "01"), ("x", "q", "03"), ("x", None, "02"), ("", "p", "31"),
+            (None, "p", "01"), (None, "q", None), ("y", None, "99")]
+    headlines = spark.createDataFrame(
+        [("c", "t", link, paper, "2025", "01", day) for link, paper, day in seen], HEADLINES)
+    found = headline_first_seen(headlines)
+    plan = _plan(found)
+    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
+
+    def day(n):
+        return dt.date(2025, 1, n)
+
+    assert {tuple(r) for r in found.collect()} == {
+        ("x", day(1), day(3), 3, 4, 2), ("", day(31), day(31), 1, 1, 1),
+        (None, day(1), day(1), 1, 2, 2), ("y", None, None, 0, 1, 0)}
