@@ -278,10 +278,16 @@ STAGE_COUNTS = StructType([StructField(c, LongType(), False)
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows after loading, after cleaning and after scoring."""
+    """Rows after loading, after cleaning and after scoring.
+
+    Cleaned rows are kept until all are counted, so headlines are read and cleaned once; on disk, to
+    leave memory to the fit.
+    """
     loaded = _headlines(spark, folder)
-    fitted = fit_and_score(training.training_rows(loaded))
+    cleaned = training.training_rows(loaded).persist(StorageLevel.DISK_ONLY)
+    fitted = fit_and_score(cleaned)
     counts = (loaded.count(), fitted.rows.count(), fitted.predictions.count())
+    cleaned.unpersist()
     return spark.createDataFrame([counts], STAGE_COUNTS)
 
 

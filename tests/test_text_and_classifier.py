@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from portada.functions.text import clean_text
 from portada.operators import classify, features
 from portada.plans import classification
+from portada.schemas import HEADLINES
 
 
 def _rows(spark, pairs):
@@ -119,6 +120,28 @@ def test_prediction_laws_on_headlines(spark, data_root):
     assert correct / len(flat) >= max(counts.values()) / len(flat)
 
 
+def test_stage_counts_read_headlines_once(spark, scratch, monkeypatch):
+    """Headlines without category or text are loaded only; repeats count each time.  Fitted and scored
+    rows are counted from the stored cleaned ones, which are dropped at the end."""
+    texts = [("a", "gol casa"), ("a", "gol casa"), ("b", "banco"), ("b", " "), (None, "gol"), ("a", None),
+             ("b", ""), ("b", "2025")]
+    spark.createDataFrame([(c, t, "e", "p", "2025", "01", "01") for c, t in texts], HEADLINES) \
+        .write.parquet(f"{scratch}/headlines.parquet")
+    fit, plans = classification.fit_and_score, []
+
+    def fit_and_score(rows):
+        fitted = fit(rows)
+        plans.extend(df._jdf.queryExecution().executedPlan().toString()
+                     for df in (fitted.rows, fitted.predictions))
+        return fitted
+
+    monkeypatch.setattr(classification, "fit_and_score", fit_and_score)
+    stored = len(spark.sparkContext._jsc.getPersistentRDDs())
+    assert classification.stage_counts(spark, scratch).collect() == [(8, 4, 4)]
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= stored
+
+
 def test_stated_stop_words_are_sparks_default():
     from pyspark.ml.feature import StopWordsRemover
 
